@@ -67,7 +67,7 @@ def cohort_retention(activity: DataFrame, horizon: int = RETENTION_HORIZON, exac
         "returning_customers",
         rate.alias("retention_rate_percentage"),
         "first_month",
-    ).orderBy("first_month", "month_number").drop("first_month")
+    ).orderBy(F.asc_nulls_last("first_month"), "month_number").drop("first_month")
 
 
 def segment_cohort_retention(activity: DataFrame, segmented: DataFrame, horizon: int = RETENTION_HORIZON) -> DataFrame:
@@ -82,4 +82,4 @@ def segment_cohort_retention(activity: DataFrame, segmented: DataFrame, horizon:
         "returning_customers",
         truncated_percent("returning_customers", "customer_count").alias("retention_rate_percentage"),
         "first_month",
-    ).orderBy("category", "first_month", "month_number").drop("first_month")
+    ).orderBy("category", F.asc_nulls_last("first_month"), "month_number").drop("first_month")

@@ -163,7 +163,7 @@ SELECT count(*) AS number_of_orders, CAST(sum(qty) AS BIGINT) AS quantity,
        {revenue} AS total_revenue, {avg} AS average_unit_price,
        max(price) AS maximum_unit_price, min(price) AS minimum_unit_price, country
 FROM tk WHERE customer_id IS NOT NULL AND price > 0 AND qty > 0 {extra}
-GROUP BY country ORDER BY total_revenue DESC, country ASC NULLS FIRST"""
+GROUP BY country ORDER BY total_revenue DESC, country ASC NULLS LAST"""
 
 COUNTRY_BREAKDOWN_SQL = _COUNTRY_BREAKDOWN.format(
     ctes=TYPED_KEPT_CTE, revenue=_money("sum(qty * price)"), avg=_ratio2("sum(price)", "count(*)", 6), extra=""
@@ -411,3 +411,85 @@ SELECT r.category, strftime(r.first_month, '%Y-%m') AS cohort, s.customer_count,
        CAST((100 * r.returning_customers) // s.customer_count AS DECIMAL(38,2)) AS retention_rate_percentage
 FROM ret r JOIN sizes s ON s.category = r.category AND s.first_month = r.first_month
 ORDER BY r.category, r.first_month, r.k"""
+
+_MODEL_NAMES = (
+    "raw_transactions", "kept", "tk", "product_counts", "products", "customer_counts", "customers",
+    "invoices", "invoice_lines", "line_facts", "anchor", "rfm_metrics", "rfm_recency", "rfm_scores",
+    "rfm_segmented",
+)
+
+
+def _renamed(ctes: str, source: str, prefix: str) -> str:
+    """The same CTE chain reading ``source`` with every CTE name prefixed."""
+    import re
+
+    def sub(m):
+        name = m.group(0)
+        return source if name == "raw_transactions" else prefix + name
+
+    return re.sub(r"\b(" + "|".join(_MODEL_NAMES) + r")\b", sub, ctes)
+
+
+CUSTOMER_PROFILE_SQL = f"""
+WITH {RFM_CTES},
+first_purchase AS (
+  SELECT customer_id, CAST(date_trunc('month', min(invoice_date)) AS DATE) AS first_month
+  FROM invoices GROUP BY customer_id)
+SELECT c.customer_id, c.country, f.first_month, r.last_purchase_date, r.invoice_count,
+       r.amount_spent, r.recency, s.category
+FROM customers c
+LEFT JOIN first_purchase f ON f.customer_id = c.customer_id
+LEFT JOIN rfm_recency r ON r.customer_id = c.customer_id
+LEFT JOIN rfm_segmented s ON s.customer_id = c.customer_id"""
+
+SEGMENT_COUNTRY_MIX_SQL = f"""
+WITH {RFM_CTES}
+SELECT c.country, s.category, count(*) AS customer_count,
+       CAST(sum(s.amount_spent) AS DECIMAL(38,2)) AS total_revenue
+FROM rfm_segmented s JOIN customers c ON c.customer_id = s.customer_id
+GROUP BY c.country, s.category"""
+
+MONTHLY_REVENUE_BY_SEGMENT_SQL = f"""
+WITH {RFM_CTES}
+SELECT f.month, s.category, {_money('sum(f.revenue)')} AS revenue,
+       count(DISTINCT f.customer_id) AS customers
+FROM line_facts f JOIN rfm_segmented s ON s.customer_id = f.customer_id
+GROUP BY f.month, s.category"""
+
+TOP_PRODUCTS_BY_SEGMENT_SQL = f"""
+WITH {RFM_CTES},
+g AS (SELECT s.category, f.stock_code, CAST(sum(f.quantity) AS BIGINT) AS units,
+             CAST(sum(f.revenue) AS DECIMAL(38,2)) AS revenue
+      FROM line_facts f JOIN rfm_segmented s ON s.customer_id = f.customer_id
+      GROUP BY s.category, f.stock_code),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY revenue DESC, stock_code) AS INTEGER) AS rank
+      FROM g)
+SELECT r.category, r.rank, r.stock_code, p.description, r.units, r.revenue
+FROM r LEFT JOIN products p ON p.stock_code = r.stock_code
+WHERE r.rank <= 5 ORDER BY r.category, r.rank"""
+
+SEGMENT_MIGRATION_SQL = f"""
+WITH early_raw AS (SELECT * FROM raw_transactions WHERE invoice_date < '2024-07-01 00:00:00'),
+{_renamed(RFM_CTES, 'early_raw', 'b_')},
+{_renamed(RFM_CTES, 'raw_transactions', 'a_')}
+SELECT coalesce(b.category, 'None') AS from_category, coalesce(a.category, 'None') AS to_category,
+       count(*) AS customers
+FROM b_rfm_segmented b FULL OUTER JOIN a_rfm_segmented a ON a.customer_id = b.customer_id
+GROUP BY 1, 2"""
+
+DEPENDENCY_VIOLATIONS_SQL = f"""
+WITH {KEPT_CTE},
+d2 AS (SELECT customer_id, count(*) AS n FROM (SELECT DISTINCT customer_id, country FROM kept
+       WHERE customer_id IS NOT NULL) GROUP BY customer_id),
+d3 AS (SELECT invoice_no, count(*) AS n FROM (SELECT DISTINCT invoice_no, invoice_date, customer_id FROM kept)
+       GROUP BY invoice_no),
+d4 AS (SELECT invoice_no, stock_code, count(*) AS n FROM (
+         SELECT DISTINCT invoice_no, stock_code, quantity, unit_price FROM kept WHERE stock_code IS NOT NULL)
+       GROUP BY invoice_no, stock_code)
+SELECT 'stock_code -> description' AS dependency, count(*) AS keys_checked,
+       count(*) FILTER (WHERE n > 1) AS keys_violating FROM
+  (SELECT stock_code, count(*) AS n FROM (SELECT DISTINCT stock_code, description FROM kept
+   WHERE stock_code IS NOT NULL) GROUP BY stock_code)
+UNION ALL SELECT 'customer_id -> country', count(*), count(*) FILTER (WHERE n > 1) FROM d2
+UNION ALL SELECT 'invoice_no -> invoice_date, customer_id', count(*), count(*) FILTER (WHERE n > 1) FROM d3
+UNION ALL SELECT 'invoice_no, stock_code -> quantity, unit_price', count(*), count(*) FILTER (WHERE n > 1) FROM d4"""

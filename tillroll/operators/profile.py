@@ -144,7 +144,7 @@ def country_breakdown(kept: DataFrame, exclude_unspecified: bool = False) -> Dat
         "minimum_unit_price",
         "country",
     )
-    return out.orderBy(F.desc("total_revenue"), F.asc("country"))
+    return out.orderBy(F.desc("total_revenue"), F.asc_nulls_last("country"))
 
 
 def monthly_profile(kept: DataFrame) -> DataFrame:
@@ -170,7 +170,7 @@ def monthly_profile(kept: DataFrame) -> DataFrame:
         ratio2("_price_sum", "_n", scale=6).alias("average_unit_price"),
         "quantity",
     )
-    return out.orderBy("_month").drop("_month")
+    return out.orderBy(F.asc_nulls_last("_month")).drop("_month")
 
 
 def key_counts(kept: DataFrame, keys=("invoice_no", "stock_code")) -> DataFrame:
@@ -258,7 +258,7 @@ def cancellation_rate_by_month(raw: DataFrame) -> DataFrame:
         "lines",
         "cancelled_lines",
         ratio2(F.col("cancelled_lines") * 100, "lines").alias("cancelled_share"),
-    ).orderBy("month")
+    ).orderBy(F.asc_nulls_last("month"))
 
 
 __all__ = [

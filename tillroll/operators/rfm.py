@@ -84,6 +84,11 @@ def segment_label(r: Column, f: Column, m: Column) -> Column:
     return label
 
 
+def segment_scores(scores: DataFrame) -> DataFrame:
+    """Add the segment ``category`` to scored customers."""
+    return scores.withColumn("category", segment_label(F.col("r_score"), F.col("f_score"), F.col("m_score")))
+
+
 def rfm_segmented(model: CleanModel, recent_is_best: bool = False, with_scores: bool = False) -> DataFrame:
     """Label each customer with its segment from the mean of its scores."""
     scores = rfm_scores(rfm_metrics(model), recent_is_best=recent_is_best)

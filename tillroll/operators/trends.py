@@ -24,14 +24,14 @@ def _invoices_with_lines(model: CleanModel) -> DataFrame:
 def monthly_revenue(model: CleanModel) -> DataFrame:
     """Revenue per calendar month of the invoice header, all countries."""
     grouped = _invoices_with_lines(model).groupBy("month").agg(F.sum("revenue").alias("_revenue"))
-    return grouped.select("month", round2("_revenue").alias("revenue")).orderBy("month")
+    return grouped.select("month", round2("_revenue").alias("revenue")).orderBy(F.asc_nulls_last("month"))
 
 
 def revenue_trend(monthly: DataFrame) -> DataFrame:
     """'YYYY-MM' series with running total and growth over the previous
     listed month (gaps skipped; NULL first and after a zero month).  The
     window runs over one row per month."""
-    ordered = Window.orderBy("month")
+    ordered = Window.orderBy(F.asc_nulls_last("month"))
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     previous = F.lag("revenue").over(ordered)
     out = monthly.select(
@@ -45,7 +45,7 @@ def revenue_trend(monthly: DataFrame) -> DataFrame:
         F.col("revenue").alias("monthly_revenue"),
         round2("_running").alias("running_total"),
         ratio2((F.col("revenue") - F.col("_previous")) * 100, "_previous", scale=2).alias("monthly_growth_percentage"),
-    ).orderBy("month")
+    ).orderBy(F.asc_nulls_last("month"))
 
 
 def country_revenue_trend(model: CleanModel) -> DataFrame:
@@ -55,13 +55,13 @@ def country_revenue_trend(model: CleanModel) -> DataFrame:
     )
     with_country = per_customer_month.join(model.customers, "customer_id")
     grouped = with_country.groupBy("country", "month").agg(F.sum("_revenue").alias("_revenue"))
-    running = Window.partitionBy("country").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = Window.partitionBy("country").orderBy(F.asc_nulls_last("month")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return grouped.select(
         "country",
         "month",
         round2("_revenue").alias("revenue"),
         round2(F.sum("_revenue").over(running)).alias("running_total"),
-    ).orderBy("country", "month")
+    ).orderBy(F.asc_nulls_last("country"), F.asc_nulls_last("month"))
 
 
 def new_vs_returning_revenue(model: CleanModel, activity: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def new_vs_returning_revenue(model: CleanModel, activity: DataFrame) -> DataFram
         round2("_returning").alias("returning_revenue"),
         "new_customers",
         "returning_customers",
-    ).orderBy("month")
+    ).orderBy(F.asc_nulls_last("month"))
 
 
 def product_monthly_units(model: CleanModel) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cohorts, normalize, products, profile, rfm, trends
+from tillroll.operators import approx, cohorts, normalize, products, profile, quality, rfm, segments, trends
 from tillroll.operators.cleaning import non_cancelled_orders as _non_cancelled
 from tillroll.sources.tables import raw_transactions
 
@@ -208,4 +208,66 @@ def segment_cohort_retention(spark, data_dir):
     return cohorts.segment_cohort_retention(cohorts.cohort_activity(model.invoices), rfm.rfm_segmented(model))
 
 
+def customer_profile(spark, data_dir):
+    return segments.customer_profile(clean_model(spark, data_dir))
+
+
+def segment_country_mix(spark, data_dir):
+    model = clean_model(spark, data_dir)
+    return segments.segment_country_mix(model, rfm.rfm_segmented(model))
+
+
+def monthly_revenue_by_segment(spark, data_dir):
+    model = clean_model(spark, data_dir)
+    return segments.monthly_revenue_by_segment(model, rfm.rfm_segmented(model))
+
+
+def top_products_by_segment(spark, data_dir):
+    model = clean_model(spark, data_dir)
+    return segments.top_products_by_segment(model, rfm.rfm_segmented(model))
+
+
+# Snapshot boundary of the segment-migration report: segments as of the
+# first half of 2024 against segments over the whole export.
+MIGRATION_SNAPSHOT = "2024-07-01 00:00:00"
+
+
+def segment_migration(spark, data_dir):
+    raw = _raw(spark, data_dir)
+    before = rfm.rfm_segmented(normalize.build_model(segments.invoice_date_before(raw, MIGRATION_SNAPSHOT)))
+    after = rfm.rfm_segmented(normalize.build_model(raw))
+    return segments.segment_migration(before, after)
+
+
+# ---- validation ------------------------------------------------------------
+
+def constraint_violations(spark, data_dir):
+    model = clean_model(spark, data_dir)
+    return quality.constraint_violations(
+        model.products, model.customers, model.invoices, normalize.assign_line_ids(model.lines)
+    )
+
+
+def dependency_violations(spark, data_dir):
+    return quality.dependency_violations(_kept(spark, data_dir))
+
+
+# ---- approximate reports ---------------------------------------------------
+
+def approx_distinct_customers_by_country(spark, data_dir):
+    return approx.approx_distinct_customers_by_country(_kept(spark, data_dir))
+
+
+def approx_monthly_active_customers(spark, data_dir):
+    return approx.approx_monthly_active_customers(clean_model(spark, data_dir).invoices)
+
+
+def approx_unit_price_quantiles(spark, data_dir):
+    return approx.approx_unit_price_quantiles(clean_model(spark, data_dir).lines)
+
+
+def approx_top_products(spark, data_dir):
+    return approx.approx_top_products(_kept(spark, data_dir))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F", "annotations"}]
