@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import approx, cohorts, normalize, products, profile, quality, rfm, segments, trends
 from tillroll.operators.cleaning import non_cancelled_orders as _non_cancelled
-from tillroll.sources.tables import raw_transactions
+from tillroll.session import scratch_path
+from tillroll.sources import exports, ingest
+from tillroll.sources.staging import STAGING_COLUMNS
+from tillroll.sources.tables import export_files, raw_transactions
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,4 +273,78 @@ def approx_top_products(spark, data_dir):
     return approx.approx_top_products(_kept(spark, data_dir))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F", "annotations"}]
+# ---- export files ----------------------------------------------------------
+
+def _distinct_files(spark, data_dir):
+    return exports.distinct_export_files(export_files(spark, data_dir))
+
+
+def load_csv_exports(spark, data_dir):
+    """Stage every distinct CSV export (replacing the previous staging
+    table), quarantine records with the wrong field count, and return the
+    staged rows as stored."""
+    store = scratch_path(spark, "csv-staging")
+    files = _distinct_files(spark, data_dir).where(F.col("file_format") == "csv")
+    records = exports.csv_records(files).checkpoint(eager=True)
+    exports.staged_csv(records).write.mode("overwrite").parquet(f"{store}/staging")
+    bad = records.where(F.col("field_count") != exports.FIELD_COUNT)
+    bad.select("file_id", "record_no", F.lit(exports.REASON_FIELD_COUNT).alias("reason")).write.mode(
+        "overwrite"
+    ).parquet(f"{store}/quarantine")
+    return spark.read.parquet(f"{store}/staging")
+
+
+def load_workbook_exports(spark, data_dir):
+    """Stage every distinct workbook export (replacing the previous staging
+    table), report workbooks rejected for extra columns, and return the
+    staged rows as stored."""
+    store = scratch_path(spark, "workbook-staging")
+    files = _distinct_files(spark, data_dir).where(F.col("file_format") == "xlsx")
+    records = exports.workbook_records(files).checkpoint(eager=True)
+    staged = exports.staged_workbook(records).withColumnRenamed("record_no", "row_no")
+    staged.write.mode("overwrite").parquet(f"{store}/staging")
+    records.where(~F.col("workbook_ok")).select(
+        "file_id", "record_no", F.lit(exports.REASON_WORKBOOK).alias("reason")
+    ).write.mode("overwrite").parquet(f"{store}/rejected_workbooks")
+    return spark.read.parquet(f"{store}/staging")
+
+
+def quarantine_export_rows(spark, data_dir):
+    files = _distinct_files(spark, data_dir)
+    return exports.quarantine(exports.csv_records(files), exports.workbook_records(files))
+
+
+def incremental_export_load(spark, data_dir):
+    """Offer every export file to the exactly-once loader, then offer them
+    again (which loads nothing), and return the staging history."""
+    store = scratch_path(spark, "export-store")
+    files = export_files(spark, data_dir)
+    ingest.ingest_exports(spark, files, store)
+    ingest.ingest_exports(spark, files, store)
+    return ingest.staging_history(spark, store)
+
+
+def stream_export_ingest(spark, data_dir):
+    """Ingest the export files as a stream with a checkpoint, restart the
+    stream once from that checkpoint, and return the staging history."""
+    store = scratch_path(spark, "export-stream")
+    for _ in range(2):
+        query = ingest.stream_exports(
+            spark, data_dir, f"{store}/store", f"{store}/checkpoint", glob="export_files.parquet"
+        )
+        query.awaitTermination()
+    return ingest.staging_history(spark, f"{store}/store")
+
+
+def parse_staging_lenient(spark, data_dir):
+    files = _distinct_files(spark, data_dir)
+    staged, _rejected = ingest.staged_exports(files)
+    return exports.parse_staging_lenient(staged)
+
+
+__all__ = [
+    name
+    for name in dir()
+    if not name.startswith("_")
+    and name not in {"DataFrame", "SparkSession", "F", "annotations", "scratch_path", "export_files", "STAGING_COLUMNS"}
+]

@@ -3,7 +3,6 @@ shared scratch location taken from ``spark.checkpoint.dir``."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,13 +60,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/tillroll/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
 
 
-def ensure_local_parent(path: str) -> None:
-    """Create the parent folder of a local path (remote stores need none)."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    if path.startswith("/"):
-        os.makedirs(os.path.dirname(path.rstrip("/")) or "/", exist_ok=True)
+def ship_by_value(module_name: str) -> None:
+    """Let Python workers run functions of ``module_name`` without the
+    package installed on them: its functions are pickled by value."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
