@@ -493,3 +493,66 @@ SELECT 'stock_code -> description' AS dependency, count(*) AS keys_checked,
 UNION ALL SELECT 'customer_id -> country', count(*), count(*) FILTER (WHERE n > 1) FROM d2
 UNION ALL SELECT 'invoice_no -> invoice_date, customer_id', count(*), count(*) FILTER (WHERE n > 1) FROM d3
 UNION ALL SELECT 'invoice_no, stock_code -> quantity, unit_price', count(*), count(*) FILTER (WHERE n > 1) FROM d4"""
+
+CONFORM_STAGING_SQL = "SELECT * FROM raw_transactions"
+
+MIGRATE_CLEAN_MODEL_SQL = TABLE_ROW_COUNTS_SQL
+
+REFRESH_TABLES_SQL = f"""
+WITH {MODEL_CTES}
+SELECT 'staging' AS table_name, count(*) AS row_count FROM raw_transactions
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'customers', count(*) FROM customers
+UNION ALL SELECT 'invoices', count(*) FROM invoices
+UNION ALL SELECT 'invoice_lines', count(*) FROM invoice_lines"""
+
+_VIEW_COUNTS = """
+SELECT '{p}non_cancelled_orders' AS {label}, count(*) AS row_count FROM kept
+UNION ALL SELECT 'rfm_segmented', count(*) FROM rfm_segmented
+UNION ALL SELECT 'cohort_retention', count(*) FROM (
+  SELECT first_month, months_since_first_purchase FROM cohort_activity
+  WHERE months_since_first_purchase BETWEEN 0 AND 12 GROUP BY ALL)"""
+
+_VIEW_CTES = RFM_CTES + """,
+first_purchase AS (
+  SELECT customer_id, CAST(date_trunc('month', min(invoice_date)) AS DATE) AS first_month
+  FROM invoices GROUP BY customer_id),
+active_months AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS active_month FROM invoices),
+cohort_activity AS (
+  SELECT f.customer_id, f.first_month, a.active_month,
+         CAST((year(a.active_month) - year(f.first_month)) * 12
+              + (month(a.active_month) - month(f.first_month)) AS INTEGER) AS months_since_first_purchase
+  FROM first_purchase f JOIN active_months a ON a.customer_id = f.customer_id)"""
+
+PUBLISH_VIEWS_SQL = f"WITH {_VIEW_CTES} " + _VIEW_COUNTS.format(p="", label="view_name")
+
+FULL_REFRESH_RUN_SQL = f"""
+WITH {_VIEW_CTES}
+SELECT 'raw_transactions' AS object_name, count(*) AS row_count FROM raw_transactions
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'customers', count(*) FROM customers
+UNION ALL SELECT 'invoices', count(*) FROM invoices
+UNION ALL SELECT 'invoice_lines', count(*) FROM invoice_lines
+UNION ALL""" + _VIEW_COUNTS.format(p="", label="object_name")
+
+_UPSERT = """
+WITH {ctes}
+SELECT coalesce(o.{key}, n.{key}) AS {key},
+       CASE WHEN n.{key} IS NOT NULL AND (o.{key} IS NULL OR o.{value} IS DISTINCT FROM n.{value})
+            THEN n.{value} ELSE o.{value} END AS {value},
+       CASE WHEN n.{key} IS NOT NULL AND (o.{key} IS NULL OR o.{value} IS DISTINCT FROM n.{value})
+            THEN TIMESTAMP '2025-01-11 00:00:00' ELSE CAST(o.published_at AS TIMESTAMP) END AS published_at,
+       CASE WHEN o.{key} IS NULL THEN 'insert'
+            WHEN n.{key} IS NULL THEN 'kept'
+            WHEN o.{value} IS DISTINCT FROM n.{value} THEN 'update'
+            ELSE 'unchanged' END AS change
+FROM {published} o FULL OUTER JOIN {fresh} n ON n.{key} = o.{key}"""
+
+UPSERT_CUSTOMERS_SQL = _UPSERT.format(
+    ctes=MODEL_CTES, key="customer_id", value="country", published="published_customers", fresh="customers"
+)
+
+UPSERT_PRODUCTS_SQL = _UPSERT.format(
+    ctes=MODEL_CTES, key="stock_code", value="description", published="published_products", fresh="products"
+)

@@ -7,15 +7,19 @@ and Catalyst prunes it to what the report needs.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.plans import pipelines
 from tillroll.operators import approx, cohorts, normalize, products, profile, quality, rfm, segments, trends
 from tillroll.operators.cleaning import non_cancelled_orders as _non_cancelled
 from tillroll.session import scratch_path
 from tillroll.sources import exports, ingest
 from tillroll.sources.staging import STAGING_COLUMNS
-from tillroll.sources.tables import export_files, raw_transactions
+from tillroll.sources.staging import conform_staging as conform
+from tillroll.sources.tables import export_files, raw_transactions, read_table
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,9 +346,51 @@ def parse_staging_lenient(spark, data_dir):
     return exports.parse_staging_lenient(staged)
 
 
+# ---- storage and publication ------------------------------------------------
+
+# Run time stamped on rows that a dimension merge inserts or updates.
+UPSERT_RUN_TIME = datetime.datetime(2025, 1, 11, 0, 0, 0)
+
+
+def conform_staging(spark, data_dir):
+    return conform(read_table(spark, data_dir, "raw_transactions"))
+
+
+def refresh_tables(spark, data_dir):
+    return pipelines.refresh_tables(spark, _raw(spark, data_dir), scratch_path(spark, "warehouse"))
+
+
+def migrate_clean_model(spark, data_dir):
+    counts, _published = pipelines.migrate_clean_model(spark, _raw(spark, data_dir), scratch_path(spark, "warehouse"))
+    return counts
+
+
+def full_refresh_run(spark, data_dir):
+    return pipelines.full_refresh_run(spark, _raw(spark, data_dir), scratch_path(spark, "warehouse"))
+
+
+def publish_views(spark, data_dir):
+    return pipelines.publish_views(spark, _raw(spark, data_dir))
+
+
+def upsert_customers(spark, data_dir):
+    published = read_table(spark, data_dir, "published_customers")
+    return pipelines.merge_customers(
+        spark, _raw(spark, data_dir), published, scratch_path(spark, "customers"), UPSERT_RUN_TIME
+    )
+
+
+def upsert_products(spark, data_dir):
+    published = read_table(spark, data_dir, "published_products")
+    return pipelines.merge_products(
+        spark, _raw(spark, data_dir), published, scratch_path(spark, "products"), UPSERT_RUN_TIME
+    )
+
+
 __all__ = [
     name
     for name in dir()
     if not name.startswith("_")
-    and name not in {"DataFrame", "SparkSession", "F", "annotations", "scratch_path", "export_files", "STAGING_COLUMNS"}
+    and name not in {"DataFrame", "SparkSession", "F", "annotations", "scratch_path", "export_files", "STAGING_COLUMNS",
+                     "datetime", "conform", "read_table", "pipelines", "UPSERT_RUN_TIME", "MIGRATION_SNAPSHOT"}
 ]
