@@ -556,3 +556,35 @@ UPSERT_CUSTOMERS_SQL = _UPSERT.format(
 UPSERT_PRODUCTS_SQL = _UPSERT.format(
     ctes=MODEL_CTES, key="stock_code", value="description", published="published_products", fresh="products"
 )
+
+STREAMING_MONTHLY_REVENUE_SQL = f"""
+WITH {TYPED_KEPT_CTE}
+SELECT CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS lines, CAST(sum(qty) AS BIGINT) AS units,
+       {_money('sum(qty * price)')} AS revenue
+FROM tk WHERE customer_id IS NOT NULL AND qty > 0 AND price > 0 GROUP BY 1"""
+
+STREAMING_CANCELLATION_MONITOR_SQL = f"""
+SELECT CAST(CAST(invoice_date AS TIMESTAMP) AS DATE) AS day, count(*) AS cancelled_lines,
+       count(DISTINCT invoice_no) AS cancelled_invoices,
+       {_money('sum(-CAST(quantity AS INTEGER) * CAST(unit_price AS DECIMAL(18,6)))')} AS cancelled_value
+FROM raw_transactions WHERE starts_with(invoice_no, 'C') GROUP BY 1"""
+
+STREAMING_FIRST_PURCHASE_SQL = f"""
+WITH {TYPED_KEPT_CTE},
+f AS (SELECT customer_id, min(ts) AS first_purchase_at FROM tk
+      WHERE customer_id IS NOT NULL AND ts IS NOT NULL GROUP BY customer_id)
+SELECT f.customer_id, f.first_purchase_at, min(t.invoice_no) AS first_invoice_no,
+       strftime(f.first_purchase_at, '%Y-%m') AS cohort
+FROM f JOIN tk t ON t.customer_id = f.customer_id AND t.ts = f.first_purchase_at
+GROUP BY f.customer_id, f.first_purchase_at"""
+
+STREAMING_RFM_STATE_SQL = f"""
+WITH {TYPED_KEPT_CTE}
+SELECT customer_id, max(ts) AS last_purchase_at, count(DISTINCT invoice_no) AS invoice_count,
+       CAST(sum(ROUND(qty * price, 2)) AS DECIMAL(38,2)) AS amount_spent
+FROM tk WHERE customer_id IS NOT NULL AND qty > 0 AND price > 0 GROUP BY customer_id"""
+
+STREAMING_DUPLICATE_LINE_DROP_SQL = """
+SELECT invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country,
+       count(*) AS copies
+FROM raw_transactions GROUP BY ALL"""

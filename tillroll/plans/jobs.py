@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans import pipelines
+from tillroll.streaming import monitors
 from tillroll.operators import approx, cohorts, normalize, products, profile, quality, rfm, segments, trends
 from tillroll.operators.cleaning import non_cancelled_orders as _non_cancelled
 from tillroll.session import scratch_path
@@ -387,10 +388,49 @@ def upsert_products(spark, data_dir):
     )
 
 
+# ---- streaming monitors ----------------------------------------------------
+
+RAW_EXPORT_FILE = "raw_transactions.parquet"
+
+
+def _monitor(spark, data_dir, name):
+    """Run a monitor over the raw export read as a stream, restart it once
+    from its checkpoint (which must add nothing), and read its result."""
+    root = scratch_path(spark, f"stream-{name}")
+    for _ in range(2):
+        monitors.run_monitor(spark, name, monitors.export_stream(spark, data_dir, RAW_EXPORT_FILE), root)
+    return monitors.read_monitor(spark, name, root)
+
+
+def streaming_monthly_revenue(spark, data_dir):
+    return _monitor(spark, data_dir, "monthly_revenue")
+
+
+def streaming_cancellation_monitor(spark, data_dir):
+    return _monitor(spark, data_dir, "cancellations")
+
+
+def streaming_first_purchase(spark, data_dir):
+    return _monitor(spark, data_dir, "first_purchase")
+
+
+def streaming_rfm_state(spark, data_dir):
+    return _monitor(spark, data_dir, "rfm_state")
+
+
+def streaming_duplicate_line_drop(spark, data_dir):
+    """Distinct rows with their copy counts; the distinct rows are also
+    emitted once each into an append-only file sink."""
+    root = scratch_path(spark, "stream-distinct")
+    monitors.run_distinct_rows(monitors.export_stream(spark, data_dir, RAW_EXPORT_FILE), root)
+    return _monitor(spark, data_dir, "row_copies")
+
+
 __all__ = [
     name
     for name in dir()
     if not name.startswith("_")
     and name not in {"DataFrame", "SparkSession", "F", "annotations", "scratch_path", "export_files", "STAGING_COLUMNS",
-                     "datetime", "conform", "read_table", "pipelines", "UPSERT_RUN_TIME", "MIGRATION_SNAPSHOT"}
+                     "datetime", "conform", "read_table", "pipelines", "UPSERT_RUN_TIME", "MIGRATION_SNAPSHOT",
+                     "monitors", "RAW_EXPORT_FILE"}
 ]
