@@ -68,9 +68,12 @@ def _single_pass(df: DataFrame, table: str, checks: dict[str, Column]) -> DataFr
     )
 
 
-def constraint_violations(products: DataFrame, customers: DataFrame, invoices: DataFrame, lines: DataFrame) -> DataFrame:
+def constraint_violations(
+    products: DataFrame, customers: DataFrame, invoices: DataFrame, lines: DataFrame, with_line_ids: bool = True
+) -> DataFrame:
     """One row per declared constraint with its number of violating rows
-    (zero included)."""
+    (zero included).  ``with_line_ids=False`` audits lines that are not
+    numbered yet (no line_id key check)."""
     parts = _rows("products", {"stock_code_primary_key": _key_violations(products, "stock_code")})
     parts.append(_single_pass(products, "products", {"stock_code_length": _too_long("stock_code", STOCK_CODE_LENGTH)}))
     parts += _rows("customers", {"customer_id_primary_key": _key_violations(customers, "customer_id")})
@@ -100,14 +103,13 @@ def constraint_violations(products: DataFrame, customers: DataFrame, invoices: D
             },
         )
     )
-    parts += _rows(
-        "invoice_lines",
-        {
-            "line_id_primary_key": _key_violations(lines, "line_id"),
-            "invoice_no_foreign_key": _orphans(lines, "invoice_no", invoices),
-            "stock_code_foreign_key": _orphans(lines, "stock_code", products),
-        },
-    )
+    line_checks = {
+        "invoice_no_foreign_key": _orphans(lines, "invoice_no", invoices),
+        "stock_code_foreign_key": _orphans(lines, "stock_code", products),
+    }
+    if with_line_ids:
+        line_checks = {"line_id_primary_key": _key_violations(lines, "line_id"), **line_checks}
+    parts += _rows("invoice_lines", line_checks)
     parts.append(
         _single_pass(
             lines,

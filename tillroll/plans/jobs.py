@@ -12,8 +12,9 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import pipelines
+from tillroll.plans import incremental, pipelines
 from tillroll.streaming import monitors
+from tillroll.operators import learning
 from tillroll.operators import approx, cohorts, normalize, products, profile, quality, rfm, segments, trends
 from tillroll.operators.cleaning import non_cancelled_orders as _non_cancelled
 from tillroll.session import scratch_path
@@ -388,6 +389,38 @@ def upsert_products(spark, data_dir):
     )
 
 
+def incremental_model_merge(spark, data_dir):
+    """Build the model state from the raw export, stage the export files,
+    merge their well-formed records into the state (twice: the second merge
+    must change nothing) and report the clean tables' row counts."""
+    state = incremental.ModelState(spark, scratch_path(spark, "model-state"))
+    state.initialize(_raw(spark, data_dir))
+    store = scratch_path(spark, "export-store")
+    ingest.ingest_exports(spark, export_files(spark, data_dir), store)
+    new_rows = ingest.staging_history(spark, store, with_digest=True).where(exports.record_failure().isNull())
+    state.merge(new_rows)
+    state.merge(new_rows)
+    return state.row_counts()
+
+
+# ---- customer models -------------------------------------------------------
+
+# Scoring cutoff of the customer models: history before it, outcome after.
+MODEL_CUTOFF = datetime.datetime(2024, 9, 1, 0, 0, 0)
+
+
+def repeat_purchase_model(spark, data_dir):
+    return learning.repeat_purchase_model(clean_model(spark, data_dir), MODEL_CUTOFF, horizon_days=90)
+
+
+def customer_spend_forecast(spark, data_dir):
+    return learning.customer_spend_forecast(clean_model(spark, data_dir), MODEL_CUTOFF, months=3)
+
+
+def rfm_kmeans_clusters(spark, data_dir):
+    return learning.rfm_kmeans_clusters(rfm.rfm_metrics(clean_model(spark, data_dir)))
+
+
 # ---- streaming monitors ----------------------------------------------------
 
 RAW_EXPORT_FILE = "raw_transactions.parquet"
@@ -432,5 +465,6 @@ __all__ = [
     if not name.startswith("_")
     and name not in {"DataFrame", "SparkSession", "F", "annotations", "scratch_path", "export_files", "STAGING_COLUMNS",
                      "datetime", "conform", "read_table", "pipelines", "UPSERT_RUN_TIME", "MIGRATION_SNAPSHOT",
-                     "monitors", "RAW_EXPORT_FILE"}
+                     "monitors", "RAW_EXPORT_FILE", "incremental",
+                     "learning", "MODEL_CUTOFF"}
 ]

@@ -93,13 +93,15 @@ def _first_ids(spark: SparkSession, store: str) -> DataFrame:
     return ledger(spark, store).groupBy("file_name", "digest").agg(F.min("file_id").alias("first_file_id"))
 
 
-def staging_history(spark: SparkSession, store: str) -> DataFrame:
+def staging_history(spark: SparkSession, store: str, with_digest: bool = False) -> DataFrame:
     """Staged records of committed runs; file_id is the smallest id under
-    which the file was ever offered."""
+    which the file was ever offered.  ``with_digest`` adds the payload
+    digest that identifies the file together with its name."""
     committed = ledger(spark, store).select("run").distinct()
     staged = _read(spark, f"{store}/staging", STAGED_SCHEMA).join(committed, "run", "left_semi")
+    extra = ["digest"] if with_digest else []
     return staged.join(_first_ids(spark, store), ["file_name", "digest"]).select(
-        F.col("first_file_id").alias("file_id"), "file_name", "record_no", *STAGING_COLUMNS
+        F.col("first_file_id").alias("file_id"), "file_name", *extra, "record_no", *STAGING_COLUMNS
     )
 
 
