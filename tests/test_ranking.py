@@ -67,3 +67,19 @@ def test_most_frequent_ties_and_nulls(spark):
     df = spark.createDataFrame(rows, "key string, value string")
     got = {r.key: r.value for r in most_frequent(df, "key", "value").collect()}
     assert got == {"k": "X", "m": None}
+
+
+@pytest.mark.parametrize("parts", [1, 3, 8])
+def test_stacked_tiles_equal_separate_ntiles(spark, parts):
+    from tillroll.functions.ranking import stacked_tiles
+
+    rows = [(f"c{i:04d}", i % 7, (i * 37) % 11, float((i * 13) % 5)) for i in range(403)]
+    df = spark.createDataFrame(rows, "id string, a int, b int, c double").repartition(parts)
+    got = stacked_tiles(df, "id", [("ta", F.col("a"), False), ("tb", F.col("b"), True), ("tc", F.col("c"), False)])
+    want = df.select(
+        "id",
+        F.ntile(5).over(Window.orderBy(F.asc("a"), F.asc("id"))).alias("ta"),
+        F.ntile(5).over(Window.orderBy(F.desc("b"), F.asc("id"))).alias("tb"),
+        F.ntile(5).over(Window.orderBy(F.asc("c"), F.asc("id"))).alias("tc"),
+    )
+    assert sorted(got.select("id", "ta", "tb", "tc").collect()) == sorted(want.collect())

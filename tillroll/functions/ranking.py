@@ -57,18 +57,22 @@ def global_positions(
     position_col: str = "_position",
     count_col: str | None = None,
     num_partitions: int | None = None,
+    group_col: str | None = None,
 ) -> DataFrame:
     """Attach the exact 0-based position of each row in ``order``.
 
     The order should be total (end with a unique key); rows equal on every
-    order column get consecutive positions in an unspecified order.
+    order column get consecutive positions in an unspecified order.  With
+    ``group_col`` (which must be the first order column) positions restart
+    at 0 in every group, so several orderings can share one sort.
 
     Plan: range-partition on the full order (ties on the leading column are
     spread because the tie-breaker is part of the range key), sort within
     partitions, number rows inside each partition, and checkpoint so the
-    sampled range bounds cannot change if a stage is recomputed.  Per-partition
-    row counts — one row per partition, a size fixed by the partition count —
-    give each partition's offset through a running sum that is broadcast back.
+    sampled range bounds cannot change if a stage is recomputed.  Per
+    (partition, group) row counts — a table sized by the partition count —
+    give each partition's offset through running sums that are broadcast
+    back.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -81,19 +85,24 @@ def global_positions(
     )
     partition = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local_index = F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)
-    counts = tagged.groupBy(partition.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
+    group = F.col(group_col) if group_col else F.lit(0)
+    counts = tagged.groupBy(partition.alias("_pid"), group.alias("_grp")).agg(F.count(F.lit(1)).alias("_n"))
+    earlier_partitions = Window.partitionBy("_grp").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_groups = Window.partitionBy("_pid").orderBy("_grp").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_pid",
-        F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(everything).alias("_total"),
+        "_grp",
+        (
+            F.coalesce(F.sum("_n").over(earlier_partitions), F.lit(0))
+            - F.coalesce(F.sum("_n").over(earlier_groups), F.lit(0))
+        ).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy("_grp")).alias("_total"),
     )
-    joined = tagged.join(F.broadcast(offsets), partition == F.col("_pid"))
+    joined = tagged.join(F.broadcast(offsets), (partition == F.col("_pid")) & (group == F.col("_grp")))
     out = joined.withColumn(position_col, F.col("_offset") + local_index)
     if count_col:
         out = out.withColumn(count_col, F.col("_total"))
-    return out.drop("_mid", "_pid", "_offset", "_total")
+    return out.drop("_mid", "_pid", "_grp", "_offset", "_total")
 
 
 def tile_of(position, total, tiles: int = 5) -> Column:
@@ -120,6 +129,35 @@ def exact_tiles(df: DataFrame, order: Sequence[Column], tile_col: str, tiles: in
     return ranked.withColumn(tile_col, tile_of("_i", "_N", tiles)).drop("_i", "_N")
 
 
+def stacked_tiles(
+    df: DataFrame,
+    id_col: str,
+    specs: Sequence[tuple[str, Column, bool]],
+    tiles: int = 5,
+    value_type: str = "decimal(38,6)",
+) -> DataFrame:
+    """Several equal-count tiles of the same rows from one range sort.
+
+    ``specs`` lists (tile column, value, descending); every tile orders the
+    rows by its value, ties by ``id_col`` ascending.  The rows are stacked
+    once per spec with a common value type, positioned in a single
+    distributed sort grouped by spec, and pivoted back to one row per id.
+    """
+    parts = []
+    for index, (_name, value, descending) in enumerate(specs):
+        v = value.cast(value_type)
+        parts.append(df.select(F.lit(index).alias("_spec"), (-v if descending else v).alias("_value"), id_col))
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    order = [F.asc("_spec"), F.asc("_value"), F.asc(id_col)]
+    ranked = global_positions(stacked, order, position_col="_i", count_col="_N", group_col="_spec")
+    tiled = ranked.select(id_col, "_spec", tile_of("_i", "_N", tiles).alias("_tile"))
+    return tiled.groupBy(id_col).agg(
+        *[F.max(F.when(F.col("_spec") == index, F.col("_tile"))).alias(name) for index, (name, _v, _d) in enumerate(specs)]
+    )
+
+
 def approximate_tiles(
     df: DataFrame,
     keys: Sequence[Column],

@@ -48,9 +48,14 @@ def _key_violations(df: DataFrame, key: str) -> DataFrame:
 
 
 def _orphans(child: DataFrame, key: str, parent: DataFrame) -> DataFrame:
-    """Non-NULL references of ``child`` with no row in ``parent``."""
-    missing = child.where(F.col(key).isNotNull()).join(parent.select(key), key, "left_anti")
-    return missing.agg(F.count(F.lit(1)).alias("v"))
+    """Rows of ``child`` whose non-NULL reference has no row in ``parent``.
+
+    References are counted per key before the anti join (partial
+    aggregation), so a key held by a large share of the child rows reaches
+    the join as one row."""
+    per_key = child.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    missing = per_key.join(parent.select(key), key, "left_anti")
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("v"))
 
 
 def _rows(table: str, checks: dict[str, DataFrame]) -> list[DataFrame]:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import ratio2, round2
-from tillroll.functions.ranking import approximate_tiles, exact_tiles
+from tillroll.functions.ranking import approximate_tiles, stacked_tiles
 from tillroll.operators.normalize import CleanModel
 
 # Segment labels by the sum of the three scores (the mean against 4.5, 3.5,
@@ -52,13 +52,12 @@ def rfm_metrics(model: CleanModel) -> DataFrame:
     )
 
 
-def _score_orders(recent_is_best: bool) -> dict[str, list[Column]]:
-    recency = F.desc("recency") if recent_is_best else F.asc("recency")
-    return {
-        "r_score": [recency, F.asc("customer_id")],
-        "f_score": [F.asc("invoice_count"), F.asc("customer_id")],
-        "m_score": [F.asc("amount_spent"), F.asc("customer_id")],
-    }
+def _score_specs(recent_is_best: bool) -> list[tuple[str, Column, bool]]:
+    return [
+        ("r_score", F.col("recency"), recent_is_best),
+        ("f_score", F.col("invoice_count"), False),
+        ("m_score", F.col("amount_spent"), False),
+    ]
 
 
 def rfm_scores(metrics: DataFrame, tiles: int = 5, recent_is_best: bool = False) -> DataFrame:
@@ -67,13 +66,15 @@ def rfm_scores(metrics: DataFrame, tiles: int = 5, recent_is_best: bool = False)
     recent buyers get r_score 1; ``recent_is_best`` reverses recency.
 
     The metrics are checkpointed once (cutting lineage back to the raw
-    export); each score is then an exact distributed tile added as a
-    column, so the three scores need no join.
+    export); the three scores then come from one distributed sort of the
+    metrics stacked three times, and are joined back to the spend by
+    customer.
     """
-    scored = metrics.select("customer_id", "recency", "invoice_count", "amount_spent").checkpoint(eager=True)
-    for name, order in _score_orders(recent_is_best).items():
-        scored = exact_tiles(scored, order, name, tiles)
-    return scored.select("customer_id", "amount_spent", "r_score", "f_score", "m_score")
+    base = metrics.select("customer_id", "recency", "invoice_count", "amount_spent").checkpoint(eager=True)
+    scores = stacked_tiles(base, "customer_id", _score_specs(recent_is_best), tiles)
+    return base.select("customer_id", "amount_spent").join(scores, "customer_id").select(
+        "customer_id", "amount_spent", "r_score", "f_score", "m_score"
+    )
 
 
 def segment_label(r: Column, f: Column, m: Column) -> Column:

@@ -34,8 +34,16 @@ def model_tables(raw: DataFrame) -> dict[str, DataFrame]:
 
 
 def _counts(spark: SparkSession, store: TableStore, names, version: int, label: str = "table_name") -> DataFrame:
-    rows = [(name, store.spark.read.parquet(store.table_path(name, version)).count()) for name in names]
-    return spark.createDataFrame(rows, f"{label} string, row_count long")
+    """Row counts of stored tables, read back from storage, as one job."""
+    parts = [
+        spark.read.parquet(store.table_path(name, version)).agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias(label), "row_count")
+        for name in names
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def refresh_tables(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:

@@ -50,11 +50,18 @@ def with_digest(files: DataFrame) -> DataFrame:
 
 def distinct_export_files(files: DataFrame) -> DataFrame:
     """One row per distinct file (equal name and payload), under the
-    smallest file_id.  Only (id, name, digest) is aggregated; the payloads
-    meet the result in a semi join."""
+    smallest file_id.
+
+    Only (id, name, digest) is aggregated.  The payload rows then meet just
+    the ids of the later copies in an anti join: re-sent files are few, so
+    adaptive execution broadcasts that small id table after measuring it
+    and the payloads are not shuffled; if it is large, the join falls back
+    to a shuffle."""
     digested = with_digest(files)
-    first = digested.groupBy("file_name", "digest").agg(F.min("file_id").alias("file_id"))
-    return digested.join(first.select("file_id"), "file_id", "left_semi")
+    ids = digested.select("file_id", "file_name", "digest")
+    first = ids.groupBy("file_name", "digest").agg(F.min("file_id").alias("_first"))
+    later_copies = ids.join(first, ["file_name", "digest"]).where(F.col("file_id") != F.col("_first"))
+    return digested.join(later_copies.select("file_id"), "file_id", "left_anti")
 
 
 # ---- CSV -------------------------------------------------------------------

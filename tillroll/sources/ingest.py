@@ -68,10 +68,16 @@ def ingest_exports(spark: SparkSession, files: DataFrame, store: str, run: int |
     run = next_run(spark, store) if run is None else run
     seen = ledger(spark, store).where(F.col("run") < run).select("file_name", "digest")
     offered = exports.with_digest(files).select("file_id", "file_name", "file_format", "digest", "payload")
-    fresh = offered.join(seen, ["file_name", "digest"], "left_anti")
-    first = fresh.groupBy("file_name", "digest").agg(F.min("file_id").alias("file_id"))
-    to_load = fresh.join(first.select("file_id"), "file_id", "left_semi")
-    names = to_load.select("file_id", "file_name", "digest")
+    offered_ids = offered.select("file_id", "file_name", "digest")
+    # Decide on the small (id, name, digest) rows; payload rows only meet
+    # the ids to load, which adaptive execution broadcasts when small.
+    first = (
+        offered_ids.join(seen, ["file_name", "digest"], "left_anti")
+        .groupBy("file_name", "digest")
+        .agg(F.min("file_id").alias("file_id"))
+    )
+    to_load = offered.join(first.select("file_id"), "file_id", "left_semi")
+    names = first.select("file_id", "file_name", "digest")
     staged, rejected = staged_exports(to_load)
     (
         staged.join(names, "file_id")
