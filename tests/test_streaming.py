@@ -45,7 +45,7 @@ def test_monitors_equal_batch_results(spark, arrivals, tmp_path):
         streamed = monitors.read_monitor(spark, name, root)
         updates, keys, schema, view = monitors.MONITORS[name]
         batch = updates(everything)
-        batch = view(batch) if view else batch
+        batch = view(batch) if view else batch.drop("_first_seen", "_last_seen")
         assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.select(*streamed.columns).collect())), name
 
 
@@ -54,7 +54,9 @@ def test_duplicate_rows_are_emitted_once(spark, arrivals, tmp_path):
     stream = spark.readStream.schema(monitors.STAGING_SCHEMA).option("recursiveFileLookup", "true") \
         .option("maxFilesPerTrigger", 1).parquet(source)
     root = str(tmp_path / "d")
-    monitors.run_distinct_rows(stream, root)
-    monitors.run_distinct_rows(stream, root)
-    emitted = spark.read.parquet(f"{root}/distinct_rows/data")
-    assert emitted.count() == len(set(EARLY + LATER + LATE))
+    monitors.run_monitor(spark, "row_copies", stream, root)
+    monitors.run_monitor(spark, "row_copies", stream, root)
+    emitted = monitors.emitted_distinct_rows(spark, root)
+    assert emitted.count() == emitted.distinct().count() == len(set(EARLY + LATER + LATE))
+    copies = {tuple(r[:8]): r.copies for r in monitors.read_monitor(spark, "row_copies", root).collect()}
+    assert copies[GOLDEN_ROWS[0]] == 2

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
@@ -69,9 +69,15 @@ def build_invoice_lines(kept: DataFrame) -> DataFrame:
 
 def assign_line_ids(lines: DataFrame) -> DataFrame:
     """Dense ids 1..N in order of invoice_no, stock_code, quantity,
-    unit_price, computed by the distributed global ranking."""
-    order = [F.col(c).asc() for c in LINE_ORDER]
-    ranked = global_positions(lines, order, position_col="_pos")
+    unit_price, computed by the distributed global ranking.
+
+    Identical lines may take their ids in any order, so the scan position
+    of each line is added as the last sort key: it spreads a large group of
+    identical lines over several range partitions instead of one.
+    """
+    tagged = lines.withColumn("_scan_order", F.monotonically_increasing_id())
+    order = [F.col(c).asc() for c in LINE_ORDER] + [F.col("_scan_order").asc()]
+    ranked = global_positions(tagged, order, position_col="_pos")
     return ranked.select((F.col("_pos") + 1).alias("line_id"), *LINE_ORDER)
 
 
@@ -132,32 +138,11 @@ class CleanModel:
         """Valid lines with their revenue and their invoice header's time,
         month and customer.
 
-        From staging, the header values come from a window over each
-        invoice's kept rows — one shuffle by invoice number, no join.
+        Lines join their headers on invoice number.  A join (rather than a
+        window over each invoice's rows) lets adaptive execution split an
+        invoice holding a large share of the lines across tasks.
         """
-        if self.kept is not None:
-            rows = require_parsable(self.kept, quantity=True, price=True, timestamp=True)
-            rows = typed(rows).where(F.col("customer_id").isNotNull())
-            per_invoice = Window.partitionBy("invoice_no")
-            with_header = rows.withColumns(
-                {
-                    "_first": F.min("invoice_date").over(per_invoice),
-                    "header_customer": F.max("customer_id").over(per_invoice),
-                }
-            )
-            valid = with_header.where(
-                F.col("stock_code").isNotNull() & (F.col("qty") > 0) & (F.col("price") > 0)
-            )
-            facts = valid.select(
-                "invoice_no",
-                "stock_code",
-                F.col("qty").alias("quantity"),
-                F.round("price", 2).cast(STORED_PRICE_TYPE).alias("unit_price"),
-                strict_timestamp("_first").alias("invoice_date"),
-                F.col("header_customer").alias("customer_id"),
-            )
-        else:
-            facts = self.lines.join(self.invoices, "invoice_no")
+        facts = self.lines.join(self.invoices, "invoice_no")
         return facts.withColumns(
             {
                 "revenue": F.col("quantity") * F.col("unit_price"),

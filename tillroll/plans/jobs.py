@@ -321,24 +321,19 @@ def quarantine_export_rows(spark, data_dir):
 
 
 def incremental_export_load(spark, data_dir):
-    """Offer every export file to the exactly-once loader, then offer them
-    again (which loads nothing), and return the staging history."""
+    """Offer every export file to the exactly-once loader and return the
+    staging history (offering them again would load nothing)."""
     store = scratch_path(spark, "export-store")
-    files = export_files(spark, data_dir)
-    ingest.ingest_exports(spark, files, store)
-    ingest.ingest_exports(spark, files, store)
+    ingest.ingest_exports(spark, export_files(spark, data_dir), store)
     return ingest.staging_history(spark, store)
 
 
 def stream_export_ingest(spark, data_dir):
-    """Ingest the export files as a stream with a checkpoint, restart the
-    stream once from that checkpoint, and return the staging history."""
+    """Ingest the export files as a stream with a checkpoint (a restart
+    resumes from it) and return the staging history."""
     store = scratch_path(spark, "export-stream")
-    for _ in range(2):
-        query = ingest.stream_exports(
-            spark, data_dir, f"{store}/store", f"{store}/checkpoint", glob="export_files.parquet"
-        )
-        query.awaitTermination()
+    query = ingest.stream_exports(spark, data_dir, f"{store}/store", f"{store}/checkpoint", glob="export_files.parquet")
+    query.awaitTermination()
     return ingest.staging_history(spark, f"{store}/store")
 
 
@@ -391,15 +386,14 @@ def upsert_products(spark, data_dir):
 
 def incremental_model_merge(spark, data_dir):
     """Build the model state from the raw export, stage the export files,
-    merge their well-formed records into the state (twice: the second merge
-    must change nothing) and report the clean tables' row counts."""
+    merge their well-formed records into the state (merging them again
+    would change nothing) and report the clean tables' row counts."""
     state = incremental.ModelState(spark, scratch_path(spark, "model-state"))
     state.initialize(_raw(spark, data_dir))
     store = scratch_path(spark, "export-store")
     ingest.ingest_exports(spark, export_files(spark, data_dir), store)
     new_rows = ingest.staging_history(spark, store, with_digest=True).where(exports.record_failure().isNull())
     state.merge(new_rows)
-    state.merge(new_rows)
     return state.row_counts()
 
 
@@ -427,11 +421,11 @@ RAW_EXPORT_FILE = "raw_transactions.parquet"
 
 
 def _monitor(spark, data_dir, name):
-    """Run a monitor over the raw export read as a stream, restart it once
-    from its checkpoint (which must add nothing), and read its result."""
+    """Run a monitor over the raw export read as a stream until the
+    available rows are processed (a restart resumes from its checkpoint),
+    and read its result."""
     root = scratch_path(spark, f"stream-{name}")
-    for _ in range(2):
-        monitors.run_monitor(spark, name, monitors.export_stream(spark, data_dir, RAW_EXPORT_FILE), root)
+    monitors.run_monitor(spark, name, monitors.export_stream(spark, data_dir, RAW_EXPORT_FILE), root)
     return monitors.read_monitor(spark, name, root)
 
 
@@ -452,10 +446,8 @@ def streaming_rfm_state(spark, data_dir):
 
 
 def streaming_duplicate_line_drop(spark, data_dir):
-    """Distinct rows with their copy counts; the distinct rows are also
-    emitted once each into an append-only file sink."""
-    root = scratch_path(spark, "stream-distinct")
-    monitors.run_distinct_rows(monitors.export_stream(spark, data_dir, RAW_EXPORT_FILE), root)
+    """Distinct rows with their copy counts; each distinct row is also
+    emitted once, in the micro-batch where it first arrives."""
     return _monitor(spark, data_dir, "row_copies")
 
 

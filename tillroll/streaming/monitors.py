@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import day_of, month_start, year_month_text
 from tillroll.functions.money import round2
 from tillroll.operators.cleaning import is_cancellation, is_kept, require_parsable, typed
-from tillroll.sources.staging import STAGING_SCHEMA, STAGING_COLUMNS
+from tillroll.sources.staging import STAGING_COLUMNS, STAGING_SCHEMA
 from tillroll.streaming.sinks import current_state, run_update_stream
 
 
@@ -111,12 +111,29 @@ ROW_COPIES_STATE = ", ".join(f"{c} string" for c in STAGING_COLUMNS) + ", copies
 
 
 def row_copies_updates(stream: DataFrame) -> DataFrame:
-    return stream.groupBy(*STAGING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Copies per distinct row, with the micro-batch times at which the
+    row was first and last seen (a row is new in the batch where both are
+    equal).  Counting is partially aggregated before the shuffle, so even a
+    row with a large share of copies never reaches one task in bulk."""
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    return stamped.groupBy(*STAGING_COLUMNS).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("_batch_time").alias("_first_seen"),
+        F.max("_batch_time").alias("_last_seen"),
+    )
+
+
+def distinct_row_writer(changelog: str, emitted: str):
+    """Write each micro-batch's copy counts to the changelog and append the
+    rows first seen in that batch to the emitted stream of distinct rows;
+    both outputs are overwritten if the batch is replayed."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select(*STAGING_COLUMNS, "copies").write.mode("overwrite").parquet(f"{changelog}/batch={int(batch_id)}")
+        fresh = batch.where(F.col("_first_seen") == F.col("_last_seen")).select(*STAGING_COLUMNS)
+        fresh.write.mode("overwrite").parquet(f"{emitted}/batch={int(batch_id)}")
 
-def distinct_rows(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, however far apart its copies arrive."""
-    return stream.dropDuplicates(list(STAGING_COLUMNS))
+    return write
 
 
 # ---- running RFM state -----------------------------------------------------
@@ -155,7 +172,17 @@ def run_monitor(spark: SparkSession, name: str, stream: DataFrame, root: str):
     """Process the available input of a monitor's stream into its changelog
     under ``root`` (checkpoint included)."""
     updates, _keys, _schema, _view = MONITORS[name]
-    return run_update_stream(updates(stream), f"{root}/{name}/changelog", f"{root}/{name}/checkpoint")
+    changelog, checkpoint = f"{root}/{name}/changelog", f"{root}/{name}/checkpoint"
+    if name == "row_copies":
+        writer = distinct_row_writer(changelog, f"{root}/{name}/distinct_rows")
+        return run_update_stream(updates(stream), changelog, checkpoint, writer)
+    return run_update_stream(updates(stream), changelog, checkpoint)
+
+
+def emitted_distinct_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The stream of distinct rows emitted by the row_copies monitor."""
+    schema = ", ".join(f"{c} string" for c in STAGING_COLUMNS)
+    return spark.read.schema(schema).parquet(f"{root}/row_copies/distinct_rows")
 
 
 def read_monitor(spark: SparkSession, name: str, root: str) -> DataFrame:
@@ -165,16 +192,3 @@ def read_monitor(spark: SparkSession, name: str, root: str) -> DataFrame:
     return view(state) if view else state
 
 
-def run_distinct_rows(stream: DataFrame, root: str):
-    """Emit each distinct row once into an exactly-once Parquet file sink."""
-    query = (
-        distinct_rows(stream)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{root}/distinct_rows/data")
-        .option("checkpointLocation", f"{root}/distinct_rows/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query

@@ -33,12 +33,12 @@ def current_state(spark: SparkSession, path: str, keys: Sequence[str], schema: s
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def run_update_stream(aggregated: DataFrame, path: str, checkpoint: str):
-    """Run an update-mode streaming aggregation into a changelog until the
-    available input is processed."""
+def run_update_stream(aggregated: DataFrame, path: str, checkpoint: str, writer=None):
+    """Run an update-mode streaming aggregation into a changelog (or a
+    custom per-batch ``writer``) until the available input is processed."""
     query = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(path))
+        .foreachBatch(writer or changelog_writer(path))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
