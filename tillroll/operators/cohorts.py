@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start, months_between_starts, year_month_text
-from tillroll.functions.money import ratio2, truncated_percent
+from tillroll.functions.money import MONEY_TYPE, ratio2, truncated_percent
 
 RETENTION_HORIZON = 12
 
@@ -83,3 +83,35 @@ def segment_cohort_retention(activity: DataFrame, segmented: DataFrame, horizon:
         truncated_percent("returning_customers", "customer_count").alias("retention_rate_percentage"),
         "first_month",
     ).orderBy("category", F.asc_nulls_last("first_month"), "month_number").drop("first_month")
+
+
+def cohort_revenue_retention(activity: DataFrame, invoice_totals: DataFrame, horizon: int = RETENTION_HORIZON) -> DataFrame:
+    """Revenue of each monthly acquisition cohort at offsets 0..horizon, the
+    customers buying at that offset, and the revenue as a share of the
+    cohort's first-month revenue (NULL when that is zero or absent).
+
+    Revenue is summed per (customer, month) first, so the join to the
+    customers' first months sees at most one row per customer and month."""
+    firsts = activity.where(F.col("months_since_first_purchase") == 0).select("customer_id", "first_month")
+    per_customer_month = (
+        invoice_totals.where(F.col("line_count") > 0)
+        .groupBy("customer_id", month_start("invoice_date").alias("month"))
+        .agg(F.sum("revenue").alias("_revenue"))
+    )
+    offsets = per_customer_month.join(firsts, "customer_id").withColumn(
+        "month_number", months_between_starts("month", "first_month")
+    )
+    counts = (
+        offsets.where(F.col("month_number").between(0, horizon))
+        .groupBy("first_month", "month_number")
+        .agg(F.sum("_revenue").alias("_revenue"), F.count(F.lit(1)).alias("customers"))
+    )
+    first_revenue = F.max(F.when(F.col("month_number") == 0, F.col("_revenue"))).over(Window.partitionBy("first_month"))
+    return counts.withColumn("_base", first_revenue).select(
+        year_month_text("first_month").alias("cohort"),
+        "month_number",
+        "customers",
+        F.col("_revenue").cast(MONEY_TYPE).alias("revenue"),
+        ratio2(F.col("_revenue") * 100, "_base", scale=2).alias("revenue_share_percentage"),
+        "first_month",
+    ).orderBy(F.asc_nulls_last("first_month"), "month_number").drop("first_month")

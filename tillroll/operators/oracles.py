@@ -588,3 +588,29 @@ STREAMING_DUPLICATE_LINE_DROP_SQL = """
 SELECT invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country,
        count(*) AS copies
 FROM raw_transactions GROUP BY ALL"""
+
+PRODUCT_PRICE_HISTORY_SQL = f"""
+WITH {MODEL_CTES},
+pp AS (SELECT stock_code, month, unit_price, count(*) AS n FROM line_facts GROUP BY ALL),
+usual AS (SELECT stock_code, month, unit_price AS usual_price FROM (
+  SELECT *, row_number() OVER (PARTITION BY stock_code, month ORDER BY n DESC, unit_price) AS rn FROM pp)
+  WHERE rn = 1)
+SELECT p.stock_code, p.month, CAST(sum(p.n) AS BIGINT) AS lines, count(*) AS distinct_prices,
+       min(p.unit_price) AS lowest_price, max(p.unit_price) AS highest_price, any_value(u.usual_price) AS usual_price
+FROM pp p JOIN usual u ON u.stock_code = p.stock_code AND u.month IS NOT DISTINCT FROM p.month
+GROUP BY p.stock_code, p.month"""
+
+COHORT_REVENUE_RETENTION_SQL = f"""
+WITH {COHORT_CTES},
+cm AS (SELECT customer_id, month, sum(revenue) AS revenue FROM line_facts GROUP BY ALL),
+o AS (SELECT f.first_month, CAST((year(c.month) - year(f.first_month)) * 12
+                                 + (month(c.month) - month(f.first_month)) AS INTEGER) AS k,
+             c.revenue, c.customer_id
+      FROM cm c JOIN first_purchase f ON f.customer_id = c.customer_id),
+g AS (SELECT first_month, k, sum(revenue) AS revenue, count(*) AS customers FROM o
+      WHERE k BETWEEN 0 AND 12 GROUP BY ALL),
+b AS (SELECT *, max(CASE WHEN k = 0 THEN revenue END) OVER (PARTITION BY first_month) AS base FROM g)
+SELECT strftime(first_month, '%Y-%m') AS cohort, k AS month_number, customers,
+       CAST(revenue AS DECIMAL(38,2)) AS revenue,
+       {_ratio2('100 * revenue', 'base', 2)} AS revenue_share_percentage
+FROM b ORDER BY first_month, k"""

@@ -137,3 +137,21 @@ def returns_by_product(raw: DataFrame, model: CleanModel) -> DataFrame:
         F.coalesce("_sold", F.lit(0)).cast("long").alias("sold_units"),
         ratio2(F.col("returned_units") * 100, F.col("_sold")).alias("return_ratio"),
     )
+
+
+def product_price_history(model: CleanModel) -> DataFrame:
+    """Per product and header month: lines, distinct stored prices, lowest,
+    highest and usual price (the price on most lines, ties to the lowest).
+    Shows price changes and price-entry errors over time."""
+    per_price = model.line_facts().groupBy("stock_code", "month", "unit_price").agg(F.count(F.lit(1)).alias("_n"))
+    grouped = per_price.groupBy("stock_code", "month").agg(
+        F.sum("_n").cast("long").alias("lines"),
+        F.count(F.lit(1)).alias("distinct_prices"),
+        F.min("unit_price").alias("lowest_price"),
+        F.max("unit_price").alias("highest_price"),
+        F.min(F.struct((-F.col("_n")).alias("neg"), F.col("unit_price").alias("price"))).alias("_usual"),
+    )
+    return grouped.select(
+        "stock_code", "month", "lines", "distinct_prices", "lowest_price", "highest_price",
+        F.col("_usual.price").alias("usual_price"),
+    )

@@ -207,6 +207,15 @@ def invoice_size_distribution(spark, data_dir):
     return trends.invoice_size_distribution(clean_model(spark, data_dir))
 
 
+def product_price_history(spark, data_dir):
+    return trends.product_price_history(clean_model(spark, data_dir))
+
+
+def cohort_revenue_retention(spark, data_dir):
+    model = clean_model(spark, data_dir)
+    return cohorts.cohort_revenue_retention(cohorts.cohort_activity(model.invoices), model.invoice_totals())
+
+
 def returns_by_product(spark, data_dir):
     raw = _raw(spark, data_dir)
     return trends.returns_by_product(raw, normalize.build_model(raw))
