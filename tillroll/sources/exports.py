@@ -305,3 +305,24 @@ def parse_staging_lenient(staged: DataFrame) -> DataFrame:
         "country",
         F.col("_ok").alias("parse_ok"),
     )
+
+
+def load_workbooks(spark, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """Read every workbook under ``path`` (one task per file) into staging
+    rows: the first sheet's rows after its header, with the file path and
+    sheet row number.  Workbooks with cells beyond column H give no rows."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select(
+            "path",
+            F.xxhash64("path").alias("file_id"),
+            F.lit("xlsx").alias("file_format"),
+            F.col("content").alias("payload"),
+        )
+    )
+    records = workbook_records(files)
+    paths = files.select("file_id", "path")
+    return staged_workbook(records).join(paths, "file_id").select("path", "record_no", *STAGING_COLUMNS)
