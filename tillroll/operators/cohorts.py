@@ -30,6 +30,27 @@ def cohort_activity(invoices: DataFrame) -> DataFrame:
     )
 
 
+def customer_months(invoice_totals: DataFrame) -> DataFrame:
+    """One row per customer and calendar month with an invoice: revenue and
+    invoices with valid lines that month, the customer's first month (over
+    all its invoices) and the month offset from it.
+
+    Built from the per-invoice totals, so reports that need both cohort
+    activity and revenue read the kept rows through a single aggregation
+    by invoice number.  Its rows (customer, month) are the rows of
+    ``cohort_activity``.
+    """
+    with_lines = F.col("line_count") > 0
+    per_month = invoice_totals.groupBy("customer_id", month_start("invoice_date").alias("month")).agg(
+        F.sum(F.when(with_lines, F.col("revenue"))).alias("revenue"),
+        F.count(F.when(with_lines, 1)).alias("invoices_with_lines"),
+    )
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    return per_month.withColumn("first_month", first).withColumn(
+        "months_since_first_purchase", months_between_starts("month", "first_month")
+    )
+
+
 def cohort_sizes(activity: DataFrame) -> DataFrame:
     """New customers per acquisition month."""
     firsts = activity.where(F.col("months_since_first_purchase") == 0)
@@ -85,26 +106,15 @@ def segment_cohort_retention(activity: DataFrame, segmented: DataFrame, horizon:
     ).orderBy("category", F.asc_nulls_last("first_month"), "month_number").drop("first_month")
 
 
-def cohort_revenue_retention(activity: DataFrame, invoice_totals: DataFrame, horizon: int = RETENTION_HORIZON) -> DataFrame:
+def cohort_revenue_retention(months: DataFrame, horizon: int = RETENTION_HORIZON) -> DataFrame:
     """Revenue of each monthly acquisition cohort at offsets 0..horizon, the
     customers buying at that offset, and the revenue as a share of the
     cohort's first-month revenue (NULL when that is zero or absent).
-
-    Revenue is summed per (customer, month) first, so the join to the
-    customers' first months sees at most one row per customer and month."""
-    firsts = activity.where(F.col("months_since_first_purchase") == 0).select("customer_id", "first_month")
-    per_customer_month = (
-        invoice_totals.where(F.col("line_count") > 0)
-        .groupBy("customer_id", month_start("invoice_date").alias("month"))
-        .agg(F.sum("revenue").alias("_revenue"))
-    )
-    offsets = per_customer_month.join(firsts, "customer_id").withColumn(
-        "month_number", months_between_starts("month", "first_month")
-    )
+    ``months`` is ``customer_months``."""
     counts = (
-        offsets.where(F.col("month_number").between(0, horizon))
-        .groupBy("first_month", "month_number")
-        .agg(F.sum("_revenue").alias("_revenue"), F.count(F.lit(1)).alias("customers"))
+        months.where((F.col("invoices_with_lines") > 0) & F.col("months_since_first_purchase").between(0, horizon))
+        .groupBy("first_month", F.col("months_since_first_purchase").alias("month_number"))
+        .agg(F.sum("revenue").alias("_revenue"), F.count(F.lit(1)).alias("customers"))
     )
     first_revenue = F.max(F.when(F.col("month_number") == 0, F.col("_revenue"))).over(Window.partitionBy("first_month"))
     return counts.withColumn("_base", first_revenue).select(

@@ -23,7 +23,7 @@ def customer_profile(model: CleanModel) -> DataFrame:
     metrics = rfm.rfm_metrics(model).checkpoint(eager=True)
     segmented = rfm.segment_scores(rfm.rfm_scores(metrics)).select("customer_id", "category")
     firsts = (
-        cohorts.cohort_activity(model.invoices)
+        cohorts.customer_months(model.invoice_totals())
         .where(F.col("months_since_first_purchase") == 0)
         .select("customer_id", "first_month")
     )

@@ -64,18 +64,15 @@ def country_revenue_trend(model: CleanModel) -> DataFrame:
     ).orderBy(F.asc_nulls_last("country"), F.asc_nulls_last("month"))
 
 
-def new_vs_returning_revenue(model: CleanModel, activity: DataFrame) -> DataFrame:
+def new_vs_returning_revenue(months: DataFrame) -> DataFrame:
     """Monthly revenue split between customers in their first month and
-    customers who started earlier."""
-    firsts = activity.where(F.col("months_since_first_purchase") == 0).select("customer_id", "first_month")
-    per_customer_month = _invoices_with_lines(model).groupBy("customer_id", "month").agg(
-        F.sum("revenue").alias("_revenue")
-    )
-    tagged = per_customer_month.join(firsts, "customer_id")
+    customers who started earlier.  ``months`` is
+    ``cohorts.customer_months`` (first month over all invoices)."""
+    buying = months.where(F.col("invoices_with_lines") > 0)
     is_new = F.col("first_month") == F.col("month")
-    grouped = tagged.groupBy("month").agg(
-        F.sum(F.when(is_new, F.col("_revenue")).otherwise(0)).alias("_new"),
-        F.sum(F.when(~is_new, F.col("_revenue")).otherwise(0)).alias("_returning"),
+    grouped = buying.groupBy("month").agg(
+        F.sum(F.when(is_new, F.col("revenue")).otherwise(0)).alias("_new"),
+        F.sum(F.when(~is_new, F.col("revenue")).otherwise(0)).alias("_returning"),
         F.count(F.when(is_new, 1)).alias("new_customers"),
         F.count(F.when(~is_new, 1)).alias("returning_customers"),
     )

@@ -195,8 +195,7 @@ def country_revenue_trend(spark, data_dir):
 
 
 def new_vs_returning_revenue(spark, data_dir):
-    model = clean_model(spark, data_dir)
-    return trends.new_vs_returning_revenue(model, cohorts.cohort_activity(model.invoices))
+    return trends.new_vs_returning_revenue(cohorts.customer_months(clean_model(spark, data_dir).invoice_totals()))
 
 
 def product_monthly_units(spark, data_dir):
@@ -212,8 +211,7 @@ def product_price_history(spark, data_dir):
 
 
 def cohort_revenue_retention(spark, data_dir):
-    model = clean_model(spark, data_dir)
-    return cohorts.cohort_revenue_retention(cohorts.cohort_activity(model.invoices), model.invoice_totals())
+    return cohorts.cohort_revenue_retention(cohorts.customer_months(clean_model(spark, data_dir).invoice_totals()))
 
 
 def returns_by_product(spark, data_dir):
@@ -223,7 +221,8 @@ def returns_by_product(spark, data_dir):
 
 def segment_cohort_retention(spark, data_dir):
     model = clean_model(spark, data_dir)
-    return cohorts.segment_cohort_retention(cohorts.cohort_activity(model.invoices), rfm.rfm_segmented(model))
+    activity = cohorts.customer_months(model.invoice_totals()).withColumnRenamed("month", "active_month")
+    return cohorts.segment_cohort_retention(activity, rfm.rfm_segmented(model))
 
 
 def customer_profile(spark, data_dir):
