@@ -172,10 +172,10 @@ def approximate_tiles(
     A Bernoulli sample of about ``sample_size`` rows (all rows when the table
     is smaller) is ordered by ``keys``; the sample rows at the scaled
     positions of the exact tile starts become the cut points.  The sample
-    has a fixed size bound, so ordering it in one task is safe, and the cut
-    points (tiles − 1 rows) are broadcast.  Each row's tile is one plus the
-    number of cut points at or below its key, so only rows whose exact
-    position is near a tile start can land one tile off.
+    has a fixed size bound, so ordering it in one task is safe.  Each row's tile is one plus the
+    number of cut points at or below its key (the cut points are one
+    scalar subquery), so only rows whose exact position is near a tile
+    start can land one tile off.
     """
     fraction = 1.0 if total <= sample_size else sample_size / total
     key_struct = F.struct(*[k.alias(f"k{j}") for j, k in enumerate(keys)])
@@ -192,13 +192,9 @@ def approximate_tiles(
     for t, start in enumerate(starts, 1):
         target = F.floor(F.lit(start / total if total else 0.0) * F.col("_m")).cast("long")
         picks.append(F.min(F.when(F.col("_s") == target, F.col("_key"))).alias(f"cut{t}"))
-    cuts = ordered.agg(*picks)
+    cuts = ordered.agg(F.struct(*picks).alias("_cuts")).scalar()
     tile = F.lit(1)
     for t in range(1, tiles):
-        cut = F.col(f"cut{t}")
+        cut = cuts.getField(f"cut{t}")
         tile = tile + F.when(cut.isNotNull() & (key_struct >= cut), 1).otherwise(0)
-    return (
-        df.crossJoin(F.broadcast(cuts))
-        .withColumn(tile_col, tile.cast("int"))
-        .drop(*[f"cut{t}" for t in range(1, tiles)])
-    )
+    return df.withColumn(tile_col, tile.cast("int"))

@@ -225,10 +225,8 @@ def quality_profile_report(raw: DataFrame) -> DataFrame:
         F.coalesce(F.sum("non_positive_price"), F.lit(0)).cast("long").alias("non_positive_price_lines"),
         _count_if(known & (F.col("kept_placeholder_rows") > 0)).alias("unspecified_country_customers"),
     )
-    repeated = key_counts(non_cancelled_orders(raw)).agg(
-        _count_if(F.col("count") > 1).alias("repeated_invoice_stock_keys")
-    )
-    return totals.crossJoin(repeated)
+    repeated = key_counts(non_cancelled_orders(raw)).agg(_count_if(F.col("count") > 1)).scalar()
+    return totals.withColumn("repeated_invoice_stock_keys", repeated)
 
 
 def description_variant_groups(kept: DataFrame) -> DataFrame:

@@ -31,19 +31,19 @@ def rfm_metrics(model: CleanModel) -> DataFrame:
     spend, and recency in days to the day after the latest invoice.
 
     Lines are first summed per invoice, so the per-customer aggregation sees
-    one row per invoice; the anchor is a one-row aggregate broadcast to all
-    customers.
+    one row per invoice; the anchor is a scalar subquery (the latest
+    header time) evaluated once for the whole query.
     """
     totals = model.invoice_totals()
-    anchor = totals.agg(F.max("invoice_date").alias("_latest"))
+    latest = totals.agg(F.max("invoice_date")).scalar()
     with_lines = totals.where(F.col("line_count") > 0)
     metrics = with_lines.groupBy("customer_id").agg(
         F.max("invoice_date").alias("last_purchase_date"),
         F.count(F.lit(1)).alias("invoice_count"),
         F.sum("revenue").alias("_spent"),
     )
-    anchor_day = F.date_add(F.to_date("_latest"), 1)
-    return metrics.crossJoin(F.broadcast(anchor)).select(
+    anchor_day = F.date_add(F.to_date(latest), 1)
+    return metrics.select(
         "customer_id",
         "last_purchase_date",
         "invoice_count",
