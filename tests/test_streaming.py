@@ -60,3 +60,22 @@ def test_duplicate_rows_are_emitted_once(spark, arrivals, tmp_path):
     assert emitted.count() == emitted.distinct().count() == len(set(EARLY + LATER + LATE))
     copies = {tuple(r[:8]): r.copies for r in monitors.read_monitor(spark, "row_copies", root).collect()}
     assert copies[GOLDEN_ROWS[0]] == 2
+
+
+def test_compacted_changelog_reads_the_same(spark, tmp_path):
+    source, root = str(tmp_path / "src"), str(tmp_path / "c")
+    frame(spark, EARLY).coalesce(1).write.parquet(f"{source}/part0")
+
+    def stream():
+        return spark.readStream.schema(monitors.STAGING_SCHEMA).option("recursiveFileLookup", "true") \
+            .option("maxFilesPerTrigger", 1).parquet(source)
+
+    monitors.run_monitor(spark, "monthly_revenue", stream(), root)
+    before = sorted(map(repr, monitors.read_monitor(spark, "monthly_revenue", root).collect()))
+    assert monitors.compact_monitor(spark, "monthly_revenue", root) is not None
+    assert sorted(map(repr, monitors.read_monitor(spark, "monthly_revenue", root).collect())) == before
+    frame(spark, LATER).coalesce(1).write.parquet(f"{source}/part1")
+    frame(spark, LATE).coalesce(1).write.parquet(f"{source}/part2")
+    monitors.run_monitor(spark, "monthly_revenue", stream(), root)
+    got = {str(r.month): r.lines for r in monitors.read_monitor(spark, "monthly_revenue", root).collect()}
+    assert got["2010-12-01"] == 7 and got["2011-03-01"] == 1

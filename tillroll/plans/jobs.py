@@ -461,10 +461,6 @@ def streaming_duplicate_line_drop(spark, data_dir):
 
 __all__ = [
     name
-    for name in dir()
-    if not name.startswith("_")
-    and name not in {"DataFrame", "SparkSession", "F", "annotations", "scratch_path", "export_files", "STAGING_COLUMNS",
-                     "datetime", "conform", "read_table", "pipelines", "UPSERT_RUN_TIME", "MIGRATION_SNAPSHOT",
-                     "monitors", "RAW_EXPORT_FILE", "incremental",
-                     "learning", "MODEL_CUTOFF"}
+    for name, value in list(globals().items())
+    if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")
 ]

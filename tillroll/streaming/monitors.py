@@ -22,7 +22,7 @@ from tillroll.functions.calendar import day_of, month_start, year_month_text
 from tillroll.functions.money import round2
 from tillroll.operators.cleaning import is_cancellation, is_kept, require_parsable, typed
 from tillroll.sources.staging import STAGING_COLUMNS, STAGING_SCHEMA
-from tillroll.streaming.sinks import current_state, run_update_stream
+from tillroll.streaming.sinks import compact, current_state, run_update_stream
 
 
 def export_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
@@ -179,6 +179,12 @@ def run_monitor(spark: SparkSession, name: str, stream: DataFrame, root: str):
     return run_update_stream(updates(stream), changelog, checkpoint)
 
 
+def compact_monitor(spark: SparkSession, name: str, root: str) -> int | None:
+    """Snapshot a monitor's changelog so later reads start from it."""
+    _updates, keys, schema, _view = MONITORS[name]
+    return compact(spark, f"{root}/{name}/changelog", keys, schema)
+
+
 def emitted_distinct_rows(spark: SparkSession, root: str) -> DataFrame:
     """The stream of distinct rows emitted by the row_copies monitor."""
     schema = ", ".join(f"{c} string" for c in STAGING_COLUMNS)

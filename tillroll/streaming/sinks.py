@@ -4,6 +4,11 @@ Each micro-batch writes the rows it updated to ``<path>/batch=<id>`` with
 overwrite, so a batch replayed after a failure replaces its own output
 instead of adding to it.  The current state is the newest row per key
 across batches, read with one aggregation (``max_by`` on the batch id).
+
+``compact`` writes the current state as a snapshot covering every batch so
+far (``<path>_snapshots/upto=<id>``); readers then start from the newest
+snapshot and apply only later batches, so reads stop growing with the
+number of micro-batches.  Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -22,17 +27,49 @@ def changelog_writer(path: str):
     return write
 
 
+def _latest_snapshot(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame | None, int]:
+    try:
+        snapshots = spark.read.schema(schema + ", upto long").parquet(f"{path}_snapshots")
+    except AnalysisException:
+        return None, -1
+    upto = snapshots.select(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    rows = snapshots.where(F.col("upto") == upto).drop("upto").withColumn("batch", F.lit(int(upto)).cast("long"))
+    return rows, int(upto)
+
+
 def current_state(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Newest row per key of a changelog folder (empty when nothing ran)."""
+    """Newest row per key of a changelog folder (empty when nothing ran),
+    starting from its newest snapshot when there is one."""
+    snapshot, upto = _latest_snapshot(spark, path, schema)
     try:
-        log = spark.read.schema(schema + ", batch long").parquet(path)
+        log = spark.read.schema(schema + ", batch long").parquet(path).where(F.col("batch") > upto)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        if snapshot is None:
+            return spark.createDataFrame([], schema)
+        log = spark.createDataFrame([], schema + ", batch long")
+    if snapshot is not None:
+        log = snapshot.unionByName(log)
     values = [c for c in log.columns if c not in keys and c != "batch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> int | None:
+    """Snapshot the current state of a changelog; returns the last batch id
+    it covers (None when there is nothing to compact)."""
+    try:
+        upto = spark.read.schema(schema + ", batch long").parquet(path).select(F.max("batch")).first()[0]
+    except AnalysisException:
+        return None
+    if upto is None:
+        return None
+    state = current_state(spark, path, keys, schema)
+    state.where(F.lit(True)).write.mode("overwrite").parquet(f"{path}_snapshots/upto={int(upto)}")
+    return int(upto)
+
+
 def run_update_stream(aggregated: DataFrame, path: str, checkpoint: str, writer=None):
     """Run an update-mode streaming aggregation into a changelog (or a
     custom per-batch ``writer``) until the available input is processed."""
