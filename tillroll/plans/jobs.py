@@ -19,7 +19,6 @@ from tillroll.operators import approx, cohorts, normalize, products, profile, qu
 from tillroll.operators.cleaning import non_cancelled_orders as _non_cancelled
 from tillroll.session import scratch_path
 from tillroll.sources import exports, ingest
-from tillroll.sources.staging import STAGING_COLUMNS
 from tillroll.sources.staging import conform_staging as conform
 from tillroll.sources.tables import export_files, raw_transactions, read_table
 
