@@ -93,3 +93,11 @@ def test_spend_forecast_covers_every_customer(raw):
     assert forecast.count() == features.count()
     assert forecast.where(F.col("forecast_spend") < 0).count() == 0
     assert profile is not None
+
+
+def test_training_sample_is_bounded_and_seeded(spark):
+    df = spark.range(10000)
+    small = learning.training_sample(df, max_rows=1000)
+    assert 700 <= small.count() <= 1300
+    assert sorted(r.id for r in small.collect()) == sorted(r.id for r in learning.training_sample(df, max_rows=1000).collect())
+    assert learning.training_sample(df, max_rows=20000).count() == 10000

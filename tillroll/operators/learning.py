@@ -24,6 +24,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import MONEY_TYPE
 from tillroll.operators.normalize import CleanModel
 
+# Models are fitted on at most this many rows (a seeded random sample);
+# every customer is still scored.
+MAX_TRAINING_ROWS = 2_000_000
+
 FEATURES = (
     "log_recency",
     "log_frequency",
@@ -90,6 +94,15 @@ def _labelled(features: DataFrame, invoices: DataFrame, start: _dt.datetime, day
     ).drop("_bought")
 
 
+def training_sample(df: DataFrame, max_rows: int = MAX_TRAINING_ROWS, seed: int = 29) -> DataFrame:
+    """A seeded Bernoulli sample of about ``max_rows`` rows (all rows of a
+    smaller table) to fit a model on; scoring still covers every row."""
+    total = df.count()
+    if total <= max_rows:
+        return df
+    return df.sample(withReplacement=False, fraction=max_rows / total, seed=seed)
+
+
 def _assembler() -> list:
     return [
         VectorAssembler(inputCols=list(FEATURES), outputCol="_raw_features"),
@@ -106,7 +119,7 @@ def repeat_purchase_model(model: CleanModel, cutoff: _dt.datetime, horizon_days:
     train_cutoff = cutoff - _dt.timedelta(days=horizon_days)
     train = _labelled(purchase_features(totals, train_cutoff), totals, train_cutoff, horizon_days)
     classifier = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
-    fitted = Pipeline(stages=[*_assembler(), classifier]).fit(train)
+    fitted = Pipeline(stages=[*_assembler(), classifier]).fit(training_sample(train))
     scoring = _labelled(purchase_features(totals, cutoff), totals, cutoff, horizon_days)
     scored = fitted.transform(scoring)
     return scored.select(
@@ -146,7 +159,7 @@ def customer_spend_forecast(model: CleanModel, cutoff: _dt.datetime, months: int
         )
 
     regressor = GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, seed=17)
-    fitted = Pipeline(stages=[*_assembler(), regressor]).fit(with_target(train_cutoff))
+    fitted = Pipeline(stages=[*_assembler(), regressor]).fit(training_sample(with_target(train_cutoff)))
     scored = fitted.transform(with_target(cutoff))
     return scored.select(
         "customer_id",
@@ -158,9 +171,10 @@ def customer_spend_forecast(model: CleanModel, cutoff: _dt.datetime, months: int
 def rfm_kmeans_clusters(metrics: DataFrame, k: int = 4, seed: int = 23) -> DataFrame:
     """Cluster customers on log recency, frequency and spend with k-means.
 
-    Clusters are renumbered 1..k by ascending mean spend so that the labels
-    read like value tiers.  The per-cluster means (k rows) are broadcast
-    back.
+    Centroids are fitted on a bounded sample and every customer is
+    assigned.  Clusters are renumbered 1..k by ascending mean spend so that
+    the labels read like value tiers; the per-cluster means (k rows) are
+    broadcast back.
     """
     features = metrics.select(
         "customer_id",
@@ -176,7 +190,7 @@ def rfm_kmeans_clusters(metrics: DataFrame, k: int = 4, seed: int = 23) -> DataF
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         KMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=seed, maxIter=50),
     ]
-    clustered = Pipeline(stages=stages).fit(features).transform(features)
+    clustered = Pipeline(stages=stages).fit(training_sample(features)).transform(features)
     order = clustered.groupBy("_cluster").agg(F.avg("m").alias("_spend"))
     ranked = order.select(
         "_cluster",
