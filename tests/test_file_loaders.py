@@ -36,3 +36,17 @@ def test_workbooks_from_a_folder(spark, tmp_path):
         (3, "7800002", None, None, "UK"),
     ]
     assert all(r.path.endswith("one.xlsx") for r in rows)
+
+
+def test_stream_location_handles_files_and_folders(spark, tmp_path):
+    from tillroll.sources.tables import stream_location
+
+    single = tmp_path / "single"
+    frame(spark, GOLDEN_ROWS).coalesce(1).write.parquet(str(tmp_path / "tmp_single"))
+    single.mkdir()
+    part = next((tmp_path / "tmp_single").glob("*.parquet"))
+    (single / "raw_transactions.parquet").write_bytes(part.read_bytes())
+    assert stream_location(spark, str(single), "raw_transactions") == (str(single), "raw_transactions.parquet")
+    folder = tmp_path / "folder"
+    frame(spark, GOLDEN_ROWS).repartition(3).write.parquet(str(folder / "raw_transactions.parquet"))
+    assert stream_location(spark, str(folder), "raw_transactions") == (str(folder / "raw_transactions.parquet"), "*.parquet")

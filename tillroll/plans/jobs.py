@@ -20,7 +20,7 @@ from tillroll.operators.cleaning import non_cancelled_orders as _non_cancelled
 from tillroll.session import scratch_path
 from tillroll.sources import exports, ingest
 from tillroll.sources.staging import conform_staging as conform
-from tillroll.sources.tables import export_files, raw_transactions, read_table
+from tillroll.sources.tables import export_files, raw_transactions, read_table, stream_location
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,7 +339,8 @@ def stream_export_ingest(spark, data_dir):
     """Ingest the export files as a stream with a checkpoint (a restart
     resumes from it) and return the staging history."""
     store = scratch_path(spark, "export-stream")
-    query = ingest.stream_exports(spark, data_dir, f"{store}/store", f"{store}/checkpoint", glob="export_files.parquet")
+    folder, pattern = stream_location(spark, data_dir, "export_files")
+    query = ingest.stream_exports(spark, folder, f"{store}/store", f"{store}/checkpoint", glob=pattern)
     query.awaitTermination()
     return ingest.staging_history(spark, f"{store}/store")
 
@@ -424,15 +425,14 @@ def rfm_kmeans_clusters(spark, data_dir):
 
 # ---- streaming monitors ----------------------------------------------------
 
-RAW_EXPORT_FILE = "raw_transactions.parquet"
-
 
 def _monitor(spark, data_dir, name):
     """Run a monitor over the raw export read as a stream until the
     available rows are processed (a restart resumes from its checkpoint),
     and read its result."""
     root = scratch_path(spark, f"stream-{name}")
-    monitors.run_monitor(spark, name, monitors.export_stream(spark, data_dir, RAW_EXPORT_FILE), root)
+    folder, pattern = stream_location(spark, data_dir, "raw_transactions")
+    monitors.run_monitor(spark, name, monitors.export_stream(spark, folder, pattern), root)
     return monitors.read_monitor(spark, name, root)
 
 

@@ -23,3 +23,15 @@ def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "export_files")
+
+
+def stream_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file-name pattern under which a stored table's files can
+    be read as a stream: the table's own folder when it is a directory of
+    part files, else its parent folder restricted to the table's file."""
+    path = table_path(data_dir, name)
+    files = spark.read.parquet(path).inputFiles()
+    own_name = path.rstrip("/").split("/")[-1]
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + own_name):
+        return data_dir.rstrip("/"), own_name
+    return path, "*.parquet"
