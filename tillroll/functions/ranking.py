@@ -166,6 +166,7 @@ def approximate_tiles(
     tiles: int = 5,
     sample_size: int = 200_000,
     seed: int = 7,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Tiles from approximate cut points, with no global sort of ``df``.
 
@@ -175,11 +176,12 @@ def approximate_tiles(
     has a fixed size bound, so ordering it in one task is safe.  Each row's tile is one plus the
     number of cut points at or below its key (the cut points are one
     scalar subquery), so only rows whose exact position is near a tile
-    start can land one tile off.
+    start can land one tile off.  ``sample_from`` draws the sample from
+    another frame holding the key columns (the same rows).
     """
     fraction = 1.0 if total <= sample_size else sample_size / total
     key_struct = F.struct(*[k.alias(f"k{j}") for j, k in enumerate(keys)])
-    sample = df.select(key_struct.alias("_key"))
+    sample = (df if sample_from is None else sample_from).select(key_struct.alias("_key"))
     if fraction < 1.0:
         sample = sample.sample(withReplacement=False, fraction=fraction, seed=seed)
     sample = sample.coalesce(1)

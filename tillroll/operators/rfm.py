@@ -134,5 +134,7 @@ def approx_rfm_scores(metrics: DataFrame, tiles: int = 5, sample_size: int = 200
     total = base.count()
     out = base
     for name, metric in (("r_score", "recency"), ("f_score", "invoice_count"), ("m_score", "amount_spent")):
-        out = approximate_tiles(out, [F.col(metric), F.col("customer_id")], name, total, tiles, sample_size)
+        out = approximate_tiles(
+            out, [F.col(metric), F.col("customer_id")], name, total, tiles, sample_size, sample_from=base
+        )
     return out.select("customer_id", "r_score", "f_score", "m_score")
