@@ -1,8 +1,10 @@
-"""Batch jobs over a data folder holding the export tables.
+"""Jobs over a data folder holding the export tables.
 
-Each job takes ``(spark, data_dir)`` and returns a lazy DataFrame; nothing
-is collected.  The clean model is rebuilt from the raw export on each call,
-and Catalyst prunes it to what the report needs.
+Each job takes ``(spark, data_dir)`` and returns a DataFrame; nothing is
+collected.  The clean model is rebuilt from the raw export on each call,
+and Catalyst prunes it to what the report needs.  Jobs that store tables
+or run streams write under a fresh folder below ``spark.checkpoint.dir``
+and return what they stored; ranking and model jobs checkpoint there.
 """
 
 from __future__ import annotations
@@ -12,15 +14,25 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import incremental, pipelines
-from tillroll.streaming import monitors
-from tillroll.operators import learning
-from tillroll.operators import approx, cohorts, normalize, products, profile, quality, rfm, segments, trends
+from tillroll.operators import (
+    approx,
+    cohorts,
+    learning,
+    normalize,
+    products,
+    profile,
+    quality,
+    rfm,
+    segments,
+    trends,
+)
 from tillroll.operators.cleaning import non_cancelled_orders as _non_cancelled
+from tillroll.plans import incremental, pipelines
 from tillroll.session import scratch_path
 from tillroll.sources import exports, ingest
 from tillroll.sources.staging import conform_staging as conform
 from tillroll.sources.tables import export_files, raw_transactions, read_table, stream_location
+from tillroll.streaming import monitors
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
