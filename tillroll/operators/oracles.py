@@ -614,3 +614,15 @@ SELECT strftime(first_month, '%Y-%m') AS cohort, k AS month_number, customers,
        CAST(revenue AS DECIMAL(38,2)) AS revenue,
        {_ratio2('100 * revenue', 'base', 2)} AS revenue_share_percentage
 FROM b ORDER BY first_month, k"""
+
+CUSTOMER_COUNTRY_CHANGES_SQL = f"""
+WITH {TYPED_KEPT_CTE},
+c AS (SELECT customer_id, CAST(year(ts) AS INTEGER) AS year, country, count(*) AS n FROM tk
+      WHERE customer_id IS NOT NULL AND ts IS NOT NULL GROUP BY ALL),
+u AS (SELECT customer_id, year, country FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id, year ORDER BY n DESC, country ASC NULLS LAST) AS rn
+        FROM c) WHERE rn = 1),
+l AS (SELECT *, lag(year) OVER (PARTITION BY customer_id ORDER BY year) AS previous_year,
+             lag(country) OVER (PARTITION BY customer_id ORDER BY year) AS previous_country FROM u)
+SELECT customer_id, previous_year, previous_country, year, country FROM l
+WHERE previous_year IS NOT NULL AND country IS DISTINCT FROM previous_country"""

@@ -10,7 +10,7 @@ are shuffled once, as partial aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start, padded_month_name, year_text
@@ -261,6 +261,7 @@ def cancellation_rate_by_month(raw: DataFrame) -> DataFrame:
 
 __all__ = [
     "cancel_only_customers",
+    "customer_country_changes",
     "cancellation_count",
     "cancellation_rate_by_month",
     "country_breakdown",
@@ -277,3 +278,28 @@ __all__ = [
     "unit_price_stats",
     "unspecified_country_customers",
 ]
+
+
+def customer_country_changes(kept: DataFrame) -> DataFrame:
+    """Customers whose usual country changes from one active year to the
+    next: one row per (customer, year) whose most frequent country (by
+    kept lines; NULL a value of its own, ties to the smallest, NULL last)
+    differs from that of the customer's previous active year.
+
+    Lines are counted per (customer, year, country) first, so the
+    per-customer window sees one row per active year.
+    """
+    rows = typed(require_parsable(kept, quantity=False, price=False, timestamp=True)).where(
+        F.col("customer_id").isNotNull() & F.col("ts").isNotNull()
+    )
+    counts = rows.groupBy("customer_id", F.year("ts").alias("year"), "country").agg(F.count(F.lit(1)).alias("_n"))
+    usual = counts.groupBy("customer_id", "year").agg(
+        F.min(F.struct((-F.col("_n")).alias("neg"), F.col("country").isNull().alias("is_null"), F.col("country").alias("c"))).alias("_b")
+    ).select("customer_id", F.col("year").cast("int").alias("year"), F.col("_b.c").alias("country"))
+    previous = Window.partitionBy("customer_id").orderBy("year")
+    with_previous = usual.withColumns(
+        {"previous_year": F.lag("year").over(previous).cast("int"), "previous_country": F.lag("country").over(previous)}
+    )
+    return with_previous.where(
+        F.col("previous_year").isNotNull() & ~F.col("country").eqNullSafe(F.col("previous_country"))
+    ).select("customer_id", "previous_year", "previous_country", "year", "country")

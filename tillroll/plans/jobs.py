@@ -113,6 +113,10 @@ def description_variant_groups(spark, data_dir):
     return profile.description_variant_groups(_kept(spark, data_dir))
 
 
+def customer_country_changes(spark, data_dir):
+    return profile.customer_country_changes(_kept(spark, data_dir))
+
+
 def cancellation_rate_by_month(spark, data_dir):
     return profile.cancellation_rate_by_month(_raw(spark, data_dir))
 
