@@ -50,3 +50,11 @@ def test_lower_case_c_does_not_cancel(spark):
     raw = frame(spark, rows)
     assert profile.cancellation_count(raw).first()[0] == 1
     assert [r.invoice_no for r in non_cancelled_orders(raw).collect()] == ["c500001"]
+
+
+def test_reports_on_an_empty_export(spark):
+    model = normalize.build_model(frame(spark, []))
+    assert rfm.rfm_summary(rfm.rfm_segmented(model)).count() == 0
+    assert normalize.assign_line_ids(model.lines).count() == 0
+    assert cohorts.cohort_retention(cohorts.cohort_activity(model.invoices)).count() == 0
+    assert rfm.approx_rfm_scores(rfm.rfm_metrics(model)).count() == 0
