@@ -29,22 +29,8 @@ def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, 1))
 
 
-def _too_long(col: str, limit: int) -> Column:
-    return _count_if(F.length(col) > limit)
-
-
-def _null(col: str) -> Column:
-    return _count_if(F.col(col).isNull())
-
-
-def _key_violations(df: DataFrame, key: str) -> DataFrame:
-    """NULL keys plus rows beyond the first of every repeated key."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.agg(
-        F.coalesce(
-            F.sum(F.when(F.col(key).isNull(), F.col("_n")).otherwise(F.col("_n") - 1)), F.lit(0)
-        ).cast("long").alias("v")
-    )
+def _longer_than(col: str, limit: int) -> Column:
+    return F.length(col) > limit
 
 
 def _orphans(child: DataFrame, key: str, parent: DataFrame) -> DataFrame:
@@ -58,6 +44,28 @@ def _orphans(child: DataFrame, key: str, parent: DataFrame) -> DataFrame:
     return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("v"))
 
 
+def _table_audit(df: DataFrame, table: str, key: str, key_check: str | None, row_checks: dict[str, Column]) -> DataFrame:
+    """Primary-key and row-level checks of one table in one aggregation.
+
+    Rows are counted per key together with the rows failing each row
+    check; the key violations (NULL keys plus rows beyond the first of a
+    repeated key) and the row-check totals then come from the per-key
+    table, so the table is read once.
+    """
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[_count_if(cond).alias(name) for name, cond in row_checks.items()],
+    )
+    totals = {
+        key_check: F.sum(F.when(F.col(key).isNull(), F.col("_n")).otherwise(F.col("_n") - 1)),
+        **{name: F.sum(name) for name in row_checks},
+    }
+    one_row = per_key.agg(*[F.coalesce(v, F.lit(0)).cast("long").alias(n) for n, v in totals.items()])
+    return one_row.unpivot([], list(totals), "constraint_name", "violations").select(
+        F.lit(table).alias("table_name"), "constraint_name", "violations"
+    )
+
+
 def _rows(table: str, checks: dict[str, DataFrame]) -> list[DataFrame]:
     return [
         df.select(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"), F.col("v").alias("violations"))
@@ -79,55 +87,38 @@ def constraint_violations(
     """One row per declared constraint with its number of violating rows
     (zero included).  ``with_line_ids=False`` audits lines that are not
     numbered yet (no line_id key check)."""
-    parts = _rows("products", {"stock_code_primary_key": _key_violations(products, "stock_code")})
-    parts.append(_single_pass(products, "products", {"stock_code_length": _too_long("stock_code", STOCK_CODE_LENGTH)}))
-    parts += _rows("customers", {"customer_id_primary_key": _key_violations(customers, "customer_id")})
-    parts.append(
-        _single_pass(
-            customers,
-            "customers",
-            {"customer_id_length": _too_long("customer_id", CUSTOMER_ID_LENGTH), "country_not_null": _null("country")},
-        )
-    )
-    parts += _rows(
-        "invoices",
-        {
-            "invoice_no_primary_key": _key_violations(invoices, "invoice_no"),
-            "customer_id_foreign_key": _orphans(invoices, "customer_id", customers),
-        },
-    )
-    parts.append(
-        _single_pass(
-            invoices,
-            "invoices",
-            {
-                "invoice_no_length": _too_long("invoice_no", INVOICE_NO_LENGTH),
-                "invoice_date_not_null": _null("invoice_date"),
-                "customer_id_not_null": _null("customer_id"),
-                "customer_id_length": _too_long("customer_id", CUSTOMER_ID_LENGTH),
-            },
-        )
-    )
+    too_long = _longer_than
+    parts = [
+        _table_audit(products, "products", "stock_code", "stock_code_primary_key",
+                     {"stock_code_length": too_long("stock_code", STOCK_CODE_LENGTH)}),
+        _table_audit(customers, "customers", "customer_id", "customer_id_primary_key",
+                     {"customer_id_length": too_long("customer_id", CUSTOMER_ID_LENGTH),
+                      "country_not_null": F.col("country").isNull()}),
+        _table_audit(invoices, "invoices", "invoice_no", "invoice_no_primary_key",
+                     {"invoice_no_length": too_long("invoice_no", INVOICE_NO_LENGTH),
+                      "invoice_date_not_null": F.col("invoice_date").isNull(),
+                      "customer_id_not_null": F.col("customer_id").isNull(),
+                      "customer_id_length": too_long("customer_id", CUSTOMER_ID_LENGTH)}),
+    ]
+    parts += _rows("invoices", {"customer_id_foreign_key": _orphans(invoices, "customer_id", customers)})
     line_checks = {
-        "invoice_no_foreign_key": _orphans(lines, "invoice_no", invoices),
-        "stock_code_foreign_key": _orphans(lines, "stock_code", products),
+        "invoice_no_not_null": F.col("invoice_no").isNull(),
+        "invoice_no_length": too_long("invoice_no", INVOICE_NO_LENGTH),
+        "stock_code_not_null": F.col("stock_code").isNull(),
+        "stock_code_length": too_long("stock_code", STOCK_CODE_LENGTH),
+        "quantity_not_null": F.col("quantity").isNull(),
+        "unit_price_not_null": F.col("unit_price").isNull(),
     }
     if with_line_ids:
-        line_checks = {"line_id_primary_key": _key_violations(lines, "line_id"), **line_checks}
-    parts += _rows("invoice_lines", line_checks)
-    parts.append(
-        _single_pass(
-            lines,
-            "invoice_lines",
-            {
-                "invoice_no_not_null": _null("invoice_no"),
-                "invoice_no_length": _too_long("invoice_no", INVOICE_NO_LENGTH),
-                "stock_code_not_null": _null("stock_code"),
-                "stock_code_length": _too_long("stock_code", STOCK_CODE_LENGTH),
-                "quantity_not_null": _null("quantity"),
-                "unit_price_not_null": _null("unit_price"),
-            },
-        )
+        parts.append(_table_audit(lines, "invoice_lines", "line_id", "line_id_primary_key", line_checks))
+    else:
+        parts.append(_single_pass(lines, "invoice_lines", {n: _count_if(c) for n, c in line_checks.items()}))
+    parts += _rows(
+        "invoice_lines",
+        {
+            "invoice_no_foreign_key": _orphans(lines, "invoice_no", invoices),
+            "stock_code_foreign_key": _orphans(lines, "stock_code", products),
+        },
     )
     out = parts[0]
     for p in parts[1:]:
