@@ -25,7 +25,7 @@ from tillroll.sources.staging import STAGING_COLUMNS, STAGING_SCHEMA
 from tillroll.streaming.sinks import compact, current_state, run_update_stream
 
 
-def export_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+def export_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", files_per_batch: int = 100) -> DataFrame:
     """The staging rows of Parquet files under ``source_dir`` as a stream,
     a fixed number of files per micro-batch."""
     return (
