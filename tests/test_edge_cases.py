@@ -58,3 +58,16 @@ def test_reports_on_an_empty_export(spark):
     assert normalize.assign_line_ids(model.lines).count() == 0
     assert cohorts.cohort_retention(cohorts.cohort_activity(model.invoices)).count() == 0
     assert rfm.approx_rfm_scores(rfm.rfm_metrics(model)).count() == 0
+
+
+def test_model_build_fails_on_malformed_kept_values(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    # Made-up malformed lines for the test: a decimal quantity and a day-first date.
+    for bad in (line("500001", "1", "2011-01-05 10:00:00", qty="1.0"), line("500001", "1", "31/12/2024 10:15")):
+        model = normalize.build_model(frame(spark, [bad]))
+        with pytest.raises(PySparkException):
+            model.lines.collect()
+    cancelled = frame(spark, [line("C500001", "1", "2011-01-05 10:00:00", qty="abc")])
+    assert normalize.build_model(cancelled).lines.count() == 0
