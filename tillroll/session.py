@@ -47,8 +47,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     the session has none (a bare local session) is a private temporary folder
     created and registered.
     """
-    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Remote sessions have no local SparkContext; the server's setting applies.
+        if configured:
+            return configured
+        raise
     if configured:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
