@@ -37,8 +37,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split()
 )
-# An opening tag closes an open element of these kinds.
-_CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+# Open elements that a block-level opening tag closes: always a paragraph, and these.
+_CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 # Names by which markup tells the article from the rest of the page.
 ARTICLE_NAMES = frozenset("article main".split())
@@ -114,13 +114,14 @@ def blocks_of(page: str) -> list[Block]:
             end = re.compile(rf"</{re.escape(tag)}\s*>" if tag != "head" else r"</head\s*>|(?=<body)", re.I).search(page, position)
             position = end.end() if end else len(page)
             continue
-        if tag in _CLOSES:
-            for i in reversed(range(len(stack))):
-                if stack[i][0] in _CLOSES[tag]:
-                    del stack[i:]
-                    break
-                if stack[i][0] not in _INLINE:
-                    break
+        if tag not in _INLINE:
+            closed = {"p"} | _CLOSES.get(tag, set())
+            depth = len(stack)
+            while depth and (stack[depth - 1][0] in closed or stack[depth - 1][0] in _INLINE):
+                depth -= 1
+            while depth < len(stack) and stack[depth][0] not in closed:
+                depth += 1
+            del stack[depth:]
         attributes = match[3] or match[6] or ""
         if tag not in _VOID and not attributes.endswith("/"):
             named = [name for groups in _NAMES.findall(attributes) for name in _NAME.findall("".join(groups).lower())] if attributes else []
