@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.texts import annotate, keep_rows, merged, plain_words
 
 WINDOW = 13
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 # Distance between the text positions kept for locating occurrences.
 SAMPLING = 8
 # Characters of benchmark text that one pass over the documents searches for.
@@ -138,7 +138,7 @@ class PhraseSearch:
             return found
         # A phrase stands within a run of benchmark words; only such runs of
         # at least the shortest phrase's length enter the index.
-        symbols = np.concatenate([x for text in texts for x in (text, [0])])
+        symbols = np.concatenate([x for text in texts for x in (text, np.zeros(1, dtype=np.int32))])
         edges = np.flatnonzero(np.diff(np.concatenate([[0], symbols != 0, [0]])))
         starts, ends = edges[::2], edges[1::2]
         long = ends - starts >= self.shortest
@@ -170,7 +170,7 @@ class PhraseSearch:
         size, number = 0, self.number.get
         for text in texts:
             words = plain_words(text)
-            shard.append(np.fromiter((number(w, 0) for w in words), dtype=np.int64, count=len(words)))
+            shard.append(np.fromiter((number(w, 0) for w in words), dtype=np.int32, count=len(words)))
             size += len(words)
             if size >= SHARD_WORDS:
                 yield from ((len(t), *f) for t, f in zip(shard, self.shard(shard), strict=True))

@@ -34,7 +34,7 @@ LEAST_GAIN = 0.01
 # Separates words, numbers, punctuation and white space before merging pairs.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _END = "<|endoftext|>"
-_CACHED_CHUNKS = 500_000
+_CACHED_CHUNKS = 200_000
 
 
 class TokenIds(dict):

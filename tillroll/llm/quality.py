@@ -36,7 +36,7 @@ _TOKEN = re.compile(rb"[0-9A-Za-z\x80-\xff]+|[^\s0-9A-Za-z\x80-\xff]+")
 class _Slots(dict):
     def __missing__(self, token: bytes) -> int:
         slot = crc32(token) % WORD_SLOTS
-        if len(self) < 500_000:
+        if len(self) < 100_000:
             self[token] = slot
         return slot
 
