@@ -302,9 +302,12 @@ def _varied(page: list[Block], label: np.ndarray, texts: list[str], rng: Random)
 
 
 def train_labeller(pages: DataFrame, limit: int = TRAINING_PAGES) -> BlockLabeller:
-    """A labeller fitted on at most ``limit`` pages, chosen by their hash,
-    whose markup names an article; without any it learns from a plain one."""
-    rows = pages.where("html rlike '(?i)<(article|main)' and length(html) < 50000").orderBy(F.xxhash64("html")).limit(limit).select("html").collect()
+    """A labeller fitted on about ``limit`` pages, and at most twice as many,
+    chosen by the hash of their address, that name an article in their markup;
+    without any it learns from a plain one."""
+    chosen = pages.where(F.pmod(F.xxhash64("page_id", "url"), F.lit(max(pages.count(), 1))) < limit)
+    rows = chosen.where("html rlike '(?i)<(article|main)' and length(html) < 50000").select("html").limit(2 * limit).collect()
+    rows.sort(key=lambda row: crc32(row.html.encode("utf-8")))
     parsed = [blocks_of(row.html)[:200] for row in rows] or [[Block(("article", "p"), "Some words of text.", 0.0)] * 5]
     examples = [(page, label) for page in parsed if page and (label := labelled(page)) is not None]
     labeller = BlockLabeller()
