@@ -57,7 +57,7 @@ def test_heavy_hitters(raw):
     coded = kept.where(F.col("stock_code").isNotNull())
     n = coded.count()
     exact = {r.stock_code: r["count"] for r in coded.groupBy("stock_code").count().collect()}
-    got = {r.stock_code: r.approx_lines for r in approx.approx_top_products(kept, sample_rows=5000).collect()}
+    got = {r.stock_code: r.approx_lines for r in approx.approx_top_products(kept).collect()}
     assert {c for c, k in exact.items() if k >= 0.01 * n} <= set(got)
     assert all(exact[c] >= 0.005 * n and abs(v - exact[c]) <= 0.02 * exact[c] for c, v in got.items())
 

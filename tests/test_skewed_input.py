@@ -1,7 +1,7 @@
 """Reports stay exact on skewed input: one customer, one product and one
 group of identical rows each hold about a third of all rows.  The export is
-generated here (made up for the test) and checked against the reference SQL
-and the built-in window functions."""
+generated here (made up for the test) and checked against reference SQL,
+plain restatements of the reports' rules and the built-in window functions."""
 
 import random
 
@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fixture_rows import frame
+from fixture_rows import GOLDEN_ROWS, frame, golden
 from oracle_compare import assert_same, duck
+from plain_reports import Export
 from tillroll.operators import oracles
 from tillroll.plans import jobs
 
+REPORTS = sorted(name for name in vars(Export) if name[0] != "_" and hasattr(jobs, name))
+
 
 def skewed_rows(n=6000, seed=3):
     rng = random.Random(seed)
@@ -41,16 +44,23 @@ def folder(spark, tmp_path_factory):
     return str(root)
 
 
-@pytest.mark.parametrize("name", [
-    "build_products", "build_customers", "build_invoices", "top_products", "rfm_scores", "rfm_summary",
-    "cohort_retention", "monthly_revenue", "top_products_by_segment", "invoice_size_distribution",
-    "country_breakdown", "quality_profile_report", "duplicate_line_invoices",
-])
-def test_reports_on_skewed_input(spark, folder, name):
+@pytest.mark.parametrize("name", ["country_breakdown", "quality_profile_report", "duplicate_line_invoices"])
+def test_profiles_on_skewed_input(spark, folder, name):
     con = duck(folder)
     assert_same(getattr(jobs, name)(spark, folder), con, getattr(oracles, name.upper() + "_SQL"))
 
 
+@pytest.mark.parametrize("name", REPORTS)
+def test_reports_on_skewed_input(spark, folder, name):
+    assert sorted(map(tuple, getattr(jobs, name)(spark, folder).collect())) == getattr(Export(skewed_rows()), name)()
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_reports_on_small_export(spark, tmp_path, name):
+    golden(spark).write.parquet(str(tmp_path / "raw_transactions.parquet"))
+    assert sorted(map(tuple, getattr(jobs, name)(spark, str(tmp_path)).collect())) == getattr(Export(GOLDEN_ROWS), name)()
+
+
 def test_line_ids_on_skewed_input(spark, folder):
     ids = jobs.assign_line_ids(spark, folder)
     lines = jobs.build_invoice_lines(spark, folder)

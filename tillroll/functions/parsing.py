@@ -16,9 +16,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted text forms of the three typed export columns.
-QUANTITY_PATTERN = r"^-?[0-9]+$"
-PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+QUANTITY_PATTERN = r"^-?[0-9]+\z"
+PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 PRICE_TYPE = "decimal(18,6)"
 STORED_PRICE_TYPE = "decimal(10,2)"

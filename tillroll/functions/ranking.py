@@ -4,7 +4,7 @@
 * ``global_positions`` — exact 0-based position of every row in a total
   order, without funnelling the rows through one task.
 * ``tile_of`` — the equal-count tile of a position (the NTILE rule).
-* ``approximate_tiles`` — tiles from sampled cut points, no global sort.
+* ``approximate_tiles`` — tiles from quantile summaries, no global sort.
 """
 
 from __future__ import annotations
@@ -159,44 +159,39 @@ def stacked_tiles(
 
 
 def approximate_tiles(
-    df: DataFrame,
-    keys: Sequence[Column],
-    tile_col: str,
-    total: int,
-    tiles: int = 5,
-    sample_size: int = 200_000,
-    seed: int = 7,
-    sample_from: DataFrame | None = None,
+    df: DataFrame, id_col: str, specs: Sequence[tuple[str, str]], tiles: int = 5, accuracy: int = 10_000
 ) -> DataFrame:
-    """Tiles from approximate cut points, with no global sort of ``df``.
-
-    A Bernoulli sample of about ``sample_size`` rows (all rows when the table
-    is smaller) is ordered by ``keys``; the sample rows at the scaled
-    positions of the exact tile starts become the cut points.  The sample
-    has a fixed size bound, so ordering it in one task is safe.  Each row's tile is one plus the
-    number of cut points at or below its key (the cut points are one
-    scalar subquery), so only rows whose exact position is near a tile
-    start can land one tile off.  ``sample_from`` draws the sample from
-    another frame holding the key columns (the same rows).
+    """Tiles for each (tile column, value column), with no global sort of ``df``.
+
+    Every row feeds mergeable quantile summaries: one of the values, which
+    gives the value at each tile start, and one of the ids that share that
+    value, which splits the tie.  Ids count by their digits, read as a decimal
+    fraction.  A row can be off by one tile only where its exact position is
+    within ``1 / accuracy`` of the table from a tile start.
     """
-    fraction = 1.0 if total <= sample_size else sample_size / total
-    key_struct = F.struct(*[k.alias(f"k{j}") for j, k in enumerate(keys)])
-    sample = (df if sample_from is None else sample_from).select(key_struct.alias("_key"))
-    if fraction < 1.0:
-        sample = sample.sample(withReplacement=False, fraction=fraction, seed=seed)
-    sample = sample.coalesce(1)
-    ordered = sample.withColumn("_s", F.row_number().over(Window.orderBy("_key")) - 1)
-    sampled_n = F.count(F.lit(1)).over(Window.partitionBy())
-    ordered = ordered.withColumn("_m", sampled_n)
-    q, r = divmod(total, tiles)
-    starts = [t * (q + 1) if t <= r else r * (q + 1) + (t - r) * q for t in range(1, tiles)]
-    picks = []
-    for t, start in enumerate(starts, 1):
-        target = F.floor(F.lit(start / total if total else 0.0) * F.col("_m")).cast("long")
-        picks.append(F.min(F.when(F.col("_s") == target, F.col("_key"))).alias(f"cut{t}"))
-    cuts = ordered.agg(F.struct(*picks).alias("_cuts")).scalar()
-    tile = F.lit(1)
-    for t in range(1, tiles):
-        cut = cuts.getField(f"cut{t}")
-        tile = tile + F.when(cut.isNotNull() & (key_struct >= cut), 1).otherwise(0)
-    return df.withColumn(tile_col, tile.cast("int"))
+    total = df.count()
+    size, larger = divmod(total, tiles)
+    starts = [t * size + min(t, larger) for t in range(1, tiles)]
+    starts = [start for start in starts if start < total]
+    digits = F.rpad(F.regexp_replace(id_col, "[^0-9]", ""), 15, "0").cast("long")
+    if not starts:
+        return df.select("*", *[F.lit(1).alias(name) for name, _ in specs])
+    shares = [(start + 0.5) / total for start in starts]
+    values = {name: F.col(column).cast("double") for name, column in specs}
+    found = df.agg(*[F.percentile_approx(value, shares, accuracy).alias(name) for name, value in values.items()]).first()
+    cuts = [(name, start, cut) for name in values for start, cut in zip(starts, found[name])]
+    counts = df.agg(
+        *[F.count_if(values[name] < cut).alias(f"below{i}") for i, (name, _, cut) in enumerate(cuts)],
+        *[F.count_if(values[name] == cut).alias(f"equal{i}") for i, (name, _, cut) in enumerate(cuts)],
+    ).first()
+    splits = []
+    for i, (name, start, cut) in enumerate(cuts):
+        equal = counts[f"equal{i}"]
+        place = min(max(start - counts[f"below{i}"], 0), equal - 1)
+        splits.append(F.percentile_approx(F.when(values[name] == cut, digits), (place + 0.5) / equal, accuracy).alias(f"id{i}"))
+    ids = df.agg(*splits).first()
+    tile = {name: F.lit(1) for name in values}
+    for i, (name, _, cut) in enumerate(cuts):
+        reached = (values[name] > cut) | ((values[name] == cut) & (digits >= ids[f"id{i}"]))
+        tile[name] = tile[name] + reached.cast("int")
+    return df.select("*", *[column.alias(name) for name, column in tile.items()])

@@ -1,14 +1,13 @@
 """Approximate reports for dashboards over very large exports.
 
 Distinct counts use HyperLogLog++ sketches merged across partitions;
-quantiles use Spark's Greenwald-Khanna summaries; heavy hitters are found
-on a bounded sample and then counted exactly.  None of them sorts or
-shuffles the full data.
+quantiles use Spark's Greenwald-Khanna summaries; heavy hitters come from
+partially aggregated counts.  None of them sorts or shuffles the full data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
@@ -45,37 +44,12 @@ def approx_unit_price_quantiles(lines: DataFrame, quantiles=QUANTILES, accuracy:
     )
 
 
-def approx_top_products(
-    kept: DataFrame,
-    share: float = 0.01,
-    candidate_share: float = 0.005,
-    sample_rows: int = 500_000,
-    seed: int = 11,
-) -> DataFrame:
+def approx_top_products(kept: DataFrame, share: float = 0.01) -> DataFrame:
     """Stock codes holding at least ``share`` of the kept lines that have a
-    stock code, with their line counts.
-
-    Candidates are the codes holding at least ``candidate_share`` of a
-    Bernoulli sample of about ``sample_rows`` rows; there are at most
-    1/candidate_share of them, a fixed bound, so they are broadcast into one
-    more scan that counts them exactly and keeps those above ``share``.
-    """
-    coded = kept.where(F.col("stock_code").isNotNull()).select("stock_code")
-    total = coded.count()
-    if total == 0:
-        return coded.select("stock_code", F.lit(0.0).alias("approx_lines")).limit(0)
-    fraction = min(1.0, sample_rows / total)
-    sample = coded.sample(False, fraction, seed) if fraction < 1.0 else coded
-    sample_counts = sample.groupBy("stock_code").agg(F.count(F.lit(1)).alias("_n"))
-    sampled_total = F.sum("_n").over(Window.partitionBy())
-    candidates = (
-        sample_counts.withColumn("_t", sampled_total)
-        .where(F.col("_n") >= F.col("_t") * candidate_share)
-        .select("stock_code")
-    )
-    counted = coded.join(F.broadcast(candidates), "stock_code", "left_semi").groupBy("stock_code").agg(
-        F.count(F.lit(1)).alias("_lines")
-    )
-    return counted.where(F.col("_lines") >= F.lit(total * share)).select(
-        "stock_code", F.col("_lines").cast("double").alias("approx_lines")
+    stock code, with their line counts.  The counts are partially aggregated
+    before the only shuffle, which makes them exact at no extra cost."""
+    counts = kept.where(F.col("stock_code").isNotNull()).groupBy("stock_code").agg(
+        F.count(F.lit(1)).cast("double").alias("approx_lines")
     )
+    total = counts.agg(F.sum("approx_lines")).scalar()
+    return counts.where(F.col("approx_lines") >= total * share)

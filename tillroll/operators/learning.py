@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import MONEY_TYPE
 from tillroll.operators.normalize import CleanModel
 
-# Models are fitted on at most this many rows (a seeded random sample);
-# every customer is still scored.
+# The purchase classifier is fitted on at most this many customers (a seeded
+# random sample); every customer is still scored.
 MAX_TRAINING_ROWS = 2_000_000
 
 FEATURES = (
@@ -110,7 +110,9 @@ def _assembler() -> list:
     ]
 
 
-def repeat_purchase_model(model: CleanModel, cutoff: _dt.datetime, horizon_days: int = 90) -> DataFrame:
+def repeat_purchase_model(
+    model: CleanModel, cutoff: _dt.datetime, horizon_days: int = 90, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Probability that each customer with valid lines before ``cutoff``
     buys again (has an invoice) within ``horizon_days`` after it, with the
     observed label.  A logistic regression is trained on the same question
@@ -119,7 +121,7 @@ def repeat_purchase_model(model: CleanModel, cutoff: _dt.datetime, horizon_days:
     train_cutoff = cutoff - _dt.timedelta(days=horizon_days)
     train = _labelled(purchase_features(totals, train_cutoff), totals, train_cutoff, horizon_days)
     classifier = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
-    fitted = Pipeline(stages=[*_assembler(), classifier]).fit(training_sample(train))
+    fitted = Pipeline(stages=[*_assembler(), classifier]).fit(training_sample(train, max_training_rows))
     scoring = _labelled(purchase_features(totals, cutoff), totals, cutoff, horizon_days)
     scored = fitted.transform(scoring)
     return scored.select(
@@ -159,7 +161,7 @@ def customer_spend_forecast(model: CleanModel, cutoff: _dt.datetime, months: int
         )
 
     regressor = GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, seed=17)
-    fitted = Pipeline(stages=[*_assembler(), regressor]).fit(training_sample(with_target(train_cutoff)))
+    fitted = Pipeline(stages=[*_assembler(), regressor]).fit(with_target(train_cutoff).checkpoint(eager=True))
     scored = fitted.transform(with_target(cutoff))
     return scored.select(
         "customer_id",
@@ -171,8 +173,7 @@ def customer_spend_forecast(model: CleanModel, cutoff: _dt.datetime, months: int
 def rfm_kmeans_clusters(metrics: DataFrame, k: int = 4, seed: int = 23) -> DataFrame:
     """Cluster customers on log recency, frequency and spend with k-means.
 
-    Centroids are fitted on a bounded sample and every customer is
-    assigned.  Clusters are renumbered 1..k by ascending mean spend so that
+    Clusters are renumbered 1..k by ascending mean spend so that
     the labels read like value tiers; the per-cluster means (k rows) are
     broadcast back.
     """
@@ -190,7 +191,7 @@ def rfm_kmeans_clusters(metrics: DataFrame, k: int = 4, seed: int = 23) -> DataF
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         KMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=seed, maxIter=50),
     ]
-    clustered = Pipeline(stages=stages).fit(training_sample(features)).transform(features)
+    clustered = Pipeline(stages=stages).fit(features).transform(features)
     order = clustered.groupBy("_cluster").agg(F.avg("m").alias("_spend"))
     ranked = order.select(
         "_cluster",

@@ -36,78 +36,6 @@ tk AS (
          CAST(invoice_date AS TIMESTAMP) AS ts
   FROM kept)"""
 
-MODEL_CTES = TYPED_KEPT_CTE + """,
-product_counts AS (
-  SELECT stock_code, description, count(*) AS n FROM kept
-  WHERE stock_code IS NOT NULL GROUP BY stock_code, description),
-products AS (
-  SELECT stock_code, description FROM (
-    SELECT *, row_number() OVER (PARTITION BY stock_code
-                                 ORDER BY n DESC, description ASC NULLS LAST) AS rn
-    FROM product_counts) WHERE rn = 1),
-customer_counts AS (
-  SELECT customer_id, country, count(*) AS n FROM kept
-  WHERE customer_id IS NOT NULL GROUP BY customer_id, country),
-customers AS (
-  SELECT customer_id, country FROM (
-    SELECT *, row_number() OVER (PARTITION BY customer_id
-                                 ORDER BY n DESC, country ASC NULLS LAST) AS rn
-    FROM customer_counts) WHERE rn = 1),
-invoices AS (
-  SELECT invoice_no, CAST(min(invoice_date) AS TIMESTAMP) AS invoice_date,
-         max(customer_id) AS customer_id
-  FROM kept WHERE customer_id IS NOT NULL GROUP BY invoice_no),
-invoice_lines AS (
-  SELECT t.invoice_no, t.stock_code, t.qty AS quantity,
-         CAST(ROUND(t.price, 2) AS DECIMAL(10,2)) AS unit_price
-  FROM tk t
-  JOIN invoices i ON i.invoice_no = t.invoice_no
-  JOIN products p ON p.stock_code = t.stock_code
-  WHERE t.customer_id IS NOT NULL AND t.qty > 0 AND t.price > 0),
-line_facts AS (
-  SELECT l.*, l.quantity * l.unit_price AS revenue, i.invoice_date, i.customer_id,
-         CAST(date_trunc('month', i.invoice_date) AS DATE) AS month
-  FROM invoice_lines l JOIN invoices i ON i.invoice_no = l.invoice_no)"""
-
-RFM_CTES = MODEL_CTES + """,
-anchor AS (SELECT max(invoice_date) + INTERVAL 1 DAY AS cur FROM invoices),
-rfm_metrics AS (
-  SELECT c.customer_id, max(i.invoice_date) AS last_purchase_date,
-         count(DISTINCT i.invoice_no) AS invoice_count,
-         CAST(ROUND(sum(l.quantity * l.unit_price), 2) AS DECIMAL(38,2)) AS amount_spent
-  FROM customers c JOIN invoices i ON i.customer_id = c.customer_id
-  JOIN invoice_lines l ON l.invoice_no = i.invoice_no
-  GROUP BY c.customer_id),
-rfm_recency AS (
-  SELECT r.*, CAST(CAST((SELECT cur FROM anchor) AS DATE) - CAST(r.last_purchase_date AS DATE) AS INTEGER) AS recency
-  FROM rfm_metrics r),
-rfm_scores AS (
-  SELECT customer_id, amount_spent,
-         CAST(ntile(5) OVER (ORDER BY recency, customer_id) AS INTEGER) AS r_score,
-         CAST(ntile(5) OVER (ORDER BY invoice_count, customer_id) AS INTEGER) AS f_score,
-         CAST(ntile(5) OVER (ORDER BY amount_spent, customer_id) AS INTEGER) AS m_score
-  FROM rfm_recency),
-rfm_segmented AS (
-  SELECT customer_id, amount_spent,
-         CASE WHEN r_score + f_score + m_score >= 14 THEN 'Top Customers'
-              WHEN r_score + f_score + m_score >= 11 THEN 'High Value Customers'
-              WHEN r_score + f_score + m_score >= 8 THEN 'Medium Value Customers'
-              WHEN r_score + f_score + m_score >= 5 THEN 'Low Value Customers'
-              ELSE 'Lost Customers' END AS category
-  FROM rfm_scores)"""
-
-COHORT_CTES = MODEL_CTES + """,
-first_purchase AS (
-  SELECT customer_id, CAST(date_trunc('month', min(invoice_date)) AS DATE) AS first_month
-  FROM invoices GROUP BY customer_id),
-active_months AS (
-  SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS active_month
-  FROM invoices),
-cohort_activity AS (
-  SELECT f.customer_id, f.first_month, a.active_month,
-         CAST((year(a.active_month) - year(f.first_month)) * 12
-              + (month(a.active_month) - month(f.first_month)) AS INTEGER) AS months_since_first_purchase
-  FROM first_purchase f JOIN active_months a ON a.customer_id = f.customer_id)"""
 
 # ---- profiling -------------------------------------------------------------
 
@@ -234,248 +162,8 @@ FROM (
   FROM raw_transactions WHERE invoice_no IS NOT NULL GROUP BY 1)
 ORDER BY month"""
 
-# ---- normalisation ---------------------------------------------------------
-
-BUILD_PRODUCTS_SQL = f"WITH {MODEL_CTES} SELECT * FROM products"
-BUILD_CUSTOMERS_SQL = f"WITH {MODEL_CTES} SELECT * FROM customers"
-BUILD_INVOICES_SQL = f"WITH {MODEL_CTES} SELECT * FROM invoices"
-BUILD_INVOICE_LINES_SQL = f"WITH {MODEL_CTES} SELECT * FROM invoice_lines"
-
-ASSIGN_LINE_IDS_SQL = f"""
-WITH {MODEL_CTES}
-SELECT row_number() OVER (ORDER BY invoice_no, stock_code, quantity, unit_price) AS line_id,
-       invoice_no, stock_code, quantity, unit_price
-FROM invoice_lines"""
-
-TABLE_ROW_COUNTS_SQL = f"""
-WITH {MODEL_CTES}
-SELECT 'products' AS table_name, count(*) AS row_count FROM products
-UNION ALL SELECT 'customers', count(*) FROM customers
-UNION ALL SELECT 'invoices', count(*) FROM invoices
-UNION ALL SELECT 'invoice_lines', count(*) FROM invoice_lines"""
-
 # ---- analytics -------------------------------------------------------------
 
-TOP_PRODUCTS_SQL = f"""
-WITH {MODEL_CTES}
-SELECT p.stock_code, p.description, CAST(sum(l.quantity) AS BIGINT) AS total_units_sold,
-       {_money('sum(l.quantity * l.unit_price)')} AS total_revenue
-FROM products p JOIN invoice_lines l ON l.stock_code = p.stock_code
-GROUP BY p.stock_code, p.description
-ORDER BY total_revenue DESC, p.stock_code LIMIT 10"""
-
-MERCHANDISE_PERFORMANCE_SQL = f"""
-WITH {MODEL_CTES}
-SELECT p.stock_code, p.description, CAST(sum(l.quantity) AS BIGINT) AS total_units_sold,
-       {_money('sum(l.quantity * l.unit_price)')} AS total_revenue
-FROM products p JOIN invoice_lines l ON l.stock_code = p.stock_code
-WHERE p.stock_code NOT IN ('POSTAGE', 'Manual', 'DOTCOM POSTAGE')
-  AND (p.description IS NULL OR p.description NOT IN ('POSTAGE', 'Manual', 'DOTCOM POSTAGE'))
-GROUP BY p.stock_code, p.description
-ORDER BY total_revenue DESC, p.stock_code LIMIT 10"""
-
-RFM_METRICS_SQL = f"""
-WITH {RFM_CTES}
-SELECT customer_id, last_purchase_date, invoice_count, amount_spent, recency FROM rfm_recency"""
-
-RFM_SCORES_SQL = f"WITH {RFM_CTES} SELECT * FROM rfm_scores"
-
-RFM_SEGMENTED_SQL = f"WITH {RFM_CTES} SELECT * FROM rfm_segmented"
-
-RFM_SEGMENTED_RECENT_BEST_SQL = f"""
-WITH {RFM_CTES},
-scores AS (
-  SELECT customer_id, amount_spent,
-         CAST(ntile(5) OVER (ORDER BY recency DESC, customer_id) AS INTEGER) AS r_score,
-         CAST(ntile(5) OVER (ORDER BY invoice_count, customer_id) AS INTEGER) AS f_score,
-         CAST(ntile(5) OVER (ORDER BY amount_spent, customer_id) AS INTEGER) AS m_score
-  FROM rfm_recency)
-SELECT *, CASE WHEN r_score + f_score + m_score >= 14 THEN 'Top Customers'
-               WHEN r_score + f_score + m_score >= 11 THEN 'High Value Customers'
-               WHEN r_score + f_score + m_score >= 8 THEN 'Medium Value Customers'
-               WHEN r_score + f_score + m_score >= 5 THEN 'Low Value Customers'
-               ELSE 'Lost Customers' END AS category
-FROM scores"""
-
-RFM_SUMMARY_SQL = f"""
-WITH {RFM_CTES},
-seg AS (SELECT category, count(*) AS customer_count, sum(amount_spent) AS revenue
-        FROM rfm_segmented GROUP BY category)
-SELECT category, customer_count, CAST(revenue AS DECIMAL(38,2)) AS total_revenue,
-       {_ratio2('revenue', 'customer_count', 2)} AS average_revenue_per_customer,
-       {_ratio2('100 * customer_count', 'sum(customer_count) OVER ()')} AS percentage_of_total_customers,
-       {_ratio2('100 * revenue', 'sum(revenue) OVER ()', 2)} AS percentage_of_total_revenue
-FROM seg ORDER BY total_revenue DESC, category"""
-
-COHORT_ACTIVITY_SQL = f"WITH {COHORT_CTES} SELECT * FROM cohort_activity"
-
-COHORT_SIZES_SQL = f"""
-WITH {COHORT_CTES}
-SELECT first_month, count(DISTINCT customer_id) AS customer_count
-FROM cohort_activity WHERE months_since_first_purchase = 0 GROUP BY first_month"""
-
-_COHORT_RETENTION = """
-WITH {ctes},
-sizes AS (SELECT first_month, count(DISTINCT customer_id) AS customer_count
-          FROM cohort_activity WHERE months_since_first_purchase = 0 GROUP BY first_month),
-retention AS (SELECT first_month, months_since_first_purchase, count(DISTINCT customer_id) AS returning_customers
-              FROM cohort_activity GROUP BY first_month, months_since_first_purchase)
-SELECT strftime(r.first_month, '%Y-%m') AS cohort, s.customer_count,
-       r.months_since_first_purchase AS month_number, r.returning_customers,
-       {rate} AS retention_rate_percentage
-FROM retention r JOIN sizes s ON s.first_month = r.first_month
-WHERE r.months_since_first_purchase BETWEEN 0 AND 12
-ORDER BY r.first_month, r.months_since_first_purchase"""
-
-COHORT_RETENTION_SQL = _COHORT_RETENTION.format(
-    ctes=COHORT_CTES,
-    rate="CAST((100 * r.returning_customers) // s.customer_count AS DECIMAL(38,2))",
-)
-
-COHORT_RETENTION_EXACT_SQL = _COHORT_RETENTION.format(
-    ctes=COHORT_CTES, rate=_ratio2("100 * r.returning_customers", "s.customer_count")
-)
-
-MONTHLY_REVENUE_SQL = f"""
-WITH {MODEL_CTES}
-SELECT month, {_money('sum(revenue)')} AS revenue FROM line_facts GROUP BY month ORDER BY month"""
-
-REVENUE_TREND_SQL = f"""
-WITH {MODEL_CTES},
-mr AS (SELECT month, {_money('sum(revenue)')} AS revenue FROM line_facts GROUP BY month)
-SELECT strftime(month, '%Y-%m') AS month, revenue AS monthly_revenue,
-       CAST(sum(revenue) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2))
-         AS running_total,
-       {_ratio2('100 * (revenue - lag(revenue) OVER (ORDER BY month))', 'lag(revenue) OVER (ORDER BY month)', 2)}
-         AS monthly_growth_percentage
-FROM mr ORDER BY month"""
-
-COUNTRY_REVENUE_TREND_SQL = f"""
-WITH {MODEL_CTES},
-g AS (SELECT c.country, f.month, sum(f.revenue) AS revenue
-      FROM line_facts f JOIN customers c ON c.customer_id = f.customer_id GROUP BY c.country, f.month)
-SELECT country, month, CAST(revenue AS DECIMAL(38,2)) AS revenue,
-       CAST(sum(revenue) OVER (PARTITION BY country ORDER BY month
-                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS running_total
-FROM g ORDER BY country, month"""
-
-NEW_VS_RETURNING_REVENUE_SQL = f"""
-WITH {COHORT_CTES}
-SELECT f.month,
-       {_money('coalesce(sum(f.revenue) FILTER (WHERE fp.first_month = f.month), 0)')} AS new_revenue,
-       {_money('coalesce(sum(f.revenue) FILTER (WHERE fp.first_month < f.month), 0)')} AS returning_revenue,
-       count(DISTINCT f.customer_id) FILTER (WHERE fp.first_month = f.month) AS new_customers,
-       count(DISTINCT f.customer_id) FILTER (WHERE fp.first_month < f.month) AS returning_customers
-FROM line_facts f JOIN first_purchase fp ON fp.customer_id = f.customer_id
-GROUP BY f.month ORDER BY f.month"""
-
-PRODUCT_MONTHLY_UNITS_SQL = f"""
-WITH {MODEL_CTES}
-SELECT stock_code, month, CAST(sum(quantity) AS BIGINT) AS units,
-       CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue, count(*) AS lines
-FROM line_facts GROUP BY stock_code, month"""
-
-INVOICE_SIZE_DISTRIBUTION_SQL = f"""
-WITH {MODEL_CTES}
-SELECT invoice_no, max(customer_id) AS customer_id, count(*) AS line_count,
-       count(DISTINCT stock_code) AS distinct_products, CAST(sum(quantity) AS BIGINT) AS units,
-       CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue
-FROM line_facts GROUP BY invoice_no"""
-
-RETURNS_BY_PRODUCT_SQL = f"""
-WITH {MODEL_CTES},
-ret AS (SELECT stock_code, count(*) AS return_lines, CAST(sum(-CAST(quantity AS INTEGER)) AS BIGINT) AS returned_units
-        FROM raw_transactions WHERE invoice_no IS NOT NULL AND CAST(quantity AS INTEGER) < 0 GROUP BY stock_code),
-sold AS (SELECT stock_code, CAST(sum(quantity) AS BIGINT) AS sold FROM invoice_lines GROUP BY stock_code)
-SELECT r.stock_code, r.return_lines, r.returned_units, CAST(coalesce(s.sold, 0) AS BIGINT) AS sold_units,
-       {_ratio2('100 * r.returned_units', 's.sold')} AS return_ratio
-FROM ret r LEFT JOIN sold s ON s.stock_code = r.stock_code"""
-
-SEGMENT_COHORT_RETENTION_SQL = f"""
-WITH {RFM_CTES},
-first_purchase AS (
-  SELECT customer_id, CAST(date_trunc('month', min(invoice_date)) AS DATE) AS first_month
-  FROM invoices GROUP BY customer_id),
-active_months AS (
-  SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS active_month FROM invoices),
-act AS (
-  SELECT s.category, f.customer_id, f.first_month,
-         CAST((year(a.active_month) - year(f.first_month)) * 12
-              + (month(a.active_month) - month(f.first_month)) AS INTEGER) AS k
-  FROM first_purchase f JOIN active_months a ON a.customer_id = f.customer_id
-  JOIN rfm_segmented s ON s.customer_id = f.customer_id),
-sizes AS (SELECT category, first_month, count(*) AS customer_count FROM act WHERE k = 0 GROUP BY ALL),
-ret AS (SELECT category, first_month, k, count(*) AS returning_customers FROM act WHERE k BETWEEN 0 AND 12 GROUP BY ALL)
-SELECT r.category, strftime(r.first_month, '%Y-%m') AS cohort, s.customer_count, r.k AS month_number,
-       r.returning_customers,
-       CAST((100 * r.returning_customers) // s.customer_count AS DECIMAL(38,2)) AS retention_rate_percentage
-FROM ret r JOIN sizes s ON s.category = r.category AND s.first_month = r.first_month
-ORDER BY r.category, r.first_month, r.k"""
-
-_MODEL_NAMES = (
-    "raw_transactions", "kept", "tk", "product_counts", "products", "customer_counts", "customers",
-    "invoices", "invoice_lines", "line_facts", "anchor", "rfm_metrics", "rfm_recency", "rfm_scores",
-    "rfm_segmented",
-)
-
-
-def _renamed(ctes: str, source: str, prefix: str) -> str:
-    """The same CTE chain reading ``source`` with every CTE name prefixed."""
-    import re
-
-    def sub(m):
-        name = m.group(0)
-        return source if name == "raw_transactions" else prefix + name
-
-    return re.sub(r"\b(" + "|".join(_MODEL_NAMES) + r")\b", sub, ctes)
-
-
-CUSTOMER_PROFILE_SQL = f"""
-WITH {RFM_CTES},
-first_purchase AS (
-  SELECT customer_id, CAST(date_trunc('month', min(invoice_date)) AS DATE) AS first_month
-  FROM invoices GROUP BY customer_id)
-SELECT c.customer_id, c.country, f.first_month, r.last_purchase_date, r.invoice_count,
-       r.amount_spent, r.recency, s.category
-FROM customers c
-LEFT JOIN first_purchase f ON f.customer_id = c.customer_id
-LEFT JOIN rfm_recency r ON r.customer_id = c.customer_id
-LEFT JOIN rfm_segmented s ON s.customer_id = c.customer_id"""
-
-SEGMENT_COUNTRY_MIX_SQL = f"""
-WITH {RFM_CTES}
-SELECT c.country, s.category, count(*) AS customer_count,
-       CAST(sum(s.amount_spent) AS DECIMAL(38,2)) AS total_revenue
-FROM rfm_segmented s JOIN customers c ON c.customer_id = s.customer_id
-GROUP BY c.country, s.category"""
-
-MONTHLY_REVENUE_BY_SEGMENT_SQL = f"""
-WITH {RFM_CTES}
-SELECT f.month, s.category, {_money('sum(f.revenue)')} AS revenue,
-       count(DISTINCT f.customer_id) AS customers
-FROM line_facts f JOIN rfm_segmented s ON s.customer_id = f.customer_id
-GROUP BY f.month, s.category"""
-
-TOP_PRODUCTS_BY_SEGMENT_SQL = f"""
-WITH {RFM_CTES},
-g AS (SELECT s.category, f.stock_code, CAST(sum(f.quantity) AS BIGINT) AS units,
-             CAST(sum(f.revenue) AS DECIMAL(38,2)) AS revenue
-      FROM line_facts f JOIN rfm_segmented s ON s.customer_id = f.customer_id
-      GROUP BY s.category, f.stock_code),
-r AS (SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY revenue DESC, stock_code) AS INTEGER) AS rank
-      FROM g)
-SELECT r.category, r.rank, r.stock_code, p.description, r.units, r.revenue
-FROM r LEFT JOIN products p ON p.stock_code = r.stock_code
-WHERE r.rank <= 5 ORDER BY r.category, r.rank"""
-
-SEGMENT_MIGRATION_SQL = f"""
-WITH early_raw AS (SELECT * FROM raw_transactions WHERE invoice_date < '2024-07-01 00:00:00'),
-{_renamed(RFM_CTES, 'early_raw', 'b_')},
-{_renamed(RFM_CTES, 'raw_transactions', 'a_')}
-SELECT coalesce(b.category, 'None') AS from_category, coalesce(a.category, 'None') AS to_category,
-       count(*) AS customers
-FROM b_rfm_segmented b FULL OUTER JOIN a_rfm_segmented a ON a.customer_id = b.customer_id
-GROUP BY 1, 2"""
 
 DEPENDENCY_VIOLATIONS_SQL = f"""
 WITH {KEPT_CTE},
@@ -496,66 +184,6 @@ UNION ALL SELECT 'invoice_no, stock_code -> quantity, unit_price', count(*), cou
 
 CONFORM_STAGING_SQL = "SELECT * FROM raw_transactions"
 
-MIGRATE_CLEAN_MODEL_SQL = TABLE_ROW_COUNTS_SQL
-
-REFRESH_TABLES_SQL = f"""
-WITH {MODEL_CTES}
-SELECT 'staging' AS table_name, count(*) AS row_count FROM raw_transactions
-UNION ALL SELECT 'products', count(*) FROM products
-UNION ALL SELECT 'customers', count(*) FROM customers
-UNION ALL SELECT 'invoices', count(*) FROM invoices
-UNION ALL SELECT 'invoice_lines', count(*) FROM invoice_lines"""
-
-_VIEW_COUNTS = """
-SELECT '{p}non_cancelled_orders' AS {label}, count(*) AS row_count FROM kept
-UNION ALL SELECT 'rfm_segmented', count(*) FROM rfm_segmented
-UNION ALL SELECT 'cohort_retention', count(*) FROM (
-  SELECT first_month, months_since_first_purchase FROM cohort_activity
-  WHERE months_since_first_purchase BETWEEN 0 AND 12 GROUP BY ALL)"""
-
-_VIEW_CTES = RFM_CTES + """,
-first_purchase AS (
-  SELECT customer_id, CAST(date_trunc('month', min(invoice_date)) AS DATE) AS first_month
-  FROM invoices GROUP BY customer_id),
-active_months AS (
-  SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS active_month FROM invoices),
-cohort_activity AS (
-  SELECT f.customer_id, f.first_month, a.active_month,
-         CAST((year(a.active_month) - year(f.first_month)) * 12
-              + (month(a.active_month) - month(f.first_month)) AS INTEGER) AS months_since_first_purchase
-  FROM first_purchase f JOIN active_months a ON a.customer_id = f.customer_id)"""
-
-PUBLISH_VIEWS_SQL = f"WITH {_VIEW_CTES} " + _VIEW_COUNTS.format(p="", label="view_name")
-
-FULL_REFRESH_RUN_SQL = f"""
-WITH {_VIEW_CTES}
-SELECT 'raw_transactions' AS object_name, count(*) AS row_count FROM raw_transactions
-UNION ALL SELECT 'products', count(*) FROM products
-UNION ALL SELECT 'customers', count(*) FROM customers
-UNION ALL SELECT 'invoices', count(*) FROM invoices
-UNION ALL SELECT 'invoice_lines', count(*) FROM invoice_lines
-UNION ALL""" + _VIEW_COUNTS.format(p="", label="object_name")
-
-_UPSERT = """
-WITH {ctes}
-SELECT coalesce(o.{key}, n.{key}) AS {key},
-       CASE WHEN n.{key} IS NOT NULL AND (o.{key} IS NULL OR o.{value} IS DISTINCT FROM n.{value})
-            THEN n.{value} ELSE o.{value} END AS {value},
-       CASE WHEN n.{key} IS NOT NULL AND (o.{key} IS NULL OR o.{value} IS DISTINCT FROM n.{value})
-            THEN TIMESTAMP '2025-01-11 00:00:00' ELSE CAST(o.published_at AS TIMESTAMP) END AS published_at,
-       CASE WHEN o.{key} IS NULL THEN 'insert'
-            WHEN n.{key} IS NULL THEN 'kept'
-            WHEN o.{value} IS DISTINCT FROM n.{value} THEN 'update'
-            ELSE 'unchanged' END AS change
-FROM {published} o FULL OUTER JOIN {fresh} n ON n.{key} = o.{key}"""
-
-UPSERT_CUSTOMERS_SQL = _UPSERT.format(
-    ctes=MODEL_CTES, key="customer_id", value="country", published="published_customers", fresh="customers"
-)
-
-UPSERT_PRODUCTS_SQL = _UPSERT.format(
-    ctes=MODEL_CTES, key="stock_code", value="description", published="published_products", fresh="products"
-)
 
 STREAMING_MONTHLY_REVENUE_SQL = f"""
 WITH {TYPED_KEPT_CTE}
@@ -589,31 +217,6 @@ SELECT invoice_no, stock_code, description, quantity, invoice_date, unit_price,
        count(*) AS copies
 FROM raw_transactions GROUP BY ALL"""
 
-PRODUCT_PRICE_HISTORY_SQL = f"""
-WITH {MODEL_CTES},
-pp AS (SELECT stock_code, month, unit_price, count(*) AS n FROM line_facts GROUP BY ALL),
-usual AS (SELECT stock_code, month, unit_price AS usual_price FROM (
-  SELECT *, row_number() OVER (PARTITION BY stock_code, month ORDER BY n DESC, unit_price) AS rn FROM pp)
-  WHERE rn = 1)
-SELECT p.stock_code, p.month, CAST(sum(p.n) AS BIGINT) AS lines, count(*) AS distinct_prices,
-       min(p.unit_price) AS lowest_price, max(p.unit_price) AS highest_price, any_value(u.usual_price) AS usual_price
-FROM pp p JOIN usual u ON u.stock_code = p.stock_code AND u.month IS NOT DISTINCT FROM p.month
-GROUP BY p.stock_code, p.month"""
-
-COHORT_REVENUE_RETENTION_SQL = f"""
-WITH {COHORT_CTES},
-cm AS (SELECT customer_id, month, sum(revenue) AS revenue FROM line_facts GROUP BY ALL),
-o AS (SELECT f.first_month, CAST((year(c.month) - year(f.first_month)) * 12
-                                 + (month(c.month) - month(f.first_month)) AS INTEGER) AS k,
-             c.revenue, c.customer_id
-      FROM cm c JOIN first_purchase f ON f.customer_id = c.customer_id),
-g AS (SELECT first_month, k, sum(revenue) AS revenue, count(*) AS customers FROM o
-      WHERE k BETWEEN 0 AND 12 GROUP BY ALL),
-b AS (SELECT *, max(CASE WHEN k = 0 THEN revenue END) OVER (PARTITION BY first_month) AS base FROM g)
-SELECT strftime(first_month, '%Y-%m') AS cohort, k AS month_number, customers,
-       CAST(revenue AS DECIMAL(38,2)) AS revenue,
-       {_ratio2('100 * revenue', 'base', 2)} AS revenue_share_percentage
-FROM b ORDER BY first_month, k"""
 
 CUSTOMER_COUNTRY_CHANGES_SQL = f"""
 WITH {TYPED_KEPT_CTE},

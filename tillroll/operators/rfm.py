@@ -124,17 +124,12 @@ def rfm_summary(segmented: DataFrame) -> DataFrame:
     ).orderBy(F.desc("total_revenue"), F.asc("category"))
 
 
-def approx_rfm_scores(metrics: DataFrame, tiles: int = 5, sample_size: int = 200_000) -> DataFrame:
-    """RFM tiles from sampled cut points instead of an exact global rank.
+def approx_rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
+    """RFM tiles from quantile summaries instead of an exact global rank.
 
     A score can differ from the exact one by at most one, and only for
     customers ranked near a tile boundary.
     """
     base = metrics.select("customer_id", "recency", "invoice_count", "amount_spent").checkpoint(eager=True)
-    total = base.count()
-    out = base
-    for name, metric in (("r_score", "recency"), ("f_score", "invoice_count"), ("m_score", "amount_spent")):
-        out = approximate_tiles(
-            out, [F.col(metric), F.col("customer_id")], name, total, tiles, sample_size, sample_from=base
-        )
-    return out.select("customer_id", "r_score", "f_score", "m_score")
+    specs = [("r_score", "recency"), ("f_score", "invoice_count"), ("m_score", "amount_spent")]
+    return approximate_tiles(base, "customer_id", specs, tiles).select("customer_id", "r_score", "f_score", "m_score")

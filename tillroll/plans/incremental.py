@@ -23,7 +23,6 @@ old rows again.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +31,7 @@ from tillroll.operators import normalize, quality
 from tillroll.operators.cleaning import non_cancelled_orders
 from tillroll.sources.staging import STAGING_COLUMNS
 from tillroll.sources.storage import TableStore
+from tillroll.sources.tables import read_or_empty
 
 STATE_TABLES = ("description_counts", "country_counts", "headers", "products", "customers", "merged_files")
 FILES_SCHEMA = "file_name string, digest string"
@@ -74,11 +74,10 @@ class ModelState:
 
     def lines(self, version: int | None = None) -> DataFrame:
         version = self.version() if version is None else version
-        try:
-            stored = self.spark.read.schema(LINES_SCHEMA).parquet(f"{self.root}/lines")
-        except AnalysisException:
-            stored = self.spark.createDataFrame([], LINES_SCHEMA)
-        return stored.where(F.col("merge") <= version).drop("merge")
+        stored = read_or_empty(self.spark, f"{self.root}/lines", LINES_SCHEMA)
+        # A new initialisation starts a new set of lines.
+        first = self.store.read("line_set", version).first()[0]
+        return stored.where(F.col("merge").between(first, version)).drop("merge")
 
     def invoices(self, headers: DataFrame | None = None) -> DataFrame:
         headers = self.table("headers") if headers is None else headers
@@ -127,6 +126,7 @@ class ModelState:
         """Build the state from a full staging DataFrame as its first
         version; returns whether that version passed the audit."""
         kept = non_cancelled_orders(raw)
+        version = self.store.next_version()
         description_counts = _value_counts(kept, "stock_code", "description")
         country_counts = _value_counts(kept, "customer_id", "country")
         tables = {
@@ -136,8 +136,9 @@ class ModelState:
             "products": normalize.build_products(kept),
             "customers": normalize.build_customers(kept),
             "merged_files": self.spark.createDataFrame([], FILES_SCHEMA),
+            "line_set": self.spark.createDataFrame([(version,)], "first long"),
         }
-        return self._publish(tables, normalize.build_invoice_lines(kept), self.store.next_version())
+        return self._publish(tables, normalize.build_invoice_lines(kept), version)
 
     def merge(self, new_rows: DataFrame) -> bool:
         """Merge staged rows (eight text columns plus file_name and digest);
@@ -151,7 +152,7 @@ class ModelState:
         kept = non_cancelled_orders(fresh.select(*STAGING_COLUMNS))
         version = self.store.next_version()
 
-        tables = {}
+        tables = {"line_set": self.table("line_set")}
         for counts_name, dim_name, key, value in (
             ("description_counts", "products", "stock_code", "description"),
             ("country_counts", "customers", "customer_id", "country"),

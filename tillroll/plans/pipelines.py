@@ -85,18 +85,26 @@ def migrate_clean_model(spark: SparkSession, raw: DataFrame, root: str) -> tuple
     return _counts(spark, store, MODEL_TABLES, version), published
 
 
-def register_views(spark: SparkSession, raw: DataFrame, model: normalize.CleanModel | None = None) -> None:
-    """Register non_cancelled_orders, rfm_segmented and cohort_retention as
-    temporary views, replacing views of the same name."""
+def view_frames(raw: DataFrame, model: normalize.CleanModel | None = None) -> dict[str, DataFrame]:
+    """What the views non_cancelled_orders, rfm_segmented and cohort_retention hold."""
     model = model or normalize.build_model(raw)
-    non_cancelled_orders(raw).createOrReplaceTempView("non_cancelled_orders")
-    rfm.rfm_segmented(model).createOrReplaceTempView("rfm_segmented")
-    cohorts.cohort_retention(cohorts.cohort_activity(model.invoices)).createOrReplaceTempView("cohort_retention")
+    return {
+        "non_cancelled_orders": non_cancelled_orders(raw),
+        "rfm_segmented": rfm.rfm_segmented(model),
+        "cohort_retention": cohorts.cohort_retention(cohorts.cohort_activity(model.invoices)),
+    }
+
 
+def register_views(frames: dict[str, DataFrame]) -> None:
+    """Register the frames as temporary views, replacing views of the same name."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
 
-def view_counts(spark: SparkSession, label: str = "view_name") -> DataFrame:
+
+def view_counts(frames: dict[str, DataFrame], label: str = "view_name") -> DataFrame:
     parts = [
-        spark.sql(f"SELECT '{name}' AS {label}, count(*) AS row_count FROM {name}") for name in PUBLISHED_VIEWS
+        frame.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(label), "row_count")
+        for name, frame in frames.items()
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -105,14 +113,16 @@ def view_counts(spark: SparkSession, label: str = "view_name") -> DataFrame:
 
 
 def publish_views(spark: SparkSession, raw: DataFrame) -> DataFrame:
-    register_views(spark, raw)
-    return view_counts(spark)
+    frames = view_frames(raw)
+    register_views(frames)
+    return view_counts(frames)
 
 
 def full_refresh_run(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Stage the export, rebuild and audit the four tables, publish them
     (all or nothing) and the three views over the stored tables, and report
-    the rows of every published object."""
+    the rows of every object.  After a refused run the earlier version and
+    views stay as they were, and the report counts the refused candidates."""
     store = TableStore(spark, root)
     version = store.next_version()
     store.write({"staging": raw, **model_tables(raw)}, version)
@@ -127,12 +137,14 @@ def full_refresh_run(spark: SparkSession, raw: DataFrame, root: str) -> DataFram
         invoices=read("invoices"),
         lines=read("invoice_lines").drop("line_id"),
     )
-    register_views(spark, staged, model)
+    frames = view_frames(staged, model)
+    if violations == 0:
+        register_views(frames)
     tables = _counts(spark, store, ("staging", *MODEL_TABLES), version, label="object_name")
     tables = tables.withColumn(
         "object_name", F.when(F.col("object_name") == "staging", F.lit("raw_transactions")).otherwise(F.col("object_name"))
     )
-    return tables.unionByName(view_counts(spark, label="object_name"))
+    return tables.unionByName(view_counts(frames, label="object_name"))
 
 
 def publish_dimension(spark: SparkSession, merged: DataFrame, root: str, name: str) -> DataFrame:

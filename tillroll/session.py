@@ -3,6 +3,7 @@ shared scratch location taken from ``spark.checkpoint.dir``."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -62,6 +63,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="tillroll-checkpoints-")
     sc.setCheckpointDir(folder)
     return folder

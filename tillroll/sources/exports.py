@@ -17,15 +17,18 @@ import csv
 import datetime as _dt
 import io
 import re
-import zipfile
+import sys
 import xml.etree.ElementTree as ET
+import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import parse_price, parse_quantity, parse_timestamp
+from tillroll.functions.parsing import QUANTITY_PATTERN, parse_price, parse_quantity, parse_timestamp
 from tillroll.session import ship_by_value
 from tillroll.sources.staging import STAGING_COLUMNS
 
@@ -64,31 +67,42 @@ def distinct_export_files(files: DataFrame) -> DataFrame:
     return digested.join(later_copies.select("file_id"), "file_id", "left_anti")
 
 
+# Parsed rows handed to Spark at a time.
+CHUNK_ROWS = 20_000
+
 # ---- CSV -------------------------------------------------------------------
 
 def _csv_records(file_id: int, payload: bytes) -> Iterator[tuple]:
     text = bytes(payload).decode("utf-8")
+    # Only CRLF and LF end a record; a lone carriage return is part of its field.
+    lone = next(c for c in map(chr, range(0xE000, 0xF8FF)) if c not in text)
+    text = re.sub("\r(?!\n)", lone, text)
+    csv.field_size_limit(sys.maxsize)
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True, strict=False)
     for record_no, fields in enumerate(reader, 1):
         if not fields:
             fields = [""]
-        values = [v if v != "" else None for v in fields[:FIELD_COUNT]]
+        values = [v.replace(lone, "\r") if v != "" else None for v in fields[:FIELD_COUNT]]
         values += [None] * (FIELD_COUNT - len(values))
         yield (file_id, record_no, len(fields), *values)
 
 
-def _parse_csv_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["file_id", "record_no", "field_count", *STAGING_COLUMNS]
+def _chunks(batches: Iterator[pd.DataFrame], parse, columns: list[str]) -> Iterator[pd.DataFrame]:
+    """The parsed rows of each file, a bounded number at a time."""
     for batch in batches:
-        rows = []
         for file_id, payload in zip(batch["file_id"], batch["payload"]):
-            if payload is not None and len(payload):
-                rows.extend(_csv_records(int(file_id), payload))
-        if rows:
-            out = pd.DataFrame(rows, columns=columns)
-            out["record_no"] = out["record_no"].astype("int32")
-            out["field_count"] = out["field_count"].astype("int32")
-            yield out
+            rows = iter(parse(int(file_id), payload) if payload is not None and len(payload) else ())
+            while chunk := list(islice(rows, CHUNK_ROWS)):
+                out = pd.DataFrame(chunk, columns=columns)
+                out["record_no"] = out["record_no"].astype("int32")
+                yield out
+
+
+def _parse_csv_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["file_id", "record_no", "field_count", *STAGING_COLUMNS]
+    for out in _chunks(batches, _csv_records, columns):
+        out["field_count"] = out["field_count"].astype("int32")
+        yield out
 
 
 def csv_records(files: DataFrame) -> DataFrame:
@@ -125,10 +139,10 @@ def _is_date_format(code: str) -> bool:
 
 
 def _number_text(text: str) -> str:
-    value = float(text)
-    if value.is_integer() and abs(value) < 1e15:
-        return str(int(value))
-    return repr(value) if "e" not in repr(value) else format(value, "f").rstrip("0").rstrip(".")
+    """The shortest plain decimal text of the stored double."""
+    value = format(Decimal(repr(float(text))), "f")
+    value = value.rstrip("0").rstrip(".") if "." in value else value
+    return "0" if value == "-0" else value
 
 
 def _date_text(text: str) -> str:
@@ -161,18 +175,23 @@ def _date_styles(book: zipfile.ZipFile) -> set[int]:
     return dated
 
 
+def _plain_text(node) -> str:
+    """The node's text runs, without phonetic hints."""
+    return "".join(t.text or "" for path in ("m:t", "m:r/m:t") for t in node.iterfind(path, _NS))
+
+
 def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in book.namelist():
         return []
     root = ET.fromstring(book.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(_M + "t")) for si in root.iterfind("m:si", _NS)]
+    return [_plain_text(si) for si in root.iterfind("m:si", _NS)]
 
 
 def _cell_text(cell, shared: list[str], dated: set[int]) -> str | None:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
         node = cell.find("m:is", _NS)
-        return None if node is None else "".join(t.text or "" for t in node.iter(_M + "t"))
+        return None if node is None else _plain_text(node)
     value = cell.find("m:v", _NS)
     if value is None or value.text is None:
         return None
@@ -195,6 +214,7 @@ def workbook_rows(file_id: int, payload: bytes) -> list[tuple]:
     dated = _date_styles(book)
     rows: list[tuple] = []
     first = True
+    row_no = 0
     with book.open(_first_sheet_path(book)) as sheet:
         for _event, element in ET.iterparse(sheet):
             if element.tag != _M + "row":
@@ -209,7 +229,7 @@ def workbook_rows(file_id: int, payload: bytes) -> list[tuple]:
                 if text is not None:
                     values[index] = text
                     present = True
-            row_no = int(element.get("r")) if element.get("r") else None
+            row_no = int(element.get("r") or row_no + 1)
             element.clear()
             if first:
                 first = False
@@ -221,15 +241,7 @@ def workbook_rows(file_id: int, payload: bytes) -> list[tuple]:
 
 def _parse_workbook_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = ["file_id", "record_no", "workbook_ok", *STAGING_COLUMNS]
-    for batch in batches:
-        rows = []
-        for file_id, payload in zip(batch["file_id"], batch["payload"]):
-            if payload is not None and len(payload):
-                rows.extend(workbook_rows(int(file_id), payload))
-        if rows:
-            out = pd.DataFrame(rows, columns=columns)
-            out["record_no"] = out["record_no"].astype("int32")
-            yield out
+    yield from _chunks(batches, workbook_rows, columns)
 
 
 def workbook_records(files: DataFrame) -> DataFrame:
@@ -258,7 +270,7 @@ def record_failure() -> F.Column:
     """The first failing check of a staged record, NULL when it types cleanly."""
     bad = _unparsed
     return (
-        F.when(bad("quantity", parse_quantity("quantity")), F.lit(REASON_QUANTITY))
+        F.when(~F.col("quantity").rlike(QUANTITY_PATTERN), F.lit(REASON_QUANTITY))
         .when(bad("unit_price", parse_price("unit_price")), F.lit(REASON_PRICE))
         .when(bad("invoice_date", parse_timestamp("invoice_date")), F.lit(REASON_DATE))
     )

@@ -18,12 +18,12 @@ number, which Spark replays with the same files after a failure.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources import exports
 from tillroll.sources.staging import STAGING_COLUMNS
+from tillroll.sources.tables import read_or_empty
 
 LEDGER_SCHEMA = "file_id long, file_name string, digest string, run int"
 STAGED_SCHEMA = (
@@ -34,15 +34,8 @@ STAGED_SCHEMA = (
 QUARANTINE_SCHEMA = "file_id long, file_name string, digest string, record_no int, reason string, run int"
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def ledger(spark: SparkSession, store: str) -> DataFrame:
-    return _read(spark, f"{store}/ledger", LEDGER_SCHEMA)
+    return read_or_empty(spark, f"{store}/ledger", LEDGER_SCHEMA)
 
 
 def next_run(spark: SparkSession, store: str) -> int:
@@ -55,8 +48,8 @@ def staged_exports(files: DataFrame) -> DataFrame:
     quarantined records: (file_id, record_no, 8 text columns) and
     (file_id, record_no, reason).  The parsed records are checkpointed once
     so both outputs come from a single parse."""
-    csv_recs = exports.csv_records(files).checkpoint(eager=False)
-    book_recs = exports.workbook_records(files).checkpoint(eager=False)
+    csv_recs = exports.csv_records(files).checkpoint(eager=True)
+    book_recs = exports.workbook_records(files).checkpoint(eager=True)
     staged = exports.staged_csv(csv_recs).unionByName(exports.staged_workbook(book_recs))
     return staged, exports.quarantine(csv_recs, book_recs)
 
@@ -104,7 +97,7 @@ def staging_history(spark: SparkSession, store: str, with_digest: bool = False)
     which the file was ever offered.  ``with_digest`` adds the payload
     digest that identifies the file together with its name."""
     committed = ledger(spark, store).select("run").distinct()
-    staged = _read(spark, f"{store}/staging", STAGED_SCHEMA).join(committed, "run", "left_semi")
+    staged = read_or_empty(spark, f"{store}/staging", STAGED_SCHEMA).join(committed, "run", "left_semi")
     extra = ["digest"] if with_digest else []
     return staged.join(_first_ids(spark, store), ["file_name", "digest"]).select(
         F.col("first_file_id").alias("file_id"), "file_name", *extra, "record_no", *STAGING_COLUMNS
@@ -113,7 +106,7 @@ def staging_history(spark: SparkSession, store: str, with_digest: bool = False)
 
 def quarantine_history(spark: SparkSession, store: str) -> DataFrame:
     committed = ledger(spark, store).select("run").distinct()
-    rejected = _read(spark, f"{store}/quarantine", QUARANTINE_SCHEMA).join(committed, "run", "left_semi")
+    rejected = read_or_empty(spark, f"{store}/quarantine", QUARANTINE_SCHEMA).join(committed, "run", "left_semi")
     return rejected.join(_first_ids(spark, store), ["file_name", "digest"]).select(
         F.col("first_file_id").alias("file_id"), "file_name", "record_no", "reason"
     )
@@ -121,14 +114,15 @@ def quarantine_history(spark: SparkSession, store: str) -> DataFrame:
 
 def stream_exports(spark: SparkSession, source_dir: str, store: str, checkpoint: str, glob: str = "*.parquet"):
     """Start a stream that ingests export files arriving as Parquet files
-    under ``source_dir``; each micro-batch is one ingest run numbered by its
-    batch id.  Returns the StreamingQuery (use ``availableNow`` triggers for
+    under ``source_dir``; each micro-batch is the store's next ingest run, so
+    runs of other sources stay as they are.  A batch repeated after a failure
+    loads only what was not committed.  Returns the StreamingQuery (use ``availableNow`` triggers for
     catch-up runs)."""
     schema = "file_id long, file_name string, file_format string, exported_at timestamp, payload binary"
     stream = spark.readStream.schema(schema).option("pathGlobFilter", glob).parquet(source_dir)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_exports(batch.sparkSession, batch, store, run=int(batch_id))
+        ingest_exports(batch.sparkSession, batch, store)
 
     return (
         stream.writeStream.foreachBatch(load_batch)

@@ -35,9 +35,7 @@ def conform_staging(source: DataFrame) -> DataFrame:
         raise StagingShapeError(
             f"staging needs {len(STAGING_COLUMNS)} columns, source has {len(source.columns)}"
         )
-    return source.select(
-        *[F.col(f"`{old}`").cast("string").alias(new) for old, new in zip(source.columns, STAGING_COLUMNS)]
-    )
+    return source.toDF(*STAGING_COLUMNS).select(*[F.col(name).cast("string") for name in STAGING_COLUMNS])
 
 
 def load_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sources.tables import read_or_empty
+
 COMMIT_SCHEMA = "tables string, version int"
 
 
@@ -26,10 +27,7 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def _commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return read_or_empty(self.spark, f"{self.root}/_commits", COMMIT_SCHEMA)
 
     def latest_version(self) -> int | None:
         latest = self._commits().agg(F.max("version")).first()[0]

@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sources.tables import read_or_empty
+
 
 def changelog_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -28,10 +29,7 @@ def changelog_writer(path: str):
 
 
 def _latest_snapshot(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame | None, int]:
-    try:
-        snapshots = spark.read.schema(schema + ", upto long").parquet(f"{path}_snapshots")
-    except AnalysisException:
-        return None, -1
+    snapshots = read_or_empty(spark, f"{path}_snapshots", schema + ", upto long")
     upto = snapshots.select(F.max("upto")).first()[0]
     if upto is None:
         return None, -1
@@ -43,12 +41,7 @@ def current_state(spark: SparkSession, path: str, keys: Sequence[str], schema: s
     """Newest row per key of a changelog folder (empty when nothing ran),
     starting from its newest snapshot when there is one."""
     snapshot, upto = _latest_snapshot(spark, path, schema)
-    try:
-        log = spark.read.schema(schema + ", batch long").parquet(path).where(F.col("batch") > upto)
-    except AnalysisException:
-        if snapshot is None:
-            return spark.createDataFrame([], schema)
-        log = spark.createDataFrame([], schema + ", batch long")
+    log = read_or_empty(spark, path, schema + ", batch long").where(F.col("batch") > upto)
     if snapshot is not None:
         log = snapshot.unionByName(log)
     values = [c for c in log.columns if c not in keys and c != "batch"]
@@ -59,10 +52,7 @@ def current_state(spark: SparkSession, path: str, keys: Sequence[str], schema: s
 def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> int | None:
     """Snapshot the current state of a changelog; returns the last batch id
     it covers (None when there is nothing to compact)."""
-    try:
-        upto = spark.read.schema(schema + ", batch long").parquet(path).select(F.max("batch")).first()[0]
-    except AnalysisException:
-        return None
+    upto = read_or_empty(spark, path, schema + ", batch long").select(F.max("batch")).first()[0]
     if upto is None:
         return None
     state = current_state(spark, path, keys, schema)
