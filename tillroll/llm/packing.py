@@ -78,7 +78,7 @@ class TokenIds(dict):
 
 @lru_cache(maxsize=1)
 def _token_ids(vocabulary: str) -> TokenIds:
-    """One per Python worker, so that later tasks find its chunks."""
+    """One per Python worker: the vocabulary is slow to load."""
     return TokenIds(vocabulary)
 
 
@@ -165,6 +165,7 @@ def pack_documents(
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
                 found = ids.of(text.as_py() or "") + b"\0\0\0\0"
                 items.extend((x["length"], [x]) for x in _pieces(doc_id.as_py(), found, capacity))
+        ids.clear()
         yield from _emit(items, capacity, 0, arrow)
 
     def again(turn: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
