@@ -149,9 +149,23 @@ def test_index_search_matches_a_plain_search(monkeypatch, shard):
             for _ in range(rng.randint(1, 6))
         ]
         expected = [plain_overlap(items, text) for text in texts]
-        for blocks in ([items], [items[:1], items[1:]]):
-            search = decontamination._searcher([decontamination.PhraseSearch(block) for block in blocks])
-            assert [row[:5] for row in search(iter(texts))] == expected
+        found = decontamination.PhraseSearch(items).search(iter(texts))
+        for (n_words, spans, hit), (words, n_hit, n_items, *_) in zip(found, expected, strict=True):
+            assert (n_words, sum(end - start for start, end in spans), len(hit)) == (words, n_hit, n_items)
+
+
+@pytest.mark.parametrize("block", [1, 150, 10_000])
+def test_blocks_of_the_benchmark_add_up(spark, monkeypatch, block):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", block)
+    rng = random.Random(4)
+    items = [(i, " ".join(rng.choice("abcd") for _ in range(n))) for i, n in enumerate([14, 20, 3, 13, 30])]
+    texts = [" ".join(rng.choice("abcde") for _ in range(30)) + " " + rng.choice(items)[1] for _ in range(20)]
+    found = by_id(
+        decontamination.benchmark_overlap(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    )
+    for i, text in enumerate(texts):
+        row = found[i]
+        assert (row.n_words, row.n_hit, row.n_items, row.items_sha256, row.contaminated) == plain_overlap(items, text)
 
 
 def test_contaminated_documents_go_and_others_stay(spark):

@@ -9,22 +9,22 @@ no text is shuffled, and a shard is bounded by ``SHARD_WORDS``.
 
 from __future__ import annotations
 
-import hashlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.texts import annotate, keep_rows, merged, plain_words
+from tillroll.llm.texts import merged, plain_words
 
 WINDOW = 13
 SHARD_WORDS = 1_000_000
 # Distance between the text positions kept for locating occurrences.
 SAMPLING = 8
 # Characters of benchmark text that one pass over the documents searches for.
-BLOCK_CHARACTERS = 20_000_000
+BLOCK_CHARACTERS = 8_000_000
 
 
 class WaveletMatrix:
@@ -117,16 +117,17 @@ class PhraseSearch:
     """The phrases of a block of benchmark items, and their search in texts."""
 
     def __init__(self, items: list[tuple[object, str | None]]) -> None:
-        self.items: dict[tuple[bytes, ...], list[str]] = defaultdict(list)
+        owners: dict[tuple[bytes, ...], list[str]] = defaultdict(list)
         for item, text in items:
             for phrase in phrases_of(text):
-                self.items[phrase].append(str(item))
-        self.number = {word: n for n, word in enumerate(sorted({w for p in self.items for w in p}), start=1)}
+                owners[phrase].append(str(item))
+        self.number = {word: n for n, word in enumerate(sorted({w for p in owners for w in p}), start=1)}
         by_length = defaultdict(list)
-        for phrase in self.items:
+        for phrase in owners:
             by_length[len(phrase)].append(phrase)
+        # For each length, the items of each phrase and the phrases as word numbers.
         self.groups = [
-            (group, np.array([[self.number[w] for w in phrase] for phrase in group], dtype=np.int64))
+            ([owners[p] for p in group], np.array([[self.number[w] for w in p] for p in group], dtype=np.int32))
             for group in by_length.values()
         ]
         self.shortest = min(by_length, default=0)
@@ -150,14 +151,14 @@ class PhraseSearch:
         index = FMIndex(symbols[source])
         text_starts = np.concatenate([[0], np.cumsum([len(text) + 1 for text in texts])])
         hits = np.zeros(len(symbols) + 1, dtype=np.int64)
-        for group, phrases in self.groups:
+        for items, phrases in self.groups:
             numbers, places = index.find(phrases)
             places = source[places]
             np.add.at(hits, places, 1)
             np.add.at(hits, places + phrases.shape[1], -1)
             owners = np.searchsorted(text_starts, places, side="right") - 1
             for owner, number in np.unique(np.column_stack([owners, numbers]), axis=0).tolist():
-                found[owner][1].update(self.items[group[number]])
+                found[owner][1].update(items[number])
         edges = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(hits) > 0, [0]])))
         for start, end in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
             owner = int(np.searchsorted(text_starts, start, side="right")) - 1
@@ -181,28 +182,52 @@ class PhraseSearch:
 def _blocks(benchmark: DataFrame) -> Iterator[PhraseSearch]:
     """The benchmark in blocks of bounded size, read one after the other."""
     block, size = [], 0
-    for item, text in benchmark.select("item_id", "text").toLocalIterator():
-        block.append((item, text))
-        size += len(text or "")
+    for item, text in benchmark.where("text is not null").select("item_id", "text").toLocalIterator():
         if size >= BLOCK_CHARACTERS:
             yield PhraseSearch(block)
             block, size = [], 0
+        block.append((item, text))
+        size += len(text)
     yield PhraseSearch(block)
 
 
-def _searcher(blocks: list[PhraseSearch]) -> Callable[[Iterator[str]], Iterator[tuple]]:
-    def compute(texts: Iterator[str]) -> Iterator[tuple]:
-        kept = list(texts) if len(blocks) > 1 else texts
-        for results in zip(*(block.search(iter(kept)) for block in blocks), strict=True):
-            spans = merged(span for _, found, _ in results for span in found)
-            items = sorted(set().union(*(items for _, _, items in results)))
-            n_words, n_hit = results[0][0], sum(end - start for start, end in spans)
-            yield (
-                n_words, n_hit, len(items), hashlib.sha256(",".join(items).encode()).hexdigest(),
-                n_hit > 0 and 20 * n_hit >= n_words, [{"start": start, "end": end} for start, end in spans],
-            )
+def _adding(block: PhraseSearch, text: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds a block's finds to (row, n_words, spans, items)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = (value.as_py() or "" for value in batch.column(0).flatten()[text])
+            counts, spans, items = [], [], []
+            earlier = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)
+            for (n_words, found, hit), (spans_before, items_before) in zip(block.search(texts), earlier, strict=True):
+                counts.append(n_words)
+                joined = merged([*((x["start"], x["end"]) for x in spans_before), *found])
+                spans.append([{"start": start, "end": end} for start, end in joined])
+                items.append(sorted(hit.union(items_before)))
+            columns = [pa.array(c, type=batch.schema.field(i).type) for i, c in enumerate((counts, spans, items), start=1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=batch.schema.names)
+
+    return run
+
 
-    return compute
+def _overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Each document as ``row``, with the number of its words, the merged spans
+    of its benchmark passages, their length and the ids of their items.
+
+    A pass over the documents holds one block of the benchmark, whatever the
+    size of either; most benchmarks are a single block.
+    """
+    found = documents.select(
+        F.struct("*").alias("row"), F.expr("0L").alias("n_words"),
+        F.expr("cast(array() as array<struct<start: long, end: long>>)").alias("spans"),
+        F.expr("cast(array() as array<string>)").alias("items"),
+    )
+    for turn, block in enumerate(_blocks(benchmark)):
+        if turn:
+            found = found.checkpoint()
+        found = found.mapInArrow(_adding(block, documents.columns.index("text")), found.schema)
+    length = F.aggregate("spans", F.expr("0L"), lambda total, x: total + x["end"] - x["start"])
+    return found.withColumn("n_hit", length).withColumn("contaminated", F.expr("n_hit > 0 and 20 * n_hit >= n_words"))
 
 
 def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -215,20 +240,12 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     with null or repeated ids count by their id as text; repeated documents are
     searched each on their own, and further columns are ignored.
     """
-    blocks = list(_blocks(benchmark.where(F.col("text").isNotNull())))
-    return annotate(
-        documents, lambda: _searcher(blocks),
-        "n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, "
-        "spans array<struct<start: long, end: long>>",
+    return _overlap(documents.select("doc_id", "text"), benchmark).select(
+        "row.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "spans",
     )
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, with all their columns, that are not contaminated."""
-    blocks = list(_blocks(benchmark.where(F.col("text").isNotNull())))
-
-    def make() -> Callable:
-        compute = _searcher(blocks)
-        return lambda texts: (not row[4] for row in compute(texts))
-
-    return keep_rows(documents, make)
+    return _overlap(documents, benchmark).where("not contaminated").select("row.*")
