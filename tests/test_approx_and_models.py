@@ -5,8 +5,9 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from fixture_rows import frame
 from oracle_compare import data_dir
-from tillroll.operators import approx, learning, normalize, profile, rfm
+from tillroll.operators import approx, learning, normalize, rfm
 from tillroll.operators.cleaning import non_cancelled_orders
 from tillroll.sources.tables import raw_transactions
 
@@ -70,7 +71,7 @@ def test_approx_rfm_scores_match_exact_scores(raw):
 
 
 def test_repeat_purchase_model_ranks_buyers_first(raw):
-    scored = learning.repeat_purchase_model(normalize.build_model(raw), datetime.datetime(2024, 9, 1), 90)
+    scored = learning.repeat_purchase_model(raw, datetime.datetime(2024, 9, 1), 90)
     assert scored.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(
         scored.withColumn("label", F.col("label").cast("double"))
@@ -86,13 +87,33 @@ def test_kmeans_clusters_are_ordered_by_spend(raw):
     assert means == sorted(means) and len(means) == 4
 
 
-def test_spend_forecast_covers_every_customer(raw):
-    model = normalize.build_model(raw)
-    forecast = learning.customer_spend_forecast(model, datetime.datetime(2024, 9, 1), 3)
-    features = learning.purchase_features(model.invoice_totals(), datetime.datetime(2024, 9, 1))
-    assert forecast.count() == features.count()
-    assert forecast.where(F.col("forecast_spend") < 0).count() == 0
-    assert profile is not None
+def test_spend_forecast_beats_simple_ones(spark):
+    cutoff = datetime.datetime(2024, 9, 1)
+    raw = raw_transactions(spark, data_dir("sf0.1"))
+    totals = normalize.build_model(raw).invoice_totals()
+    last_quarter = learning.purchase_features(totals, cutoff).select("customer_id", "spend_90")
+    forecast = learning.customer_spend_forecast(raw, cutoff, 3).join(last_quarter, "customer_id", "full")
+    errors = forecast.agg(
+        F.avg(F.abs(F.col("forecast_spend") - F.col("actual_spend"))).alias("model"),
+        F.avg(F.abs("actual_spend")).alias("zero"),
+        F.avg(F.abs(F.col("spend_90") - F.col("actual_spend"))).alias("last"),
+        F.count_if(F.col("forecast_spend").isNull() | (F.col("forecast_spend") < 0)).alias("bad"),
+    ).first()
+    assert errors.model < min(errors.zero, errors.last) and errors.bad == 0
+
+
+def test_models_see_only_rows_before_the_cutoff(spark):
+    """The second line of the made-up invoice 1 comes after the cutoff."""
+    cutoff = datetime.datetime(2024, 9, 1)
+    first = ("1", "A", "MUG", "2", "2024-08-31 23:59:00", "2.50", "11", "UK")
+    later = ("1", "A", "MUG", "900", "2024-09-01 00:01:00", "2.50", "11", "UK")
+    totals = learning._totals_before(frame(spark, [first, later]), cutoff)
+    assert totals.select("line_count", "units").collect() == [(1, 2)]
+    begun = frame(spark, [(*first[:3], "0", *first[4:]), later])
+    features = learning._scored_features(
+        normalize.build_model(begun).invoice_totals(), learning._totals_before(begun, cutoff), cutoff
+    )
+    assert [tuple(row[f] for f in learning.FEATURES) for row in features.collect()] == [(0.0,) * len(learning.FEATURES)]
 
 
 def test_training_sample_is_bounded_and_seeded(spark):

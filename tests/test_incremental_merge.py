@@ -57,3 +57,17 @@ def test_merge_rows_of_several_files(spark, tmp_path):
         assert same(getattr(merged, table), getattr(full, table)), table
     assert set(merged.lines.columns) == {"invoice_no", "stock_code", "quantity", "unit_price"}
     assert STAGING_COLUMNS[0] == "invoice_no"
+
+
+def test_merge_rewrites_nothing_and_remembers_violations(spark, tmp_path):
+    root = tmp_path / "state"
+    state = ModelState(spark, str(root))
+    # A made-up product code longer than the 20 characters allowed.
+    long_code = ("100050", "X" * 21, "FEE", "1", "2011-07-01 10:00:00", "1.00", "11", "UK")
+    assert not state.initialize(frame(spark, [*GOLDEN_ROWS, long_code]))
+    stored = {path: path.stat().st_mtime_ns for path in root.rglob("*.parquet")}
+    assert not state.merge(staged(spark, NEW_ROWS, "later.csv"))
+    assert stored == {path: path.stat().st_mtime_ns for path in stored}
+    assert state.published.latest_version() is None
+    assert state.initialize(frame(spark, GOLDEN_ROWS))
+    assert same(state.published_model().lines, normalize.build_model(frame(spark, GOLDEN_ROWS)).lines)

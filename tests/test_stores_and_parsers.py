@@ -47,9 +47,9 @@ def test_refused_refresh_leaves_the_views(spark, tmp_path):
 def test_second_initialisation_replaces_the_lines(spark, tmp_path):
     state = ModelState(spark, str(tmp_path / "state"))
     state.initialize(golden(spark))
-    lines = state.lines().count()
+    lines = state.model().lines.count()
     state.initialize(golden(spark))
-    assert state.lines().count() == lines > 0
+    assert state.model().lines.count() == lines > 0
 
 
 def test_only_a_missing_table_reads_as_empty(spark, tmp_path):

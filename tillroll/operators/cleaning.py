@@ -61,6 +61,13 @@ def require_parsable(
     return df.where(check)
 
 
+def has_positive_price() -> Column:
+    """Whether the price of a ``typed`` row is above zero before rounding:
+    0.0000001 is, though its typed value is zero."""
+    price = F.col("price")
+    return (price > 0) | ((price == 0) & F.col("unit_price").rlike("^[0-9.]*[1-9]"))
+
+
 def typed(df: DataFrame) -> DataFrame:
     """Add parsed ``qty``, ``price`` and ``ts`` columns (NULL when malformed;
     combine with ``require_parsable`` for strict jobs)."""

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import MONEY_TYPE
-from tillroll.operators.normalize import CleanModel
+from tillroll.operators.normalize import build_model
+from tillroll.session import checkpointed
 
 # The purchase classifier is fitted on at most this many customers (a seeded
 # random sample); every customer is still scored.
@@ -82,6 +83,20 @@ def purchase_features(totals: DataFrame, cutoff: _dt.datetime) -> DataFrame:
     )
 
 
+def _totals_before(raw: DataFrame, cutoff: _dt.datetime) -> DataFrame:
+    """Invoice totals as they stood at ``cutoff``, from the rows dated before
+    it alone: an invoice begun earlier may go on after it."""
+    return build_model(raw.where(F.col("invoice_date") < cutoff.strftime("%Y-%m-%d %H:%M:%S"))).invoice_totals()
+
+
+def _scored_features(totals: DataFrame, history: DataFrame, cutoff: _dt.datetime) -> DataFrame:
+    """Features from ``history`` for each customer of an invoice with valid
+    lines begun before ``cutoff``; zeros where all those lines are later."""
+    begun = totals.where((F.col("line_count") > 0) & (F.col("invoice_date") < _ts(cutoff)))
+    features = purchase_features(history, cutoff)
+    return begun.select("customer_id").distinct().join(features, "customer_id", "left").fillna(0.0, list(FEATURES))
+
+
 def _bought_between(invoices: DataFrame, start: _dt.datetime, end: _dt.datetime) -> DataFrame:
     window = invoices.where((F.col("invoice_date") >= _ts(start)) & (F.col("invoice_date") < _ts(end)))
     return window.select("customer_id").distinct().withColumn("_bought", F.lit(1))
@@ -111,18 +126,20 @@ def _assembler() -> list:
 
 
 def repeat_purchase_model(
-    model: CleanModel, cutoff: _dt.datetime, horizon_days: int = 90, max_training_rows: int = MAX_TRAINING_ROWS
+    raw: DataFrame, cutoff: _dt.datetime, horizon_days: int = 90, max_training_rows: int = MAX_TRAINING_ROWS
 ) -> DataFrame:
     """Probability that each customer with valid lines before ``cutoff``
     buys again (has an invoice) within ``horizon_days`` after it, with the
     observed label.  A logistic regression is trained on the same question
     asked ``horizon_days`` earlier."""
-    totals = model.invoice_totals().checkpoint(eager=True)
+    totals = checkpointed(build_model(raw).invoice_totals())
+    history = checkpointed(_totals_before(raw, cutoff))
     train_cutoff = cutoff - _dt.timedelta(days=horizon_days)
-    train = _labelled(purchase_features(totals, train_cutoff), totals, train_cutoff, horizon_days)
+    earlier = purchase_features(_totals_before(raw, train_cutoff), train_cutoff)
+    train = _labelled(earlier, history, train_cutoff, horizon_days)
     classifier = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
     fitted = Pipeline(stages=[*_assembler(), classifier]).fit(training_sample(train, max_training_rows))
-    scoring = _labelled(purchase_features(totals, cutoff), totals, cutoff, horizon_days)
+    scoring = _labelled(_scored_features(totals, history, cutoff), totals, cutoff, horizon_days)
     scored = fitted.transform(scoring)
     return scored.select(
         "customer_id",
@@ -144,16 +161,16 @@ def _add_months(value: _dt.datetime, months: int) -> _dt.datetime:
     return value.replace(year=year, month=month % 12 + 1)
 
 
-def customer_spend_forecast(model: CleanModel, cutoff: _dt.datetime, months: int = 3) -> DataFrame:
+def customer_spend_forecast(raw: DataFrame, cutoff: _dt.datetime, months: int = 3) -> DataFrame:
     """Forecast each customer's spend in the ``months`` after ``cutoff``
     from its history before it, with the observed spend for evaluation.
     Gradient-boosted trees learn the spend from the same features one
     horizon earlier (squared loss, so forecasts estimate the mean)."""
-    totals = model.invoice_totals().checkpoint(eager=True)
+    totals = checkpointed(build_model(raw).invoice_totals())
+    history = checkpointed(_totals_before(raw, cutoff))
     train_cutoff = _add_months(cutoff, -months)
 
-    def with_target(start: _dt.datetime) -> DataFrame:
-        features = purchase_features(totals, start)
+    def with_target(features: DataFrame, totals: DataFrame, start: _dt.datetime) -> DataFrame:
         spend = _spend_between(totals, start, _add_months(start, months))
         joined = features.join(spend, "customer_id", "left")
         return joined.withColumn("_actual", F.coalesce(F.col("_spend"), F.lit(0)).cast(MONEY_TYPE)).withColumn(
@@ -161,8 +178,10 @@ def customer_spend_forecast(model: CleanModel, cutoff: _dt.datetime, months: int
         )
 
     regressor = GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, seed=17)
-    fitted = Pipeline(stages=[*_assembler(), regressor]).fit(with_target(train_cutoff).checkpoint(eager=True))
-    scored = fitted.transform(with_target(cutoff))
+    earlier = purchase_features(_totals_before(raw, train_cutoff), train_cutoff)
+    training = checkpointed(with_target(earlier, history, train_cutoff))
+    fitted = Pipeline(stages=[*_assembler(), regressor]).fit(training)
+    scored = fitted.transform(with_target(_scored_features(totals, history, cutoff), totals, cutoff))
     return scored.select(
         "customer_id",
         F.round(F.greatest(F.col("prediction"), F.lit(0.0)), 2).alias("forecast_spend"),
@@ -177,15 +196,17 @@ def rfm_kmeans_clusters(metrics: DataFrame, k: int = 4, seed: int = 23) -> DataF
     the labels read like value tiers; the per-cluster means (k rows) are
     broadcast back.
     """
-    features = metrics.select(
-        "customer_id",
-        "recency",
-        "invoice_count",
-        "amount_spent",
-        F.log1p("recency").alias("r"),
-        F.log1p("invoice_count").alias("f"),
-        F.log1p(F.greatest(F.col("amount_spent").cast("double"), F.lit(0.0))).alias("m"),
-    ).checkpoint(eager=True)
+    features = checkpointed(
+        metrics.select(
+            "customer_id",
+            "recency",
+            "invoice_count",
+            "amount_spent",
+            F.log1p("recency").alias("r"),
+            F.log1p("invoice_count").alias("f"),
+            F.log1p(F.greatest(F.col("amount_spent").cast("double"), F.lit(0.0))).alias("m"),
+        )
+    )
     stages = [
         VectorAssembler(inputCols=["r", "f", "m"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import month_start
 from tillroll.functions.parsing import STORED_PRICE_TYPE, strict_timestamp
 from tillroll.functions.ranking import global_positions, most_frequent
-from tillroll.operators.cleaning import non_cancelled_orders, require_parsable, typed
+from tillroll.operators.cleaning import has_positive_price, non_cancelled_orders, require_parsable, typed
 
 LINE_ORDER = ("invoice_no", "stock_code", "quantity", "unit_price")
 
@@ -52,7 +52,7 @@ def _valid_line_rows(kept: DataFrame) -> DataFrame:
         F.col("customer_id").isNotNull()
         & F.col("stock_code").isNotNull()
         & (F.col("qty") > 0)
-        & (F.col("price") > 0)
+        & has_positive_price()
     )
 
 
@@ -102,7 +102,7 @@ class CleanModel:
         if self.kept is not None:
             rows = require_parsable(self.kept, quantity=True, price=True, timestamp=True)
             rows = typed(rows).where(F.col("customer_id").isNotNull())
-            valid = F.col("stock_code").isNotNull() & (F.col("qty") > 0) & (F.col("price") > 0)
+            valid = F.col("stock_code").isNotNull() & (F.col("qty") > 0) & has_positive_price()
             revenue = F.col("qty") * F.round("price", 2).cast(STORED_PRICE_TYPE)
             agg = rows.groupBy("invoice_no").agg(
                 F.min("invoice_date").alias("_first"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import month_start, padded_month_name, year_text
 from tillroll.functions.money import ratio2, round2
 from tillroll.operators.cleaning import (
+    has_positive_price,
     is_cancellation,
     is_kept,
     non_cancelled_orders,
@@ -84,7 +85,7 @@ def negative_quantity_count(kept: DataFrame) -> DataFrame:
 def non_positive_price_count(kept: DataFrame) -> DataFrame:
     """Kept lines whose unrounded unit price is zero or negative."""
     rows = typed(require_parsable(kept))
-    return rows.agg(_count_if(F.col("price") <= 0).alias("non_positive_unit_price_count"))
+    return rows.agg(_count_if(~has_positive_price()).alias("non_positive_unit_price_count"))
 
 
 def unit_price_stats(kept: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def unit_price_stats(kept: DataFrame) -> DataFrame:
     priced, known-customer lines outside the placeholder country."""
     rows = typed(require_parsable(kept)).where(
         F.col("customer_id").isNotNull()
-        & (F.col("price") > 0)
+        & has_positive_price()
         & (F.col("country") != PLACEHOLDER_COUNTRY)
     )
     stats = rows.agg(
@@ -116,7 +117,7 @@ def unspecified_country_customers(kept: DataFrame) -> DataFrame:
 
 def _sales_rows(kept: DataFrame) -> DataFrame:
     return typed(require_parsable(kept)).where(
-        F.col("customer_id").isNotNull() & (F.col("price") > 0) & (F.col("qty") > 0)
+        F.col("customer_id").isNotNull() & has_positive_price() & (F.col("qty") > 0)
     )
 
 
@@ -152,7 +153,7 @@ def monthly_profile(kept: DataFrame) -> DataFrame:
     known-customer priced lines outside the placeholder country."""
     rows = typed(require_parsable(kept, timestamp=True)).where(
         F.col("customer_id").isNotNull()
-        & (F.col("price") > 0)
+        & has_positive_price()
         & (F.col("qty") > 0)
         & (F.col("country") != PLACEHOLDER_COUNTRY)
     )
@@ -209,7 +210,7 @@ def quality_profile_report(raw: DataFrame) -> DataFrame:
         _count_if(is_cancellation()).alias("cancelled"),
         _count_if(kept).alias("kept_rows"),
         _count_if(kept & (F.col("qty") < 0)).alias("negative_qty"),
-        _count_if(kept & (F.col("price") <= 0)).alias("non_positive_price"),
+        _count_if(kept & (~has_positive_price())).alias("non_positive_price"),
         _count_if(kept & (F.col("country") == PLACEHOLDER_COUNTRY)).alias("kept_placeholder_rows"),
     )
     known = F.col("customer_id").isNotNull()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import ratio2, round2
 from tillroll.functions.ranking import approximate_tiles, stacked_tiles
 from tillroll.operators.normalize import CleanModel
+from tillroll.session import checkpointed
 
 # Segment labels by the sum of the three scores (the mean against 4.5, 3.5,
 # 2.5 and 1.5), best first.
@@ -70,7 +71,7 @@ def rfm_scores(metrics: DataFrame, tiles: int = 5, recent_is_best: bool = False)
     metrics stacked three times, and are joined back to the spend by
     customer.
     """
-    base = metrics.select("customer_id", "recency", "invoice_count", "amount_spent").checkpoint(eager=True)
+    base = checkpointed(metrics.select("customer_id", "recency", "invoice_count", "amount_spent"))
     scores = stacked_tiles(base, "customer_id", _score_specs(recent_is_best), tiles)
     return base.select("customer_id", "amount_spent").join(scores, "customer_id").select(
         "customer_id", "amount_spent", "r_score", "f_score", "m_score"
@@ -130,6 +131,6 @@ def approx_rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
     A score can differ from the exact one by at most one, and only for
     customers ranked near a tile boundary.
     """
-    base = metrics.select("customer_id", "recency", "invoice_count", "amount_spent").checkpoint(eager=True)
+    base = checkpointed(metrics.select("customer_id", "recency", "invoice_count", "amount_spent"))
     specs = [("r_score", "recency"), ("f_score", "invoice_count"), ("m_score", "amount_spent")]
     return approximate_tiles(base, "customer_id", specs, tiles).select("customer_id", "r_score", "f_score", "m_score")

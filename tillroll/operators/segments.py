@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import MONEY_TYPE, round2
 from tillroll.operators import cohorts, rfm
 from tillroll.operators.normalize import CleanModel
+from tillroll.session import checkpointed
 
 NO_SEGMENT = "None"
 
@@ -20,7 +21,7 @@ def customer_profile(model: CleanModel) -> DataFrame:
     The metrics are computed once and checkpointed; scores and segment are
     derived from that same snapshot and joined back by customer.
     """
-    metrics = rfm.rfm_metrics(model).checkpoint(eager=True)
+    metrics = checkpointed(rfm.rfm_metrics(model))
     segmented = rfm.segment_scores(rfm.rfm_scores(metrics)).select("customer_id", "category")
     firsts = (
         cohorts.customer_months(model.invoice_totals())

@@ -98,21 +98,18 @@ def product_monthly_units(model: CleanModel) -> DataFrame:
 def invoice_size_distribution(model: CleanModel) -> DataFrame:
     """Basket size of every invoice with valid lines: lines, distinct
     products, units and revenue, with the header's customer."""
-    facts = model.line_facts()
-    per_pair = facts.groupBy("invoice_no", "stock_code").agg(
-        F.max("customer_id").alias("customer_id"),
+    per_pair = model.lines.groupBy("invoice_no", "stock_code").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.sum("quantity").alias("_units"),
-        F.sum("revenue").alias("_revenue"),
+        F.sum(F.col("quantity") * F.col("unit_price")).alias("_revenue"),
     )
     grouped = per_pair.groupBy("invoice_no").agg(
-        F.max("customer_id").alias("customer_id"),
         F.sum("_lines").cast("long").alias("line_count"),
         F.count(F.lit(1)).alias("distinct_products"),
         F.sum("_units").cast("long").alias("units"),
         F.sum("_revenue").alias("_revenue"),
     )
-    return grouped.select(
+    return grouped.join(model.invoices, "invoice_no").select(
         "invoice_no", "customer_id", "line_count", "distinct_products", "units", round2("_revenue").alias("revenue")
     )
 

@@ -1,24 +1,23 @@
 """Incremental maintenance of the clean model.
 
-The stored state keeps what makes every clean table mergeable:
-
-* ``description_counts`` (stock_code, description, n) and
-  ``country_counts`` (customer_id, country, n) — the modes of products and
-  customers are recomputed from these for touched keys only;
-* ``headers`` (invoice_no, first_text, customer_id) — the text minimum and
-  maximum of each header merge by min/max;
-* ``lines`` — append-only, one partition per merge;
-* ``merged_files`` — the (file_name, digest) pairs already merged, so
-  merging the same files again changes nothing.
-
-Each merge writes a new version of the dimension-sized tables (untouched
-keys carried over, touched keys recomputed) plus one new line partition
-and commits it as the working state.  The version is then audited and
-published (recorded in a second commit log that readers of the published
-model follow) only when no constraint is violated; a refused version stays
-the working state for later merges but is never published.  The result
-equals a full rebuild over old and new rows together, without reading the
-old rows again.
+Every merge adds one partition to each of these tables and rewrites none:
+
+* ``description_counts`` (stock_code, description, n) and ``country_counts``
+  (customer_id, country, n): counts over the new rows, which add up;
+* ``products``, ``customers`` and ``headers`` (invoice_no, first_text,
+  customer_id): the new state of the keys that occur in the new rows; the
+  newest row of a key holds;
+* ``lines``: the new lines, and ``line_violations``: how many of their values
+  break a constraint;
+* ``merged_files``: the (file_name, digest) pairs merged, so merging the same
+  files again changes nothing.
+
+So what a merge writes follows the new rows, and stored lines are never read
+again.  Committing a version makes its partitions part of the working state.
+The version is then audited and published (recorded in a second commit log
+that readers of the published model follow) only when no constraint is
+violated; a refused version stays the working state for later merges but is
+never published.  The result equals a full rebuild over old and new rows.
 """
 
 from __future__ import annotations
@@ -29,13 +28,26 @@ from pyspark.sql import functions as F
 from tillroll.functions.parsing import strict_timestamp
 from tillroll.operators import normalize, quality
 from tillroll.operators.cleaning import non_cancelled_orders
+from tillroll.session import checkpointed
 from tillroll.sources.staging import STAGING_COLUMNS
 from tillroll.sources.storage import TableStore
 from tillroll.sources.tables import read_or_empty
 
-STATE_TABLES = ("description_counts", "country_counts", "headers", "products", "customers", "merged_files")
-FILES_SCHEMA = "file_name string, digest string"
-LINES_SCHEMA = "invoice_no string, stock_code string, quantity int, unit_price decimal(10,2), merge int"
+TABLES = {
+    "description_counts": "stock_code string, description string, n long",
+    "country_counts": "customer_id string, country string, n long",
+    "products": "stock_code string, description string",
+    "customers": "customer_id string, country string",
+    "headers": "invoice_no string, first_text string, customer_id string",
+    "lines": "invoice_no string, stock_code string, quantity int, unit_price decimal(10,2)",
+    "line_violations": "violations long",
+    "merged_files": "file_name string, digest string",
+}
+# Each dimension with the counts behind it, its key and the value counted.
+DIMENSIONS = (
+    ("products", "description_counts", "stock_code", "description"),
+    ("customers", "country_counts", "customer_id", "country"),
+)
 
 
 def _value_counts(kept: DataFrame, key: str, value: str) -> DataFrame:
@@ -69,29 +81,29 @@ class ModelState:
     def version(self) -> int | None:
         return self.store.latest_version()
 
-    def table(self, name: str) -> DataFrame:
-        return self.store.read(name)
-
-    def lines(self, version: int | None = None) -> DataFrame:
+    def _added(self, name: str, version: int | None = None) -> DataFrame:
+        """What the merges of a version (the newest by default) added to a
+        table, with the number of the ``merge``."""
         version = self.version() if version is None else version
-        stored = read_or_empty(self.spark, f"{self.root}/lines", LINES_SCHEMA)
-        # A new initialisation starts a new set of lines.
-        first = self.store.read("line_set", version).first()[0]
-        return stored.where(F.col("merge").between(first, version)).drop("merge")
+        # A new initialisation starts anew.
+        first = self.store.read("first_merge", version).first()[0]
+        rows = read_or_empty(self.spark, f"{self.root}/{name}", TABLES[name] + ", merge int")
+        return rows.where(F.col("merge").between(first, version))
 
-    def invoices(self, headers: DataFrame | None = None) -> DataFrame:
-        headers = self.table("headers") if headers is None else headers
-        return headers.select("invoice_no", strict_timestamp("first_text").alias("invoice_date"), "customer_id")
+    def _newest(self, name: str, key: str, version: int) -> DataFrame:
+        rows = self._added(name, version)
+        values = [c for c in rows.columns if c not in (key, "merge")]
+        return rows.groupBy(key).agg(F.max_by(F.struct(*values), "merge").alias("_v")).select(key, "_v.*")
 
     def model(self, version: int | None = None) -> normalize.CleanModel:
         """The clean tables of a state version (the newest by default)."""
         version = self.version() if version is None else version
-        read = self._reader(version)
+        headers = self._newest("headers", "invoice_no", version)
         return normalize.CleanModel(
-            products=read("products"),
-            customers=read("customers"),
-            invoices=self.invoices(read("headers")),
-            lines=self.lines(version),
+            products=self._newest("products", "stock_code", version),
+            customers=self._newest("customers", "customer_id", version),
+            invoices=headers.select("invoice_no", strict_timestamp("first_text").alias("invoice_date"), "customer_id"),
+            lines=self._added("lines", version).drop("merge"),
         )
 
     def published_model(self) -> normalize.CleanModel:
@@ -103,21 +115,24 @@ class ModelState:
 
     # -- writing -------------------------------------------------------------
 
-    def _reader(self, version: int):
-        def read(name: str) -> DataFrame:
-            return self.spark.read.parquet(self.store.table_path(name, version))
-
-        return read
+    def _write(self, name: str, rows: DataFrame, version: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.root}/{name}/merge={version}")
 
-    def _publish(self, tables: dict[str, DataFrame], new_lines: DataFrame, version: int) -> bool:
-        new_lines.write.mode("overwrite").parquet(f"{self.root}/lines/merge={version}")
-        self.store.write(tables, version)
-        self.store.commit(list(tables), version)
+    def _commit(self, tables: dict[str, DataFrame], first_merge: int, version: int) -> bool:
+        """Adds the tables' new rows as a version; returns whether it is published."""
+        for name, rows in tables.items():
+            self._write(name, rows, version)
+        self.store.write({"first_merge": self.spark.createDataFrame([(first_merge,)], "first long")}, version)
         model = self.model(version)
-        violations = quality.constraint_violations(
-            model.products, model.customers, model.invoices, model.lines, with_line_ids=False
-        ).agg(F.sum("violations")).first()[0] or 0
-        if violations:
+        # Parents never go, so what earlier merges found in their lines stands.
+        new_lines = self._added("lines", version).where(F.col("merge") == version)
+        found = quality.constraint_violations(
+            model.products, model.customers, model.invoices, new_lines, with_line_ids=False
+        ).groupBy((F.col("table_name") == "invoice_lines").alias("in_lines")).agg(F.sum("violations").alias("n"))
+        counts = {row.in_lines: row.n for row in found.collect()}
+        self._write("line_violations", self.spark.createDataFrame([(counts[True],)], TABLES["line_violations"]), version)
+        self.store.commit(["first_merge", *TABLES], version)
+        if counts[False] or self._added("line_violations", version).agg(F.sum("violations")).first()[0]:
             return False
         self.published.commit(["state"], version)
         return True
@@ -127,59 +142,38 @@ class ModelState:
         version; returns whether that version passed the audit."""
         kept = non_cancelled_orders(raw)
         version = self.store.next_version()
-        description_counts = _value_counts(kept, "stock_code", "description")
-        country_counts = _value_counts(kept, "customer_id", "country")
         tables = {
-            "description_counts": description_counts,
-            "country_counts": country_counts,
             "headers": _headers(kept),
-            "products": normalize.build_products(kept),
-            "customers": normalize.build_customers(kept),
-            "merged_files": self.spark.createDataFrame([], FILES_SCHEMA),
-            "line_set": self.spark.createDataFrame([(version,)], "first long"),
+            "lines": normalize.build_invoice_lines(kept),
+            "merged_files": self.spark.createDataFrame([], TABLES["merged_files"]),
         }
-        return self._publish(tables, normalize.build_invoice_lines(kept), version)
+        for name, counts, key, value in DIMENSIONS:
+            tables[counts] = _value_counts(kept, key, value)
+            tables[name] = _winners(tables[counts], key, value)
+        return self._commit(tables, version, version)
 
     def merge(self, new_rows: DataFrame) -> bool:
         """Merge staged rows (eight text columns plus file_name and digest);
         rows of files merged before are skipped.  Returns whether the merged
         version was published (False also when nothing was new)."""
-        done = self.table("merged_files")
-        fresh = new_rows.join(done, ["file_name", "digest"], "left_anti")
-        files = fresh.select("file_name", "digest").distinct().checkpoint(eager=True)
-        if files.isEmpty():
+        done = self._added("merged_files").drop("merge")
+        fresh = checkpointed(new_rows.join(done, ["file_name", "digest"], "left_anti"))
+        if fresh.isEmpty():
             return False
         kept = non_cancelled_orders(fresh.select(*STAGING_COLUMNS))
-        version = self.store.next_version()
-
-        tables = {"line_set": self.table("line_set")}
-        for counts_name, dim_name, key, value in (
-            ("description_counts", "products", "stock_code", "description"),
-            ("country_counts", "customers", "customer_id", "country"),
-        ):
-            old_counts = self.table(counts_name)
-            delta = _value_counts(kept, key, value)
-            touched = delta.select(key).distinct()
-            merged = (
-                old_counts.join(touched, key, "left_semi")
-                .unionByName(delta)
-                .groupBy(key, value)
-                .agg(F.sum("n").alias("n"))
-            )
-            tables[counts_name] = old_counts.join(touched, key, "left_anti").unionByName(merged)
-            tables[dim_name] = (
-                self.table(dim_name).join(touched, key, "left_anti").unionByName(_winners(merged, key, value))
-            )
-
-        old_headers = self.table("headers")
-        delta_headers = _headers(kept)
-        touched = delta_headers.select("invoice_no")
-        merged_headers = (
-            old_headers.join(touched, "invoice_no", "left_semi")
-            .unionByName(delta_headers)
-            .groupBy("invoice_no")
-            .agg(F.min("first_text").alias("first_text"), F.max("customer_id").alias("customer_id"))
-        )
-        tables["headers"] = old_headers.join(touched, "invoice_no", "left_anti").unionByName(merged_headers)
-        tables["merged_files"] = done.unionByName(files)
-        return self._publish(tables, normalize.build_invoice_lines(kept), version)
+        headers = _headers(kept)
+        earlier = self._added("headers").drop("merge").join(headers, "invoice_no", "left_semi")
+        tables = {
+            "headers": earlier.unionByName(headers).groupBy("invoice_no").agg(
+                F.min("first_text").alias("first_text"), F.max("customer_id").alias("customer_id")
+            ),
+            "lines": normalize.build_invoice_lines(kept),
+            "merged_files": fresh.select("file_name", "digest").distinct(),
+        }
+        for name, counts, key, value in DIMENSIONS:
+            tables[counts] = _value_counts(kept, key, value)
+            earlier = self._added(counts).drop("merge").join(tables[counts], key, "left_semi")
+            total = earlier.unionByName(tables[counts]).groupBy(key, value).agg(F.sum("n").alias("n"))
+            tables[name] = _winners(total, key, value)
+        first_merge = self.store.read("first_merge").first()[0]
+        return self._commit(tables, first_merge, self.store.next_version())

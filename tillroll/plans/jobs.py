@@ -3,8 +3,9 @@
 Each job takes ``(spark, data_dir)`` and returns a DataFrame; nothing is
 collected.  The clean model is rebuilt from the raw export on each call,
 and Catalyst prunes it to what the report needs.  Jobs that store tables
-or run streams write under a fresh folder below ``spark.checkpoint.dir``
-and return what they stored; ranking and model jobs checkpoint there.
+or run streams take a ``store``, the folder that they keep from one run to
+the next, and return what it holds; without one they start in a fresh folder
+below ``spark.checkpoint.dir``.  Ranking and model jobs checkpoint there.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from tillroll.operators import (
 )
 from tillroll.operators.cleaning import non_cancelled_orders as _non_cancelled
 from tillroll.plans import incremental, pipelines
-from tillroll.session import scratch_path
+from tillroll.session import checkpointed, scratch_path
 from tillroll.sources import exports, ingest
 from tillroll.sources.staging import conform_staging as conform
 from tillroll.sources.tables import export_files, raw_transactions, read_table, stream_location
@@ -274,10 +275,7 @@ def segment_migration(spark, data_dir):
 # ---- validation ------------------------------------------------------------
 
 def constraint_violations(spark, data_dir):
-    model = clean_model(spark, data_dir)
-    return quality.constraint_violations(
-        model.products, model.customers, model.invoices, normalize.assign_line_ids(model.lines)
-    )
+    return pipelines.audit_export(spark, _raw(spark, data_dir), scratch_path(spark, "audit"))
 
 
 def dependency_violations(spark, data_dir):
@@ -308,13 +306,13 @@ def _distinct_files(spark, data_dir):
     return exports.distinct_export_files(export_files(spark, data_dir))
 
 
-def load_csv_exports(spark, data_dir):
+def load_csv_exports(spark, data_dir, store=None):
     """Stage every distinct CSV export (replacing the previous staging
     table), quarantine records with the wrong field count, and return the
     staged rows as stored."""
-    store = scratch_path(spark, "csv-staging")
+    store = store or scratch_path(spark, "csv-staging")
     files = _distinct_files(spark, data_dir).where(F.col("file_format") == "csv")
-    records = exports.csv_records(files).checkpoint(eager=True)
+    records = checkpointed(exports.csv_records(files))
     exports.staged_csv(records).write.mode("overwrite").parquet(f"{store}/staging")
     bad = records.where(F.col("field_count") != exports.FIELD_COUNT)
     bad.select("file_id", "record_no", F.lit(exports.REASON_FIELD_COUNT).alias("reason")).write.mode(
@@ -323,13 +321,13 @@ def load_csv_exports(spark, data_dir):
     return spark.read.parquet(f"{store}/staging")
 
 
-def load_workbook_exports(spark, data_dir):
+def load_workbook_exports(spark, data_dir, store=None):
     """Stage every distinct workbook export (replacing the previous staging
     table), report workbooks rejected for extra columns, and return the
     staged rows as stored."""
-    store = scratch_path(spark, "workbook-staging")
+    store = store or scratch_path(spark, "workbook-staging")
     files = _distinct_files(spark, data_dir).where(F.col("file_format") == "xlsx")
-    records = exports.workbook_records(files).checkpoint(eager=True)
+    records = checkpointed(exports.workbook_records(files))
     staged = exports.staged_workbook(records).withColumnRenamed("record_no", "row_no")
     staged.write.mode("overwrite").parquet(f"{store}/staging")
     records.where(~F.col("workbook_ok")).select(
@@ -343,18 +341,18 @@ def quarantine_export_rows(spark, data_dir):
     return exports.quarantine(exports.csv_records(files), exports.workbook_records(files))
 
 
-def incremental_export_load(spark, data_dir):
+def incremental_export_load(spark, data_dir, store=None):
     """Offer every export file to the exactly-once loader and return the
     staging history (offering them again would load nothing)."""
-    store = scratch_path(spark, "export-store")
+    store = store or scratch_path(spark, "export-store")
     ingest.ingest_exports(spark, export_files(spark, data_dir), store)
     return ingest.staging_history(spark, store)
 
 
-def stream_export_ingest(spark, data_dir):
+def stream_export_ingest(spark, data_dir, store=None):
     """Ingest the export files as a stream with a checkpoint (a restart
     resumes from it) and return the staging history."""
-    store = scratch_path(spark, "export-stream")
+    store = store or scratch_path(spark, "export-stream")
     folder, pattern = stream_location(spark, data_dir, "export_files")
     query = ingest.stream_exports(spark, folder, f"{store}/store", f"{store}/checkpoint", glob=pattern)
     query.awaitTermination()
@@ -377,46 +375,48 @@ def conform_staging(spark, data_dir):
     return conform(read_table(spark, data_dir, "raw_transactions"))
 
 
-def refresh_tables(spark, data_dir):
-    return pipelines.refresh_tables(spark, _raw(spark, data_dir), scratch_path(spark, "warehouse"))
+def refresh_tables(spark, data_dir, store=None):
+    return pipelines.refresh_tables(spark, _raw(spark, data_dir), store or scratch_path(spark, "warehouse"))
 
 
-def migrate_clean_model(spark, data_dir):
-    counts, _published = pipelines.migrate_clean_model(spark, _raw(spark, data_dir), scratch_path(spark, "warehouse"))
+def migrate_clean_model(spark, data_dir, store=None):
+    store = store or scratch_path(spark, "warehouse")
+    counts, _published = pipelines.migrate_clean_model(spark, _raw(spark, data_dir), store)
     return counts
 
 
-def full_refresh_run(spark, data_dir):
-    return pipelines.full_refresh_run(spark, _raw(spark, data_dir), scratch_path(spark, "warehouse"))
+def full_refresh_run(spark, data_dir, store=None):
+    return pipelines.full_refresh_run(spark, _raw(spark, data_dir), store or scratch_path(spark, "warehouse"))
 
 
 def publish_views(spark, data_dir):
     return pipelines.publish_views(spark, _raw(spark, data_dir))
 
 
-def upsert_customers(spark, data_dir):
+def upsert_customers(spark, data_dir, store=None):
     published = read_table(spark, data_dir, "published_customers")
     return pipelines.merge_customers(
-        spark, _raw(spark, data_dir), published, scratch_path(spark, "customers"), UPSERT_RUN_TIME
+        spark, _raw(spark, data_dir), published, store or scratch_path(spark, "customers"), UPSERT_RUN_TIME
     )
 
 
-def upsert_products(spark, data_dir):
+def upsert_products(spark, data_dir, store=None):
     published = read_table(spark, data_dir, "published_products")
     return pipelines.merge_products(
-        spark, _raw(spark, data_dir), published, scratch_path(spark, "products"), UPSERT_RUN_TIME
+        spark, _raw(spark, data_dir), published, store or scratch_path(spark, "products"), UPSERT_RUN_TIME
     )
 
 
-def incremental_model_merge(spark, data_dir):
-    """Build the model state from the raw export, stage the export files,
-    merge their well-formed records into the state (merging them again
-    would change nothing) and report the clean tables' row counts."""
-    state = incremental.ModelState(spark, scratch_path(spark, "model-state"))
-    state.initialize(_raw(spark, data_dir))
-    store = scratch_path(spark, "export-store")
-    ingest.ingest_exports(spark, export_files(spark, data_dir), store)
-    new_rows = ingest.staging_history(spark, store, with_digest=True).where(exports.record_failure().isNull())
+def incremental_model_merge(spark, data_dir, store=None):
+    """Build the model state from the raw export if the store has none, stage
+    the export files, merge their well-formed records into the state (merging
+    them again changes nothing) and report the clean tables' row counts."""
+    store = store or scratch_path(spark, "model-state")
+    state = incremental.ModelState(spark, f"{store}/model")
+    if state.version() is None:
+        state.initialize(_raw(spark, data_dir))
+    ingest.ingest_exports(spark, export_files(spark, data_dir), f"{store}/exports")
+    new_rows = ingest.staging_history(spark, f"{store}/exports", with_digest=True).where(exports.record_failure().isNull())
     state.merge(new_rows)
     return state.row_counts()
 
@@ -428,11 +428,11 @@ MODEL_CUTOFF = datetime.datetime(2024, 9, 1, 0, 0, 0)
 
 
 def repeat_purchase_model(spark, data_dir):
-    return learning.repeat_purchase_model(clean_model(spark, data_dir), MODEL_CUTOFF, horizon_days=90)
+    return learning.repeat_purchase_model(_raw(spark, data_dir), MODEL_CUTOFF, horizon_days=90)
 
 
 def customer_spend_forecast(spark, data_dir):
-    return learning.customer_spend_forecast(clean_model(spark, data_dir), MODEL_CUTOFF, months=3)
+    return learning.customer_spend_forecast(_raw(spark, data_dir), MODEL_CUTOFF, months=3)
 
 
 def rfm_kmeans_clusters(spark, data_dir):
@@ -442,36 +442,36 @@ def rfm_kmeans_clusters(spark, data_dir):
 # ---- streaming monitors ----------------------------------------------------
 
 
-def _monitor(spark, data_dir, name):
+def _monitor(spark, data_dir, name, store):
     """Run a monitor over the raw export read as a stream until the
     available rows are processed (a restart resumes from its checkpoint),
     and read its result."""
-    root = scratch_path(spark, f"stream-{name}")
+    root = store or scratch_path(spark, f"stream-{name}")
     folder, pattern = stream_location(spark, data_dir, "raw_transactions")
     monitors.run_monitor(spark, name, monitors.export_stream(spark, folder, pattern), root)
     return monitors.read_monitor(spark, name, root)
 
 
-def streaming_monthly_revenue(spark, data_dir):
-    return _monitor(spark, data_dir, "monthly_revenue")
+def streaming_monthly_revenue(spark, data_dir, store=None):
+    return _monitor(spark, data_dir, "monthly_revenue", store)
 
 
-def streaming_cancellation_monitor(spark, data_dir):
-    return _monitor(spark, data_dir, "cancellations")
+def streaming_cancellation_monitor(spark, data_dir, store=None):
+    return _monitor(spark, data_dir, "cancellations", store)
 
 
-def streaming_first_purchase(spark, data_dir):
-    return _monitor(spark, data_dir, "first_purchase")
+def streaming_first_purchase(spark, data_dir, store=None):
+    return _monitor(spark, data_dir, "first_purchase", store)
 
 
-def streaming_rfm_state(spark, data_dir):
-    return _monitor(spark, data_dir, "rfm_state")
+def streaming_rfm_state(spark, data_dir, store=None):
+    return _monitor(spark, data_dir, "rfm_state", store)
 
 
-def streaming_duplicate_line_drop(spark, data_dir):
+def streaming_duplicate_line_drop(spark, data_dir, store=None):
     """Distinct rows with their copy counts; each distinct row is also
     emitted once, in the micro-batch where it first arrives."""
-    return _monitor(spark, data_dir, "row_copies")
+    return _monitor(spark, data_dir, "row_copies", store)
 
 
 __all__ = [

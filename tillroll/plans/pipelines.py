@@ -67,6 +67,30 @@ def audit(store: TableStore, version: int) -> DataFrame:
     return quality.constraint_violations(read("products"), read("customers"), read("invoices"), read("invoice_lines"))
 
 
+def audit_export(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
+    """Build the four clean tables once, as an uncommitted version of the
+    store, and audit them there."""
+    store = TableStore(spark, root)
+    version = store.next_version()
+    store.write(model_tables(raw), version)
+    return audit(store, version)
+
+
+def stored_model(spark: SparkSession, root: str, version: int | None = None) -> normalize.CleanModel:
+    """The clean model as stored by a refresh, migration or full run: its
+    newest published version by default.  Every report that takes a model runs
+    on it without reading the raw export again."""
+    store = TableStore(spark, root)
+    version = store.latest_version() if version is None else version
+    if version is None:
+        raise LookupError(f"no published model in {root}")
+    read = _reader(store, version)
+    return normalize.CleanModel(
+        products=read("products"), customers=read("customers"), invoices=read("invoices"),
+        lines=read("invoice_lines").drop("line_id"),
+    )
+
+
 def migrate_clean_model(spark: SparkSession, raw: DataFrame, root: str) -> tuple[DataFrame, bool]:
     """Build, number, audit and publish the four clean tables.
 
@@ -129,15 +153,7 @@ def full_refresh_run(spark: SparkSession, raw: DataFrame, root: str) -> DataFram
     violations = audit(store, version).agg(F.sum("violations")).first()[0] or 0
     if violations == 0:
         store.commit(("staging", *MODEL_TABLES), version)
-    read = _reader(store, version)
-    staged = read("staging")
-    model = normalize.CleanModel(
-        products=read("products"),
-        customers=read("customers"),
-        invoices=read("invoices"),
-        lines=read("invoice_lines").drop("line_id"),
-    )
-    frames = view_frames(staged, model)
+    frames = view_frames(_reader(store, version)("staging"), stored_model(spark, root, version))
     if violations == 0:
         register_views(frames)
     tables = _counts(spark, store, ("staging", *MODEL_TABLES), version, label="object_name")
@@ -155,11 +171,19 @@ def publish_dimension(spark: SparkSession, merged: DataFrame, root: str, name: s
     return spark.read.parquet(store.table_path(name, version))
 
 
+def _last_published(spark: SparkSession, first: DataFrame, root: str, name: str) -> DataFrame:
+    """The dimension as the last merge left it; ``first`` before any merge."""
+    store = TableStore(spark, root)
+    return first if store.latest_version() is None else store.read(name).drop("change")
+
+
 def merge_customers(spark, raw: DataFrame, published: DataFrame, root: str, run_time: _dt.datetime) -> DataFrame:
+    published = _last_published(spark, published, root, "customers")
     merged = upsert_customers(published, normalize.build_model(raw).customers, run_time)
     return publish_dimension(spark, merged, root, "customers")
 
 
 def merge_products(spark, raw: DataFrame, published: DataFrame, root: str, run_time: _dt.datetime) -> DataFrame:
+    published = _last_published(spark, published, root, "products")
     merged = upsert_products(published, normalize.build_model(raw).products, run_time)
     return publish_dimension(spark, merged, root, "products")

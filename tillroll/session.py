@@ -7,7 +7,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every tillroll session wants: adaptive execution for runtime
 # coalescing / skew splitting, zoneless timestamps, no web UI.
@@ -70,14 +70,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """The rows of ``frame``, computed once and kept in the shared folder."""
+    checkpoint_root(frame.sparkSession)
+    return frame.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder under the shared checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tillroll/{name}-{uuid.uuid4().hex[:12]}"
 
 
-
-
 def ship_by_value(module_name: str) -> None:
     """Let Python workers run functions of ``module_name`` without the
     package installed on them: its functions are pickled by value."""

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import checkpointed
 from tillroll.sources import exports
 from tillroll.sources.staging import STAGING_COLUMNS
 from tillroll.sources.tables import read_or_empty
@@ -48,8 +49,8 @@ def staged_exports(files: DataFrame) -> DataFrame:
     quarantined records: (file_id, record_no, 8 text columns) and
     (file_id, record_no, reason).  The parsed records are checkpointed once
     so both outputs come from a single parse."""
-    csv_recs = exports.csv_records(files).checkpoint(eager=True)
-    book_recs = exports.workbook_records(files).checkpoint(eager=True)
+    csv_recs = checkpointed(exports.csv_records(files))
+    book_recs = checkpointed(exports.workbook_records(files))
     staged = exports.staged_csv(csv_recs).unionByName(exports.staged_workbook(book_recs))
     return staged, exports.quarantine(csv_recs, book_recs)
 

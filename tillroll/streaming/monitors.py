@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import day_of, month_start, year_month_text
 from tillroll.functions.money import round2
-from tillroll.operators.cleaning import is_cancellation, is_kept, require_parsable, typed
+from tillroll.operators.cleaning import has_positive_price, is_cancellation, is_kept, require_parsable, typed
 from tillroll.sources.staging import STAGING_COLUMNS, STAGING_SCHEMA
 from tillroll.streaming.sinks import compact, current_state, run_update_stream
 
@@ -42,7 +42,7 @@ def _strict(stream: DataFrame) -> DataFrame:
 
 def _qualifying(stream: DataFrame) -> DataFrame:
     return _strict(stream).where(
-        is_kept() & F.col("customer_id").isNotNull() & (F.col("qty") > 0) & (F.col("price") > 0)
+        is_kept() & F.col("customer_id").isNotNull() & (F.col("qty") > 0) & has_positive_price()
     )
 
 
@@ -92,8 +92,10 @@ FIRST_PURCHASE_STATE = "customer_id string, first_purchase_at timestamp_ntz, fir
 
 
 def first_purchase_updates(stream: DataFrame) -> DataFrame:
-    rows = _strict(stream).where(is_kept() & F.col("customer_id").isNotNull() & F.col("ts").isNotNull())
-    first = rows.groupBy("customer_id").agg(F.min(F.struct("ts", "invoice_no")).alias("_first"))
+    """Customers whose rows all lack a date have no first purchase yet."""
+    rows = _strict(stream).where(is_kept() & F.col("customer_id").isNotNull())
+    dated = F.when(F.col("ts").isNotNull(), F.struct("ts", "invoice_no"))
+    first = rows.groupBy("customer_id").agg(F.min(dated).alias("_first"))
     return first.select(
         "customer_id",
         F.col("_first.ts").alias("first_purchase_at"),
@@ -123,15 +125,13 @@ def row_copies_updates(stream: DataFrame) -> DataFrame:
     )
 
 
-def distinct_row_writer(changelog: str, emitted: str):
-    """Write each micro-batch's copy counts to the changelog and append the
-    rows first seen in that batch to the emitted stream of distinct rows;
-    both outputs are overwritten if the batch is replayed."""
+def distinct_row_writer(changelog: str):
+    """Write each micro-batch's copy counts to the changelog, marking the rows
+    first seen in that batch; a replayed batch overwrites its own output."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*STAGING_COLUMNS, "copies").write.mode("overwrite").parquet(f"{changelog}/batch={int(batch_id)}")
-        fresh = batch.where(F.col("_first_seen") == F.col("_last_seen")).select(*STAGING_COLUMNS)
-        fresh.write.mode("overwrite").parquet(f"{emitted}/batch={int(batch_id)}")
+        is_new = (F.col("_first_seen") == F.col("_last_seen")).alias("is_new")
+        batch.select(*STAGING_COLUMNS, "copies", is_new).write.mode("overwrite").parquet(f"{changelog}/batch={int(batch_id)}")
 
     return write
 
@@ -174,8 +174,7 @@ def run_monitor(spark: SparkSession, name: str, stream: DataFrame, root: str):
     updates, _keys, _schema, _view = MONITORS[name]
     changelog, checkpoint = f"{root}/{name}/changelog", f"{root}/{name}/checkpoint"
     if name == "row_copies":
-        writer = distinct_row_writer(changelog, f"{root}/{name}/distinct_rows")
-        return run_update_stream(updates(stream), changelog, checkpoint, writer)
+        return run_update_stream(updates(stream), changelog, checkpoint, distinct_row_writer(changelog))
     return run_update_stream(updates(stream), changelog, checkpoint)
 
 
@@ -186,9 +185,9 @@ def compact_monitor(spark: SparkSession, name: str, root: str) -> int | None:
 
 
 def emitted_distinct_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The stream of distinct rows emitted by the row_copies monitor."""
-    schema = ", ".join(f"{c} string" for c in STAGING_COLUMNS)
-    return spark.read.schema(schema).parquet(f"{root}/row_copies/distinct_rows")
+    """Every distinct row once, from the batch in which row_copies first saw it."""
+    log = spark.read.schema(ROW_COPIES_STATE + ", is_new boolean, batch long").parquet(f"{root}/row_copies/changelog")
+    return log.where("is_new").select(*STAGING_COLUMNS)
 
 
 def read_monitor(spark: SparkSession, name: str, root: str) -> DataFrame:
