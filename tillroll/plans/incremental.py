@@ -115,8 +115,11 @@ class ModelState:
 
     # -- writing -------------------------------------------------------------
 
-    def _write(self, name: str, rows: DataFrame, version: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.root}/{name}/merge={version}")
+    def _write(self, name: str, rows: DataFrame, version: int) -> DataFrame:
+        """The rows as stored."""
+        path = f"{self.root}/{name}/merge={version}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(TABLES[name]).parquet(path)
 
     def _commit(self, tables: dict[str, DataFrame], first_merge: int, version: int) -> bool:
         """Adds the tables' new rows as a version; returns whether it is published."""
@@ -148,8 +151,7 @@ class ModelState:
             "merged_files": self.spark.createDataFrame([], TABLES["merged_files"]),
         }
         for name, counts, key, value in DIMENSIONS:
-            tables[counts] = _value_counts(kept, key, value)
-            tables[name] = _winners(tables[counts], key, value)
+            tables[name] = _winners(self._write(counts, _value_counts(kept, key, value), version), key, value)
         return self._commit(tables, version, version)
 
     def merge(self, new_rows: DataFrame) -> bool:
@@ -161,6 +163,7 @@ class ModelState:
         if fresh.isEmpty():
             return False
         kept = non_cancelled_orders(fresh.select(*STAGING_COLUMNS))
+        version = self.store.next_version()
         headers = _headers(kept)
         earlier = self._added("headers").drop("merge").join(headers, "invoice_no", "left_semi")
         tables = {
@@ -171,9 +174,9 @@ class ModelState:
             "merged_files": fresh.select("file_name", "digest").distinct(),
         }
         for name, counts, key, value in DIMENSIONS:
-            tables[counts] = _value_counts(kept, key, value)
-            earlier = self._added(counts).drop("merge").join(tables[counts], key, "left_semi")
-            total = earlier.unionByName(tables[counts]).groupBy(key, value).agg(F.sum("n").alias("n"))
+            new = self._write(counts, _value_counts(kept, key, value), version)
+            earlier = self._added(counts).drop("merge").join(new, key, "left_semi")
+            total = earlier.unionByName(new).groupBy(key, value).agg(F.sum("n").alias("n"))
             tables[name] = _winners(total, key, value)
         first_merge = self.store.read("first_merge").first()[0]
-        return self._commit(tables, first_merge, self.store.next_version())
+        return self._commit(tables, first_merge, version)
