@@ -46,18 +46,18 @@ def test_approximate_tiles_differ_only_near_boundaries(spark):
     df = spark.createDataFrame(_rows(n, 9), "id string, v int, s string")
     exact = global_positions(df, [F.asc("v"), F.asc("id")], "pos")
     exact = exact.withColumn("t", tile_of(F.col("pos"), F.lit(n), 5)).select("id", "pos", "t")
-    approx = approximate_tiles(df, [F.col("v"), F.col("id")], "a", total=n, sample_size=5000).select("id", "a")
+    approx = approximate_tiles(df, "id", [("a", "v")]).select("id", "a")
     joined = exact.join(approx, "id").collect()
     starts = [k * n // 5 for k in range(1, 5)]
     assert all(abs(r.t - r.a) <= 1 for r in joined)
     off = [r for r in joined if r.t != r.a]
-    assert all(min(abs(r.pos - b) for b in starts) <= 0.03 * n for r in off)
+    assert all(min(abs(r.pos - b) for b in starts) <= 0.001 * n for r in off)
 
 
-def test_approximate_tiles_are_exact_when_the_sample_is_everything(spark):
+def test_approximate_tiles_of_a_small_table_are_exact(spark):
     df = spark.createDataFrame(_rows(3000, 4), "id string, v int, s string")
     exact = exact_tiles(df, [F.asc("v"), F.asc("id")], "t").select("id", "t")
-    approx = approximate_tiles(df, [F.col("v"), F.col("id")], "t", total=3000).select("id", "t")
+    approx = approximate_tiles(df, "id", [("t", "v")]).select("id", "t")
     assert sorted(exact.collect()) == sorted(approx.collect())
 
 
