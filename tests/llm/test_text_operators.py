@@ -216,3 +216,46 @@ def test_contexts_of_known_data_reveal_other_identifiers(spark):
     clean = by_id(personal_data.redact_personal_data(frame))
     assert clean[8].text == "also my contact [CONTEXT], please" and clean[0].text == "write to my contact [EMAIL] now"
     assert clean[9].text == texts[9] and clean[10].text is None and clean[9].n_words == "x"
+
+
+def with_known_contacts(texts):
+    # Made-up names and addresses.
+    known = [f"write to my contact {name}@mail.example now" for name in ("ann", "bo", "cy", "di", "ed", "flo", "gus", "hal")]
+    return [*known, *texts]
+
+
+def test_many_unseen_identifiers_do_not_speak_against_their_pattern(spark):
+    unseen = [f"also my contact 55{i}0{i}17, please" for i in range(10, 40)]
+    # Two numbers that are common elsewhere follow the pattern too.
+    clean = [f"the order number 77{i}0{i} is paid" for i in range(10, 30)] + ["my contact 10000", "my contact 20000"]
+    clean += [f"{word} costs 10000 or {word} makes 20000" for word in ("tea", "rice", "salt", "corn", "milk", "soap", "wool", "silk")]
+    found = by_id(personal_data.find_personal_data(documents(spark, with_known_contacts(unseen + clean))))
+    assert [found[8 + i].spans for i in range(30)] == ["context:16:25"] * 30
+    assert {found[38 + i].spans for i in range(len(clean))} == {""}
+
+
+def test_numbers_that_are_common_elsewhere_speak_against_a_pattern(spark):
+    # Made-up addresses.
+    mixed = [f"see invoice total {name}@mail.example" for name in ("ann", "bo", "cy")] + ["see invoice total 987654"]
+    mixed += [f"see invoice total {n}0000" for n in range(1, 7)] + [f"{word} costs {n}0000" for n in range(1, 7) for word in ("tea", "rice", "salt", "corn", "milk", "soap")]
+    assert by_id(personal_data.find_personal_data(documents(spark, mixed)))[3].spans == ""
+
+
+def test_identifiers_of_any_form_are_found_by_context(spark):
+    forms = ["jane_doe", "AB-1234", "123 45 6789", "Quillfeather", "x7"]
+    texts = with_known_contacts([f"also my contact {form}, please" for form in forms])
+    # Common words after the pattern are no identifiers.
+    texts += ["my contact is away", *(f"the {word} is here and the {word} is there" for word in ("cat", "dog", "cow"))]
+    frame = documents(spark, texts)
+    found = by_id(personal_data.find_personal_data(frame))
+    assert [found[8 + i].spans for i in range(5)] == [f"context:16:{16 + len(form)}" for form in forms]
+    assert {found[i].spans for i in range(13, 17)} == {""}
+    clean = by_id(personal_data.redact_personal_data(frame))
+    assert {clean[8 + i].text for i in range(5)} == {"also my contact [CONTEXT], please"}
+
+
+def test_found_identifiers_lead_to_further_patterns(spark):
+    # Made-up identifiers that stand after a second pattern as well.
+    texts = [text for i in range(5) for text in (f"my contact id_{i}x", f"please ask for id_{i}x")] + ["please ask for id_99"]
+    found = by_id(personal_data.find_personal_data(documents(spark, with_known_contacts(texts))))
+    assert found[18].spans == "context:15:20" and found[9].spans == "context:15:20"

@@ -1,10 +1,12 @@
 """Personal data found by form, and by the contexts in which it appears.
 
 Addresses, card and telephone numbers have forms of their own.  They are the
-seeds: the two words before them are patterns, and a pattern that mostly
-introduces known personal data introduces it elsewhere too, whatever its form.
-Patterns and the identifiers they introduce form a graph that Spark scores in
-a few rounds; only short contexts are shuffled for it, never texts.
+seeds: the two words before them are patterns, and a pattern that introduces
+known personal data introduces it elsewhere too, whatever its form.  What speaks
+against a pattern are tokens that mostly stand elsewhere, such as common words;
+a token seen nowhere else says nothing about it.  Tokens so found lead to further
+patterns in a few rounds.  Each round reads the texts again for the tokens in
+question, so only short contexts are shuffled, never texts.
 """
 
 from __future__ import annotations
@@ -12,8 +14,10 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -24,9 +28,14 @@ from tillroll.session import scratch_path
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
-# A pattern counts from this trust in its identifiers, all in all and on average.
-LEAST_TRUST = 3.0
+# A pattern comes into question from so many distinct identifiers.  It counts if
+# they are this share of them and the tokens against it: first for tokens with
+# digits, where only such tokens speak against it, then for others, where all do.
+LEAST_TRUSTED = 3
 LEAST_CONFIDENCE = 0.8
+LEAST_CONFIDENCE_IN_WORDS = 0.5
+# A token is an identifier if this share of its places follows such patterns.
+LEAST_SHARE = 0.2
 
 # The optional address after a whole run of name characters keeps the search
 # linear in the text: a run without one is passed over at once.
@@ -34,10 +43,13 @@ _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_NUMBERED = re.compile(r"[0-9]\S*")
+# Numbers in groups count as one token.
+_TOKEN = re.compile(r"[(]?[0-9][0-9()./-]*+(?: [(]?[0-9][0-9()./-]*+)+(?!\w)|\S+")
+_DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"[^\W\d_]+")
 _CONTEXT_CHARACTERS = 60
-_LEAST_DIGITS, _MOST_CHARACTERS = 5, 40
+_FILTER_BITS = 24
+_COUNTS_AT_ONCE = 200_000
 
 
 def _digits(text: str) -> str:
@@ -65,35 +77,49 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _in_context(text: str, start: int, end: int, known: bool) -> dict | None:
+def _number(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.lower().encode("utf-8")) - 2**63
+
+
+def _pattern(text: str, start: int) -> int | None:
+    """The number of the two words before a place, if there are two nearby."""
     words = _WORD.findall(text[max(0, start - _CONTEXT_CHARACTERS) : start])[-2:]
-    if len(words) < 2:
-        return None
-    identifier = xxhash.xxh64_intdigest(text[start:end].lower().encode("utf-8")) - 2**63
-    return {"start": start, "end": end, "pattern": " ".join(words).lower(), "identifier": identifier, "known": known}
-
-
-def _contexts(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """Known personal data and other tokens with digits, each with the words
-    before it."""
-    found = [_in_context(text, start, end, True) for _, start, end in spans]
-    taken = merged((start, end) for _, start, end in spans)
-    passed = 0
-    for match in _NUMBERED.finditer(text):
+    return _number(" ".join(words)) if len(words) == 2 else None
+
+
+def _tokens(text: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """(start, end, has digits, two words before) of the tokens outside the data
+    known by form, without the punctuation around them.
+
+    A token without digits follows words only directly, one with digits also
+    after other numbers, as in a list; else the words are empty.
+    """
+    taken = merged((start, end) for _, start, end in base_spans(text))
+    first = last = ""
+    direct = False
+    for match in _TOKEN.finditer(text):
         start, end = match.span()
-        low = max(passed, start - _MOST_CHARACTERS)
-        while start > low and not text[start - 1].isspace():
-            start -= 1
-        passed = end
-        while start < end and not text[start].isalnum():
-            start += 1
-        while end > start and not text[end - 1].isalnum():
-            end -= 1
-        if end - start <= _MOST_CHARACTERS and len(_digits(text[start:end])) >= _LEAST_DIGITS:
+        token = match[0]
+        numbered, after, words = False, direct, (first, last)
+        if token.isalpha():
+            first, last, direct = last, token, True
+        else:
+            while start < end and not text[start].isalnum():
+                start += 1
+            while end > start and not text[end - 1].isalnum():
+                end -= 1
+            if start == end:
+                continue
+            numbered = _DIGIT.search(text, start, end) is not None
+            after = direct or numbered
+            first, last = [first, last, *_WORD.findall(token)][-2:]
+            direct = text[end - 1].isalpha()
+        if taken:
             before = bisect_left(taken, (end,)) - 1
-            if before < 0 or taken[before][1] <= start:
-                found.append(_in_context(text, start, end, False))
-    return [x for x in found if x]
+            if before >= 0 and taken[before][1] > start:
+                direct = False
+                continue
+        yield start, end, numbered, *(words if after else ("", ""))
 
 
 def _extract() -> Callable[[Iterator[str]], Iterable[tuple]]:
@@ -101,33 +127,146 @@ def _extract() -> Callable[[Iterator[str]], Iterable[tuple]]:
         spans = base_spans(text)
         base = ",".join(f"{KINDS[kind]}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(kind == k for kind, _, _ in spans) for k in range(len(KINDS))]
-        return (*counts, hashlib.sha256(base.encode()).hexdigest(), base, _contexts(text, spans))
+        contexts = [{"pattern": _pattern(text, start), "identifier": _number(text[start:end])} for _, start, end in spans]
+        return (*counts, hashlib.sha256(base.encode()).hexdigest(), base, [x for x in contexts if x["pattern"] is not None])
 
     return lambda texts: map(one, texts)
 
 
-def trusted_patterns(contexts: DataFrame) -> DataFrame:
-    """Patterns that introduce personal data, from (pattern, identifier, known).
+class _Filter:
+    """A bitmap of fixed size that has a bit set for every number in a column,
+    and by chance for a few others, which a join must remove."""
 
-    An identifier is trusted fully if known, else as far as the best accepted
-    pattern before it; a pattern's confidence is the mean trust of its distinct
-    identifiers.  Each round spreads trust one step further.
-    """
-    edges = contexts.groupBy("pattern", "identifier").agg(F.max("known").cast("double").alias("known")).checkpoint()
-    identifiers = edges.groupBy("identifier").agg(F.max("known").alias("trust"))
-    for turn in range(ROUNDS):
-        patterns = (
-            edges.join(identifiers, "identifier").groupBy("pattern")
-            .agg(F.sum("trust").alias("total"), F.avg("trust").alias("confidence"))
-            .where((F.col("total") >= LEAST_TRUST) & (F.col("confidence") >= LEAST_CONFIDENCE))
-            .select("pattern", "confidence").checkpoint()
+    def __init__(self, numbers: DataFrame) -> None:
+        slot = F.col(numbers.columns[0]).bitwiseAND(F.lit(2**_FILTER_BITS - 1))
+        parts = (
+            numbers.select(F.shiftright(slot, 15).alias("part"), slot.bitwiseAND(F.lit(32767)).alias("bit"))
+            .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()
         )
-        if turn < ROUNDS - 1:
-            identifiers = (
-                edges.join(patterns, "pattern", "left").groupBy("identifier")
-                .agg(F.greatest(F.max("known"), F.coalesce(F.max("confidence"), F.lit(0.0))).alias("trust"))
-            )
-    return patterns
+        self.parts = {row.part: bytes(row.bits) for row in parts}
+
+    def __bool__(self) -> bool:
+        return bool(self.parts)
+
+    def opened(self) -> Callable[[int], bool]:
+        bits = np.zeros((2 ** (_FILTER_BITS - 15), 4096), dtype=np.uint8)
+        for part, value in self.parts.items():
+            bits[part] = np.frombuffer(value, dtype=np.uint8)
+        table, mask = bits.tobytes(), 2**_FILTER_BITS - 1
+        return lambda number: table[(number & mask) >> 3] >> (number & 7) & 1 == 1
+
+
+def _places(documents: DataFrame, numbers: DataFrame, column: str) -> DataFrame:
+    """The tokens whose ``column``, pattern or identifier, is among the numbers."""
+    chosen = _Filter(numbers)
+
+    def make() -> Callable[[Iterator[str]], Iterable[tuple]]:
+        has = chosen.opened()
+
+        def one(text: str) -> tuple:
+            found = []
+            for start, end, numbered, first, last in _tokens(text) if chosen else ():
+                if first and has(_number(text[start:end] if column == "identifier" else f"{first} {last}")):
+                    pattern = _pattern(text, start)
+                    if pattern is not None:
+                        found.append({"start": start, "end": end, "pattern": pattern, "identifier": _number(text[start:end]), "numbered": numbered})
+            return (found,)
+
+        return lambda texts: map(one, texts)
+
+    places = annotate(
+        documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), make,
+        "places array<struct<start: long, end: long, pattern: long, identifier: long, numbered: boolean>>", keep=("doc_id", "text_hash"),
+    )
+    return places.select("doc_id", "text_hash", F.inline("places")).join(numbers, column, "left_semi")
+
+
+def _frequencies(documents: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """How often each of the identifiers stands in the texts, wherever it is."""
+    chosen = _Filter(identifiers)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        has, counts = chosen.opened(), Counter()
+
+        def batch_of() -> pa.RecordBatch:
+            kept = [(n, c) for n, c in ((_number(token), c) for token, c in counts.items()) if has(n)]
+            counts.clear()
+            return pa.RecordBatch.from_arrays([pa.array([x[i] for x in kept], pa.int64()) for i in (0, 1)], names=["identifier", "places"])
+
+        for batch in batches:
+            for value in batch.column(0):
+                text = value.as_py() or ""
+                counts.update(text[start:end] for start, end, *_ in _tokens(text))
+                if len(counts) >= _COUNTS_AT_ONCE:
+                    yield batch_of()
+        yield batch_of()
+
+    return documents.select("text").mapInArrow(count, "identifier long, places long").groupBy("identifier").agg(F.sum("places").alias("places"))
+
+
+def _scored(known: DataFrame, trusted: DataFrame, places: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """The places that hold identifiers, of those after the patterns in question.
+
+    ``known`` and ``trusted`` are distinct (pattern, identifier) pairs: of the
+    data known by form, and of what was found by context so far.  A pattern with
+    enough known data is refused only for tokens that speak against it: those
+    that mostly stand elsewhere or also follow a refused pattern.  Any other
+    pattern rests on what was found, so its unseen tokens speak against it too.
+    """
+    pairs = places.groupBy("pattern", "identifier", "numbered").agg(F.count("*").alias("n"))
+    pairs = pairs.join(trusted.withColumn("held", F.lit(1)), ["pattern", "identifier"], "left").checkpoint()
+    patterns = (
+        pairs.groupBy("pattern").agg(F.count("*").alias("tokens"), F.count("held").alias("held"))
+        .join(known.groupBy("pattern").agg(F.count("*").alias("known")), "pattern", "left").na.fill(0, ["known"])
+        .select("pattern", "known", (F.col("known") >= LEAST_TRUSTED).alias("seed"), F.expr(f"held + known >= {LEAST_CONFIDENCE} * (tokens + known)").alias("held_up"))
+    )
+    pairs = pairs.drop("held").join(patterns, "pattern").checkpoint()
+    against = (
+        pairs.groupBy("identifier").agg(F.expr("coalesce(sum(n) filter (where seed or held_up), 0)").alias("near"), F.expr("bool_or(not seed and not held_up)").alias("refused"))
+        .join(frequencies, "identifier").where(F.col("refused") | (F.col("near") < LEAST_SHARE * F.col("places"))).select("identifier", F.lit(1).alias("against"))
+    )
+    verdicts = pairs.join(against, "identifier", "left").groupBy("pattern", "known", "seed", "held_up").agg(
+        F.count("against").alias("all"), F.expr("count(against) filter (where numbered)").alias("numbers")
+    ).select(
+        "pattern",
+        F.expr(f"if(seed, known >= {LEAST_CONFIDENCE} * (known + numbers), held_up)").alias("for_numbers"),
+        F.expr(f"if(seed, known >= {LEAST_CONFIDENCE_IN_WORDS} * (known + all), held_up)").alias("for_words"),
+    )
+    accepted = pairs.join(verdicts, "pattern").where("if(numbered, for_numbers, for_words)").select("pattern", "identifier", "n").checkpoint()
+    found = (
+        accepted.groupBy("identifier").agg(F.sum("n").alias("n")).join(frequencies, "identifier")
+        .where(F.col("n") >= LEAST_SHARE * F.col("places")).select("identifier")
+    )
+    return places.join(accepted.join(found, "identifier", "left_semi"), ["pattern", "identifier"], "left_semi")
+
+
+def found_by_context(documents: DataFrame, known: DataFrame) -> DataFrame:
+    """Places of identifiers that show by their contexts, from the distinct
+    (pattern, identifier) pairs of the data known by form."""
+    trusted = known
+    patterns = known.select("pattern").limit(0)
+    places = frequencies = found = before = None
+    for _ in range(ROUNDS):
+        state = trusted.agg(F.count("*"), F.bit_xor(F.xxhash64("pattern", "identifier"))).first()
+        if state == before:
+            break
+        before = state
+        enough = trusted.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_TRUSTED).select("pattern")
+        # Patterns once in question stay so, as a refused one speaks against others.
+        new = enough.join(patterns, "pattern", "left_anti").checkpoint()
+        if places is None or not new.isEmpty():
+            patterns = patterns.unionByName(new)
+            more = _places(documents, new, "pattern").checkpoint()
+            places = more if places is None else places.unionByName(more)
+            if more.isEmpty():
+                return places if found is None else found
+            frequencies = _frequencies(documents, places.select("identifier").distinct()).checkpoint()
+        found = _scored(known, trusted, places, frequencies).checkpoint()
+        identifiers = found.select("identifier").distinct().checkpoint()
+        if identifiers.isEmpty():
+            break
+        trusted = known.unionByName(_places(documents, identifiers, "identifier").select("pattern", "identifier")).distinct().checkpoint()
+    return found
 
 
 def _entities(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -136,13 +275,12 @@ def _entities(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     entities = annotate(
         documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), _extract,
         "n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, base string, "
-        "contexts array<struct<start: long, end: long, pattern: string, identifier: long, known: boolean>>",
+        "contexts array<struct<pattern: long, identifier: long>>",
         keep=("doc_id", "text_hash"),
     ).checkpoint()
-    contexts = entities.select("doc_id", "text_hash", F.inline("contexts"))
-    patterns = trusted_patterns(contexts.select("pattern", "identifier", "known"))
+    known = entities.select(F.inline("contexts")).distinct().checkpoint()
     found = (
-        contexts.where("not known").join(patterns, "pattern").groupBy("doc_id", "text_hash")
+        found_by_context(documents, known).groupBy("doc_id", "text_hash")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found"))
         .select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), "found")
     )
