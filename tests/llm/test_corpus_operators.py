@@ -149,6 +149,16 @@ def test_main_text_of_pages(spark, data_root):
     assert found[1].n_chars == len(found[1].text) and found[2].text == found[3].text == ""
 
 
+def test_hidden_elements_without_closing_tags_end():
+    def texts(page):
+        return [block.text for block in html_blocks.blocks_of(page)]
+
+    assert texts('<p>One <svg class="i" />two</p><p>Three</p><svg><text>no</text></svg><p>Four</p>') == ["One", "two", "Three", "Four"]
+    head = "<head><meta charset=utf-8><title>No</title><style>p{}</style><script>var a = '<p>';</script>"
+    assert texts(f"<html>{head}<p>One</p><div>Two</div></html>") == ["One", "Two"]
+    assert html_blocks.blocks_of(f"<html>{head}<p>One</p>")[0].path == ("html", "p")
+
+
 def test_labeller_gradients():
     blocks = html_blocks.blocks_of(PAGE.replace('div id="content"', "article"))
     labels = html_blocks.labelled(blocks)

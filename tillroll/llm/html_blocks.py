@@ -109,10 +109,17 @@ def blocks_of(page: str) -> list[Block]:
             if depth is not None:
                 del stack[depth:]
             continue
+        if tag == "svg" and (match[3] or match[6] or "").endswith("/"):
+            continue
         if tag in _HIDDEN_TAGS:
             # Their content ends at their own closing tag, whatever it holds.
             end = re.compile(rf"</{re.escape(tag)}\s*>" if tag != "head" else r"</head\s*>|(?=<body)", re.I).search(page, position)
-            position = end.end() if end else len(page)
+            if end:
+                position = end.end()
+            elif tag != "head":
+                position = len(page)
+            # What may stand in a head is hidden by itself, so one without an
+            # end is read on: the first other tag or text belongs to the body.
             continue
         if tag not in _INLINE:
             closed = {"p"} | _CLOSES.get(tag, set())
