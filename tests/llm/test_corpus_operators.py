@@ -97,6 +97,13 @@ def test_near_duplicate_groups(spark):
     assert kept.columns == frame.columns and ids == sorted({row.component_id for row in found.values()})
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    text = " ".join(f"word{i % 97}x{i}" for i in range(3000))
+    rows = [(None, text), (None, text), (None, text.upper()), (1, "one text of its own"), (1, "quite another text here"), (1, "Quite another text here"), (2, "one text of its own")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame([(*row, "x") for row in rows], DOCUMENTS)).collect()
+    assert sorted(row.text.lower() for row in kept) == ["one text of its own", "quite another text here", text]
+
+
 def plain_verdict(url, rules):
     _, found, rest = (url or "").partition("://")
     host = next((rest[:i] for i, c in enumerate(rest) if c in "/?#"), rest) if found else ""

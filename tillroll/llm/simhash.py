@@ -86,6 +86,19 @@ def connected(pairs: DataFrame) -> DataFrame:
         )
 
 
+def _grouped(documents: DataFrame) -> DataFrame:
+    """Each row's id, hash of its text and fingerprint ``bits``, with the ``root``
+    fingerprint and the smallest id of its group."""
+    marked = annotate(
+        documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), _fingerprints, "bits long", keep=("doc_id", "text_hash")
+    ).checkpoint()
+    prints = marked.groupBy("bits").agg(F.min("doc_id").alias("least_id"))
+    roots = connected(close_fingerprints(prints.select("bits"))).select(F.col("a").alias("bits"), F.col("b").alias("root"))
+    rooted = prints.join(roots, "bits", "left").select("bits", "least_id", F.coalesce("root", "bits").alias("root"))
+    groups = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    return marked.join(rooted.join(groups, "root").select("bits", "root", "component_id"), "bits")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """One row per document with its fingerprint and group.
 
@@ -95,21 +108,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     a group; null ids are never the smallest unless a group has no other; an
     empty table gives no rows, and further columns are ignored.
     """
-    marked = annotate(documents, _fingerprints, "bits long").checkpoint()
-    prints = marked.groupBy("bits").agg(F.min("doc_id").alias("least_id"))
-    roots = connected(close_fingerprints(prints.select("bits"))).select(F.col("a").alias("bits"), F.col("b").alias("root"))
-    rooted = prints.join(roots, "bits", "left").select("bits", "least_id", F.coalesce("root", "bits").alias("root"))
-    groups = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    return marked.join(rooted.join(groups, "root").select("bits", "component_id"), "bits").select(
+    return _grouped(documents).select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose id names their group.
+    """One document of each group, with all its columns.
 
-    Exact repeats of a kept row are dropped too; documents without an id stay.
+    It is the one with the smallest id, and of several with that id the one
+    whose text has the smallest hash; rows without an id come last.
     """
-    kept = near_duplicates(documents).where("doc_id = component_id").select("doc_id").distinct()
-    named = documents.where("doc_id is not null").join(kept, "doc_id", "left_semi")
-    return named.dropDuplicates(["doc_id", "text"]).select(documents.columns).unionByName(documents.where("doc_id is null"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
+    kept = _grouped(documents).groupBy("root").agg(first).select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
+    rows = documents.join(kept, F.expr("doc_id <=> kept_id and xxhash64(text) = kept_hash"), "left_semi")
+    return rows.dropDuplicates(["doc_id", "text"])
