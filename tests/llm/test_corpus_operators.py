@@ -139,6 +139,17 @@ def test_quality_is_learned(spark, data_root):
     assert [row.score for row in quality.score_quality(odd, labels.limit(0)).collect()] == [0.5] * 3
 
 
+def test_a_repeated_id_gives_one_training_example(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality, "_trained", lambda vectors, features, labels: seen.append((features.tolist(), labels.tolist())))
+    rows = [(i % 2, f"text number {i}", "x") for i in range(50)] + [(i, "some words", "x") for i in range(2, 12)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(12)], "doc_id long, quality int")
+    frame = spark.createDataFrame(rows, DOCUMENTS)
+    for documents in (frame, frame.orderBy("text", ascending=False)):
+        quality.train_quality(documents, labels)
+    assert len(seen[0][1]) == sum(crc32(str(i).encode()) % 3 != 1 for i in range(12)) and seen[0] == seen[1]
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header><a href=/>Site</a></header>
 <nav class="menu"><a>Home</a></nav><div class="cookie-notice">We use cookies.</div><script>var t="</p>";</script>
 <div id="content"><h1>Big &amp; small</h1><p>First <b>para</b>graph

@@ -159,13 +159,17 @@ def train_quality(documents: DataFrame, labels: DataFrame, limit: int = TRAINING
         .groupBy("doc_id").agg(F.max("quality").alias("quality")).orderBy(F.xxhash64("doc_id")).limit(limit)
     )
     # At most ``limit`` pairs of numbers.
-    examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    examples = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(F.broadcast(chosen), "doc_id")
     vectors = word_vectors(documents)
 
     def features() -> Callable[[Iterator[str]], Iterable[tuple]]:
         return lambda texts: ((pooled(text, vectors).tolist(),) for text in texts)
 
-    rows = annotate(examples, features, "features array<double>", keep=("doc_id", "quality")).collect()
+    # Of rows that share an id, the one whose text has the smallest hash counts.
+    rows = (
+        annotate(examples, features, "features array<double>", keep=("doc_id", "quality", "text_hash"))
+        .groupBy("doc_id", "quality").agg(F.min_by("features", "text_hash").alias("features")).collect()
+    )
     if not rows:
         return None
     rows.sort(key=lambda row: row.doc_id)
