@@ -121,6 +121,14 @@ def test_template_regions():
         licenses.TokenAutomaton("{3} a").first_words()
 
 
+def test_copyright_holders_of_any_length(spark):
+    header = "Copyright (c) 1992, 1993 The Regents of the University of California. All rights reserved."
+    texts = [header, header + " More text. All rights reserved.", "copyright of one and copyright 2 all rights reserved", "copyright only"]
+    found = by_id(licenses.license_notices(documents(spark, texts)))
+    assert [found[i].labels for i in range(4)] == ["copyright,reserved"] * 3 + [""]
+    assert [found[i].score for i in range(3)] == [1, pytest.approx(1 - 2 / found[1].n_words), pytest.approx(5 / 9)]
+
+
 def plain_overlap(items, text):
     words, hit, ids = PLAIN_WORD.findall(lowered(text)), set(), set()
     for item, item_text in items:

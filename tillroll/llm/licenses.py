@@ -2,7 +2,8 @@
 
 A template is the wording of a notice.  ``[...]`` encloses words that may be
 left out and ``{n}`` stands for up to ``n`` arbitrary words, such as a name or
-a year.  Templates compile to automata over words; a notice is found where the
+a year; ``{-word}`` stands for all words up to the wording that follows it, but
+never passes ``word``.  Templates compile to automata over words; a notice is found where the
 automaton accepts, that is, where all mandatory wording stands exactly.
 """
 
@@ -52,7 +53,7 @@ NOTICES = (
         "licensed under [a] [the] creative commons {6} [4 0] [3 0] [international] license",
     ),
     ("creative-commons", "licensed under cc by [nc] [nd] [sa] [4 0] [3 0]"),
-    ("copyright", "copyright [c] {8} all rights reserved"),
+    ("copyright", "copyright [c] {-copyright} all rights reserved"),
 )
 
 
@@ -64,13 +65,19 @@ class TokenAutomaton:
         self._free: list[list[int]] = [[]]
         self._by_word: list[dict[bytes, int]] = [{}]
         self._by_any: list[int | None] = [None]
+        self._barred: dict[int, bytes] = {}
         optional: list[int] = []
         state = 0
-        for piece in re.findall(r"\[|\]|\{\d+\}|[^\s\[\]{}]+", markup):
+        for piece in re.findall(r"\[|\]|\{\d+\}|\{-\w+\}|[^\s\[\]{}]+", markup):
             if piece == "[":
                 optional.append(state)
             elif piece == "]":
                 self._free[optional.pop()].append(state)
+            elif piece[:2] == "{-":
+                region = self._add()
+                self._free[state].append(region)
+                self._by_any[region] = state = region
+                self._barred[region] = piece[2:-1].encode("utf-8")
             elif piece[0] == "{":
                 skipped = []
                 for _ in range(int(piece[1:-1])):
@@ -112,12 +119,13 @@ class TokenAutomaton:
         for position in range(start, len(words)):
             word = words[position]
             following = {self._by_word[s][word] for s in states if word in self._by_word[s]}
-            following |= {self._by_any[s] for s in states if self._by_any[s] is not None}
+            following |= {self._by_any[s] for s in states if self._by_any[s] is not None and self._barred.get(s) != word}
             if not following:
                 break
             states = self._closed(following)
             if self.final in states:
                 found = position + 1
+                states = states.difference(self._barred)
         return found
 
 
