@@ -45,6 +45,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Numbers in groups count as one token.
 _TOKEN = re.compile(r"[(]?[0-9][0-9()./-]*+(?: [(]?[0-9][0-9()./-]*+)+(?!\w)|\S+")
+_SINGLE = re.compile(r"\S+")
+_GROUPED = re.compile(r"[0-9()./-] [(]?[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"[^\W\d_]+")
 _CONTEXT_CHARACTERS = 60
@@ -95,11 +97,19 @@ def _tokens(text: str) -> Iterator[tuple[int, int, bool, str, str]]:
     after other numbers, as in a list; else the words are empty.
     """
     taken = merged((start, end) for _, start, end in base_spans(text))
+    next_taken = taken[0][0] if taken else len(text)
     first = last = ""
     direct = False
-    for match in _TOKEN.finditer(text):
+    for match in (_TOKEN if _GROUPED.search(text) else _SINGLE).finditer(text):
         start, end = match.span()
         token = match[0]
+        if token.isalpha() and end <= next_taken:
+            if direct:
+                yield start, end, False, first, last
+            else:
+                yield start, end, False, "", ""
+            first, last, direct = last, token, True
+            continue
         numbered, after, words = False, direct, (first, last)
         if token.isalpha():
             first, last, direct = last, token, True
@@ -114,9 +124,12 @@ def _tokens(text: str) -> Iterator[tuple[int, int, bool, str, str]]:
             after = direct or numbered
             first, last = [first, last, *_WORD.findall(token)][-2:]
             direct = text[end - 1].isalpha()
-        if taken:
+        if end > next_taken:
             before = bisect_left(taken, (end,)) - 1
-            if before >= 0 and taken[before][1] > start:
+            next_taken = taken[before + 1][0] if before + 1 < len(taken) else len(text)
+            if taken[before][1] > start:
+                # The rest of a span that goes on after this token is taken too.
+                next_taken = min(next_taken, end) if taken[before][1] > end else next_taken
                 direct = False
                 continue
         yield start, end, numbered, *(words if after else ("", ""))
@@ -133,6 +146,25 @@ def _extract() -> Callable[[Iterator[str]], Iterable[tuple]]:
     return lambda texts: map(one, texts)
 
 
+def _plain_tokens(text: str) -> list[str]:
+    """The same tokens, with the punctuation around them, where places do not matter."""
+    parts, position = [], 0
+    for start, end in merged((start, end) for _, start, end in base_spans(text)):
+        parts.append(text[position:start])
+        position = end
+    text = " ".join([*parts, text[position:]])
+    return _TOKEN.findall(text) if _GROUPED.search(text) else text.split()
+
+
+def _bare(token: str) -> str:
+    start, end = 0, len(token)
+    while start < end and not token[start].isalnum():
+        start += 1
+    while end > start and not token[end - 1].isalnum():
+        end -= 1
+    return token[start:end]
+
+
 class _Filter:
     """A bitmap of fixed size that has a bit set for every number in a column,
     and by chance for a few others, which a join must remove."""
@@ -162,23 +194,38 @@ def _places(documents: DataFrame, numbers: DataFrame, column: str) -> DataFrame:
 
     def make() -> Callable[[Iterator[str]], Iterable[tuple]]:
         has = chosen.opened()
+        known: dict[str, bool] = {}
 
         def one(text: str) -> tuple:
             found = []
-            for start, end, numbered, first, last in _tokens(text) if chosen else ():
-                if first and has(_number(text[start:end] if column == "identifier" else f"{first} {last}")):
+            if len(known) > _COUNTS_AT_ONCE:
+                known.clear()
+            # Most texts repeat few words, so a look at those saves the places.
+            if not chosen or column == "identifier" and not any(asked(token) for token in set(_plain_tokens(text))):
+                return (found,)
+            for start, end, numbered, first, last in _tokens(text):
+                if first and (asked(text[start:end]) if column == "identifier" else has(_number(f"{first} {last}"))):
                     pattern = _pattern(text, start)
                     if pattern is not None:
                         found.append({"start": start, "end": end, "pattern": pattern, "identifier": _number(text[start:end]), "numbered": numbered})
             return (found,)
 
+        def asked(token: str) -> bool:
+            verdict = known.get(token)
+            if verdict is None:
+                verdict = known[token] = has(_number(_bare(token)))
+            return verdict
+
         return lambda texts: map(one, texts)
 
     places = annotate(
         documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), make,
         "places array<struct<start: long, end: long, pattern: long, identifier: long, numbered: boolean>>", keep=("doc_id", "text_hash"),
     )
-    return places.select("doc_id", "text_hash", F.inline("places")).join(numbers, column, "left_semi")
+    # Written once, as the joins and checkpoints that follow could read the texts twice.
+    path = scratch_path(documents.sparkSession, "places")
+    places.select("doc_id", "text_hash", F.inline("places")).write.parquet(path)
+    return documents.sparkSession.read.parquet(path).join(numbers, column, "left_semi")
 
 
 def _frequencies(documents: DataFrame, identifiers: DataFrame) -> DataFrame:
@@ -189,14 +236,13 @@ def _frequencies(documents: DataFrame, identifiers: DataFrame) -> DataFrame:
         has, counts = chosen.opened(), Counter()
 
         def batch_of() -> pa.RecordBatch:
-            kept = [(n, c) for n, c in ((_number(token), c) for token, c in counts.items()) if has(n)]
+            kept = [(n, c) for n, c in ((_number(_bare(token)), c) for token, c in counts.items()) if has(n)]
             counts.clear()
             return pa.RecordBatch.from_arrays([pa.array([x[i] for x in kept], pa.int64()) for i in (0, 1)], names=["identifier", "places"])
 
         for batch in batches:
             for value in batch.column(0):
-                text = value.as_py() or ""
-                counts.update(text[start:end] for start, end, *_ in _tokens(text))
+                counts.update(_plain_tokens(value.as_py() or ""))
                 if len(counts) >= _COUNTS_AT_ONCE:
                     yield batch_of()
         yield batch_of()
