@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import (
+    collocations,
     compression,
     decontamination,
     html_blocks,
@@ -18,7 +19,9 @@ from tillroll.llm import (
     secret_scan,
     simhash,
     url_rules,
+    web_archive,
 )
+from tillroll.session import scratch_path
 from tillroll.sources.tables import read_table
 
 
@@ -73,3 +76,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language that hold together best."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every page is stored in a web archive, as read back from it."""
+    return web_archive.archive_pages(read_table(spark, data_dir, "pages"), scratch_path(spark, "web-archive"))
