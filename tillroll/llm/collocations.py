@@ -32,8 +32,8 @@ PHRASES_PER_LANGUAGE = 2000
 # A phrase is part of a longer one that has this share of its places, in percent.
 SUBSUMING_PERCENT = 80
 
-_WORDS_AT_ONCE = 500_000
-_BYTES_AT_ONCE = 4_000_000
+_WORDS_AT_ONCE = 250_000
+_BYTES_AT_ONCE = 1_000_000
 # A-Z become a-z, tabs become spaces, and all ends of pieces become full stops.
 _FOLDED = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 46 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
 _END = b"."
@@ -87,22 +87,20 @@ def next_words(documents: DataFrame, length: int, frequent: Membership | None =
     whose first or last ``length`` words are not in there."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[str, list[bytes]] = {}
         table = frequent.table() if frequent else np.empty(0, np.uint8)
         for batch in batches:
-            for lang, text in zip(batch.column(0), batch.column(1), strict=True):
-                words = waiting.setdefault(lang.as_py(), [])
-                for more in _word_lists(text.as_py() or ""):
-                    words += more
-                    if len(words) >= _WORDS_AT_ONCE:
-                        # Slices of one text meet at the full stop that starts the later one.
-                        yield _stripes(lang.as_py(), words, length, frequent, table)
-                        words.clear()
-                words.append(_END)
-            if sum(map(len, waiting.values())) >= _WORDS_AT_ONCE:
-                yield from (_stripes(*item, length, frequent, table) for item in waiting.items())
-                waiting.clear()
-        yield from (_stripes(*item, length, frequent, table) for item in waiting.items())
+            langs = np.array(batch.column(0).to_pylist(), dtype=object)
+            for lang in dict.fromkeys(langs):
+                words: list[bytes] = []
+                for row in np.flatnonzero(langs == lang):
+                    # Slices of one text meet at the full stop that starts the later one.
+                    for more in _word_lists(batch.column(1)[row].as_py() or ""):
+                        words += more
+                        if len(words) >= _WORDS_AT_ONCE:
+                            yield _stripes(lang, words, length, frequent, table)
+                            words.clear()
+                    words.append(_END)
+                yield _stripes(lang, words, length, frequent, table)
 
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     elements = texts.mapInArrow(count, _STRIPES).select("lang", "prefix", F.explode("counter").alias("word", "n"))
