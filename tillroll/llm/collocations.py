@@ -83,8 +83,9 @@ def _stripes(lang: str, words: list[bytes], length: int, frequent: Membership |
 
 def next_words(documents: DataFrame, length: int, frequent: Membership | None = None) -> DataFrame:
     """The merged stripes of all prefixes of ``length`` words, one row for each
-    element: lang, prefix, word and n.  With ``frequent`` it leaves out elements
-    whose first or last ``length`` words are not in there."""
+    element: lang, n, and the phrase that the prefix and next word make.  With
+    ``frequent`` it leaves out elements whose first or last ``length`` words are
+    not in there."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = frequent.table() if frequent else np.empty(0, np.uint8)
@@ -104,7 +105,9 @@ def next_words(documents: DataFrame, length: int, frequent: Membership | None =
 
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     elements = texts.mapInArrow(count, _STRIPES).select("lang", "prefix", F.explode("counter").alias("word", "n"))
-    return elements.groupBy("lang", "prefix", "word").agg(F.sum("n").alias("n"))
+    # One short key, as this is most of what is shuffled.
+    phrase = F.concat("prefix", F.lit(" " if length else ""), "word").alias("phrase")
+    return elements.select("lang", phrase, "n").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(documents: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
@@ -119,9 +122,7 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST_COUNT, longest: in
         stripes = spark.read.parquet(path)
         if totals is None:
             totals = stripes.groupBy("lang").agg(F.sum("n").alias("total"))
-        phrases = stripes.where(F.col("n") >= least).select(
-            "lang", F.concat("prefix", F.lit(" " if length else ""), "word").alias("phrase"), F.lit(length + 1).alias("words"), "n"
-        )
+        phrases = stripes.where(F.col("n") >= least).select("lang", "phrase", F.lit(length + 1).alias("words"), "n")
         found = phrases if found is None else found.unionByName(phrases)
         if length + 1 < longest:
             number = F.expr("aggregate(split(phrase, ' '), 0L, (number, word) -> shiftleft(number, 13) ^ xxhash64(word))")
