@@ -212,6 +212,27 @@ def test_personal_data_forms_match_their_patterns():
         assert personal_data.base_spans(text) == plain_personal_data(text), text
 
 
+def test_addresses_with_endless_numbers_are_read(spark):
+    # Made-up texts; Python turns no more than 4,300 digits into a number.
+    texts = ["0" * 5000 + "1.2.3.4", "9" * 5000 + ".1.1.1", "1.1.1." + "0" * 5000]
+    found = by_id(personal_data.find_personal_data(documents(spark, texts)))
+    assert [found[i].n_ip for i in range(3)] == [1, 0, 1]
+
+
+def test_words_before_an_identifier_may_be_far_off(spark):
+    # Made-up names.
+    texts = with_known_contacts(["also my contact" + " " * 5000 + "AB-1234, please"])
+    assert by_id(personal_data.find_personal_data(documents(spark, texts)))[8].spans == "context:5015:5022"
+
+
+def test_identifiers_are_followed_through_many_patterns(spark):
+    # Made-up identifiers.  Each set follows two patterns, so that one leads to the next.
+    sets = zip((192, 48, 12, 3), ["my contact", "ask for", "badge of", "desk of", "seat by"][:-1], ["ask for", "badge of", "desk of", "seat by"], strict=True)
+    texts = [f"so {phrase} id{size}x{i} then" for size, *phrases in sets for phrase in phrases for i in range(size)]
+    found = by_id(personal_data.find_personal_data(documents(spark, with_known_contacts(texts))))
+    assert all(found[8 + i].spans for i in range(len(texts)))
+
+
 def test_contexts_of_known_data_reveal_other_identifiers(spark):
     texts = [f"write to my contact {name}@mail.example now" for name in ("ann", "bo", "cy", "di", "ed", "flo", "gus", "hal")]
     texts += ["also my contact AB-123456, please", "the order number 1234567 is paid", None, ""]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,9 @@ class Membership:
         )
         self.parts = {row.part: bytes(row.bits) for row in parts if row.part is not None}
 
+    def __bool__(self) -> bool:
+        return bool(self.parts)
+
     def table(self) -> np.ndarray:
         """The bitmap, to be opened once in each task."""
         table = np.zeros((2 ** (self.bits - _PART_BITS), 2 ** (_PART_BITS - 3)), dtype=np.uint8)
@@ -38,3 +43,13 @@ class Membership:
         """For each unsigned 64-bit number whether the opened table has it."""
         slots = (numbers >> np.uint64(64 - self.bits)).astype(np.int64)
         return (table[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+
+    def test(self) -> Callable[[int], bool]:
+        """The same for one signed or unsigned number at a time."""
+        table, shift, mask = self.table().tobytes(), 64 - self.bits, 2**64 - 1
+
+        def has(number: int) -> bool:
+            slot = (number & mask) >> shift
+            return table[slot >> 3] >> (slot & 7) & 1 == 1
+
+        return has

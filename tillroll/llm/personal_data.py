@@ -2,20 +2,23 @@
 
 Addresses, card and telephone numbers have forms of their own.  They are the
 seeds: the two words before them are patterns, and a pattern that introduces
-known personal data introduces it elsewhere too, whatever its form.  What speaks
-against a pattern are tokens that mostly stand elsewhere, such as common words;
-a token seen nowhere else says nothing about it.  Tokens so found lead to further
-patterns in a few rounds.  Each round reads the texts again for the tokens in
-question, so only short contexts are shuffled, never texts.
+known personal data introduces it elsewhere too, whatever its form.  Two words that
+stand before such data by chance mostly stand elsewhere, so tasks first count them,
+and only what follows the others is looked at.  What speaks against a pattern are
+tokens that mostly stand elsewhere, such as common words; a token seen nowhere else
+says nothing about it.  Tokens so found lead to further patterns until no more are
+found.  Each round reads the texts again for the tokens in question, so only counts
+and short contexts are shuffled, never texts.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +26,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.membership import Membership
 from tillroll.llm.texts import annotate, merged
 from tillroll.session import scratch_path
 
 KINDS = ("email", "ip", "card", "phone")
-ROUNDS = 3
-# A pattern comes into question from so many distinct identifiers.  It counts if
-# they are this share of them and the tokens against it: first for tokens with
-# digits, where only such tokens speak against it, then for others, where all do.
+# A pattern comes into question from so many distinct identifiers, if they follow it
+# at this share of its places.  It counts if they are the share below of them and
+# the tokens against it: first for tokens with digits, where only such tokens speak
+# against it, then for others, where all do.
 LEAST_TRUSTED = 3
+LEAST_INTRODUCED = 0.05
 LEAST_CONFIDENCE = 0.8
 LEAST_CONFIDENCE_IN_WORDS = 0.5
 # A token is an identifier if this share of its places follows such patterns.
@@ -49,9 +54,8 @@ _SINGLE = re.compile(r"\S+")
 _GROUPED = re.compile(r"[0-9()./-] [(]?[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"[^\W\d_]+")
-_CONTEXT_CHARACTERS = 60
-_FILTER_BITS = 24
 _COUNTS_AT_ONCE = 200_000
+_TEXTS_AT_ONCE = 200
 
 
 def _digits(text: str) -> str:
@@ -69,7 +73,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     found = []
     if "@" in text:
         found += [(0, *m.span()) for m in _EMAIL.finditer(text) if m[1]]
-    found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p) < 4 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for match in _CARD.finditer(text):
         if match.end() - match.start() >= 13:
             digits = _digits(match[0])
@@ -79,40 +83,67 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def _signed(number: int) -> int:
+    return number - 2**64 if number >= 2**63 else number
+
+
 def _number(text: str) -> int:
-    return xxhash.xxh64_intdigest(text.lower().encode("utf-8")) - 2**63
+    return _signed(xxhash.xxh64_intdigest(text.lower().encode("utf-8")))
+
+
+def _pattern(first: str, last: str) -> int:
+    """The number of two words in a row."""
+    one, other = (xxhash.xxh64_intdigest(word.lower().encode("utf-8")) for word in (first, last))
+    return _signed(one << 13 & 2**64 - 1 ^ other)
+
+
+class _Words:
+    """The words of a text, to find the two before a place, however far off."""
 
+    def __init__(self, text: str) -> None:
+        found = [(match.end(), match[0]) for match in _WORD.finditer(text)]
+        self.ends, self.words = [end for end, _ in found], [word for _, word in found]
 
-def _pattern(text: str, start: int) -> int | None:
-    """The number of the two words before a place, if there are two nearby."""
-    words = _WORD.findall(text[max(0, start - _CONTEXT_CHARACTERS) : start])[-2:]
-    return _number(" ".join(words)) if len(words) == 2 else None
+    def pattern(self, start: int) -> int | None:
+        before = bisect_right(self.ends, start)
+        return _pattern(*self.words[before - 2 : before]) if before > 1 else None
 
 
-def _tokens(text: str) -> Iterator[tuple[int, int, bool, str, str]]:
-    """(start, end, has digits, two words before) of the tokens outside the data
+def _patterns_in(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all pairs of words in a row, and which text each is from."""
+    words: list[str] = []
+    sizes = []
+    for text in texts:
+        before = len(words)
+        words += _WORD.findall(text)
+        sizes.append(len(words) - before)
+    coded = pa.array(words, pa.string()).dictionary_encode()
+    known = np.array([xxhash.xxh64_intdigest(word.lower().encode("utf-8")) for word in coded.dictionary.to_pylist()], np.uint64)
+    hashes, text = known[coded.indices.to_numpy()], np.repeat(np.arange(len(texts)), sizes)
+    together = text[1:] == text[:-1]
+    return (hashes[:-1] << np.uint64(13) ^ hashes[1:])[together], text[1:][together]
+
+
+def _tokens(text: str) -> Iterator[tuple[int, int, bool, bool]]:
+    """(start, end, has digits, follows words) of the tokens outside the data
     known by form, without the punctuation around them.
 
     A token without digits follows words only directly, one with digits also
-    after other numbers, as in a list; else the words are empty.
+    after other numbers, as in a list.
     """
     taken = merged((start, end) for _, start, end in base_spans(text))
     next_taken = taken[0][0] if taken else len(text)
-    first = last = ""
     direct = False
     for match in (_TOKEN if _GROUPED.search(text) else _SINGLE).finditer(text):
         start, end = match.span()
         token = match[0]
         if token.isalpha() and end <= next_taken:
-            if direct:
-                yield start, end, False, first, last
-            else:
-                yield start, end, False, "", ""
-            first, last, direct = last, token, True
+            yield start, end, False, direct
+            direct = True
             continue
-        numbered, after, words = False, direct, (first, last)
+        numbered, follows = False, direct
         if token.isalpha():
-            first, last, direct = last, token, True
+            direct = True
         else:
             while start < end and not text[start].isalnum():
                 start += 1
@@ -121,8 +152,7 @@ def _tokens(text: str) -> Iterator[tuple[int, int, bool, str, str]]:
             if start == end:
                 continue
             numbered = _DIGIT.search(text, start, end) is not None
-            after = direct or numbered
-            first, last = [first, last, *_WORD.findall(token)][-2:]
+            follows = direct or numbered
             direct = text[end - 1].isalpha()
         if end > next_taken:
             before = bisect_left(taken, (end,)) - 1
@@ -132,7 +162,7 @@ def _tokens(text: str) -> Iterator[tuple[int, int, bool, str, str]]:
                 next_taken = min(next_taken, end) if taken[before][1] > end else next_taken
                 direct = False
                 continue
-        yield start, end, numbered, *(words if after else ("", ""))
+        yield start, end, numbered, follows
 
 
 def _extract() -> Callable[[Iterator[str]], Iterable[tuple]]:
@@ -140,7 +170,8 @@ def _extract() -> Callable[[Iterator[str]], Iterable[tuple]]:
         spans = base_spans(text)
         base = ",".join(f"{KINDS[kind]}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(kind == k for kind, _, _ in spans) for k in range(len(KINDS))]
-        contexts = [{"pattern": _pattern(text, start), "identifier": _number(text[start:end])} for _, start, end in spans]
+        words = _Words(text) if spans else None
+        contexts = [{"pattern": words.pattern(start), "identifier": _number(text[start:end])} for _, start, end in spans]
         return (*counts, hashlib.sha256(base.encode()).hexdigest(), base, [x for x in contexts if x["pattern"] is not None])
 
     return lambda texts: map(one, texts)
@@ -165,58 +196,61 @@ def _bare(token: str) -> str:
     return token[start:end]
 
 
-class _Filter:
-    """A bitmap of fixed size that has a bit set for every number in a column,
-    and by chance for a few others, which a join must remove."""
+def _pattern_counts(documents: DataFrame, patterns: DataFrame) -> DataFrame:
+    """How often each of the patterns stands in the texts, whatever follows."""
+    chosen = Membership(patterns)
 
-    def __init__(self, numbers: DataFrame) -> None:
-        slot = F.col(numbers.columns[0]).bitwiseAND(F.lit(2**_FILTER_BITS - 1))
-        parts = (
-            numbers.select(F.shiftright(slot, 15).alias("part"), slot.bitwiseAND(F.lit(32767)).alias("bit"))
-            .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()
-        )
-        self.parts = {row.part: bytes(row.bits) for row in parts}
-
-    def __bool__(self) -> bool:
-        return bool(self.parts)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, numbers, counts = chosen.table(), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                found, _ = _patterns_in([value or "" for value in batch.column(0)[start : start + _TEXTS_AT_ONCE].to_pylist()])
+                found = found[chosen.among(table, found)]
+                numbers, place = np.unique(np.concatenate([numbers, found]), return_inverse=True)
+                counts = np.bincount(place, np.concatenate([counts, np.ones(len(found), np.int64)]), len(numbers)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(numbers.view(np.int64)), pa.array(counts)], names=["pattern", "total"])
 
-    def opened(self) -> Callable[[int], bool]:
-        bits = np.zeros((2 ** (_FILTER_BITS - 15), 4096), dtype=np.uint8)
-        for part, value in self.parts.items():
-            bits[part] = np.frombuffer(value, dtype=np.uint8)
-        table, mask = bits.tobytes(), 2**_FILTER_BITS - 1
-        return lambda number: table[(number & mask) >> 3] >> (number & 7) & 1 == 1
+    counted = documents.select("text").mapInArrow(count, "pattern long, total long").groupBy("pattern").agg(F.sum("total").alias("total"))
+    return counted.join(patterns, "pattern", "left_semi")
 
 
 def _places(documents: DataFrame, numbers: DataFrame, column: str) -> DataFrame:
     """The tokens whose ``column``, pattern or identifier, is among the numbers."""
-    chosen = _Filter(numbers)
+    chosen = Membership(numbers)
 
     def make() -> Callable[[Iterator[str]], Iterable[tuple]]:
-        has = chosen.opened()
+        table, has = chosen.table(), chosen.test()
         known: dict[str, bool] = {}
 
-        def one(text: str) -> tuple:
-            found = []
-            if len(known) > _COUNTS_AT_ONCE:
-                known.clear()
-            # Most texts repeat few words, so a look at those saves the places.
-            if not chosen or column == "identifier" and not any(asked(token) for token in set(_plain_tokens(text))):
-                return (found,)
-            for start, end, numbered, first, last in _tokens(text):
-                if first and (asked(text[start:end]) if column == "identifier" else has(_number(f"{first} {last}"))):
-                    pattern = _pattern(text, start)
-                    if pattern is not None:
-                        found.append({"start": start, "end": end, "pattern": pattern, "identifier": _number(text[start:end]), "numbered": numbered})
-            return (found,)
-
         def asked(token: str) -> bool:
             verdict = known.get(token)
             if verdict is None:
                 verdict = known[token] = has(_number(_bare(token)))
             return verdict
 
-        return lambda texts: map(one, texts)
+        def one(text: str) -> tuple:
+            words, found = _Words(text), []
+            for start, end, numbered, follows in _tokens(text):
+                if not follows or column == "identifier" and not asked(text[start:end]):
+                    continue
+                pattern = words.pattern(start)
+                if pattern is not None and (column == "identifier" or has(pattern)):
+                    found.append({"start": start, "end": end, "pattern": pattern, "identifier": _number(text[start:end]), "numbered": numbered})
+            return (found,)
+
+        def compute(texts: Iterator[str]) -> Iterator[tuple]:
+            # Few texts hold what is asked for, and a quick look finds them.
+            while group := list(islice(texts, _TEXTS_AT_ONCE)):
+                if column == "pattern":
+                    patterns, text = _patterns_in(group)
+                    hit = {*text[chosen.among(table, patterns)].tolist()}
+                else:
+                    if len(known) > _COUNTS_AT_ONCE:
+                        known.clear()
+                    hit = {i for i, text in enumerate(group) if any(map(asked, set(_plain_tokens(text))))}
+                yield from (one(text) if i in hit else ([],) for i, text in enumerate(group))
+
+        return compute
 
     places = annotate(
         documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), make,
@@ -230,10 +264,10 @@ def _places(documents: DataFrame, numbers: DataFrame, column: str) -> DataFrame:
 
 def _frequencies(documents: DataFrame, identifiers: DataFrame) -> DataFrame:
     """How often each of the identifiers stands in the texts, wherever it is."""
-    chosen = _Filter(identifiers)
+    chosen = Membership(identifiers)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        has, counts = chosen.opened(), Counter()
+        has, counts = chosen.test(), Counter()
 
         def batch_of() -> pa.RecordBatch:
             kept = [(n, c) for n, c in ((_number(_bare(token)), c) for token, c in counts.items()) if has(n)]
@@ -287,32 +321,41 @@ def _scored(known: DataFrame, trusted: DataFrame, places: DataFrame, frequencies
 
 
 def found_by_context(documents: DataFrame, known: DataFrame) -> DataFrame:
-    """Places of identifiers that show by their contexts, from the distinct
-    (pattern, identifier) pairs of the data known by form."""
-    trusted = known
-    patterns = known.select("pattern").limit(0)
-    places = frequencies = found = before = None
-    for _ in range(ROUNDS):
-        state = trusted.agg(F.count("*"), F.bit_xor(F.xxhash64("pattern", "identifier"))).first()
-        if state == before:
-            break
-        before = state
-        enough = trusted.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_TRUSTED).select("pattern")
-        # Patterns once in question stay so, as a refused one speaks against others.
-        new = enough.join(patterns, "pattern", "left_anti").checkpoint()
-        if places is None or not new.isEmpty():
-            patterns = patterns.unionByName(new)
-            more = _places(documents, new, "pattern").checkpoint()
-            places = more if places is None else places.unionByName(more)
-            if more.isEmpty():
-                return places if found is None else found
-            frequencies = _frequencies(documents, places.select("identifier").distinct()).checkpoint()
-        found = _scored(known, trusted, places, frequencies).checkpoint()
-        identifiers = found.select("identifier").distinct().checkpoint()
-        if identifiers.isEmpty():
-            break
-        trusted = known.unionByName(_places(documents, identifiers, "identifier").select("pattern", "identifier")).distinct().checkpoint()
-    return found
+    """Places of identifiers that show by their contexts, from the (pattern,
+    identifier) pairs of the data known by form and their counts ``n``."""
+    pairs, spark = known.select("pattern", "identifier"), documents.sparkSession
+    trusted, totals = known, spark.createDataFrame([], "pattern long, total long")
+    introducing, counted = known.select("pattern").limit(0), known.select("identifier").limit(0)
+    places = frequencies = found = identifiers = None
+    while True:
+        enough = trusted.groupBy("pattern").agg(F.count("*").alias("ids"), F.sum("n").alias("held")).where(F.col("ids") >= LEAST_TRUSTED).checkpoint()
+        unknown = enough.select("pattern").join(totals, "pattern", "left_anti").checkpoint()
+        if not unknown.isEmpty():
+            totals = totals.unionByName(_pattern_counts(documents, unknown)).checkpoint()
+        new = (
+            enough.join(totals, "pattern").where(F.col("held") >= LEAST_INTRODUCED * F.col("total"))
+            .select("pattern").join(introducing, "pattern", "left_anti").checkpoint()
+        )
+        more = None if new.isEmpty() else _places(documents, new, "pattern").checkpoint()
+        if more is None or more.isEmpty():
+            if found is not None:
+                return found
+            return more if more is not None else _places(documents.limit(0), new, "pattern")
+        introducing = introducing.unionByName(new)
+        places = more if places is None else places.unionByName(more)
+        uncounted = more.select("identifier").distinct().join(counted, "identifier", "left_anti").checkpoint()
+        counted = counted.unionByName(uncounted)
+        counts = _frequencies(documents, uncounted)
+        frequencies = (counts if frequencies is None else frequencies.unionByName(counts)).checkpoint()
+        found = _scored(pairs, trusted.select("pattern", "identifier"), places, frequencies).checkpoint()
+        fresh = found.select("identifier").distinct()
+        fresh = (fresh if identifiers is None else fresh.join(identifiers, "identifier", "left_anti")).checkpoint()
+        if fresh.isEmpty():
+            return found
+        identifiers = fresh if identifiers is None else identifiers.unionByName(fresh)
+        # What was found once stays trusted, so the rounds come to an end.
+        elsewhere = _places(documents, fresh, "identifier").groupBy("pattern", "identifier").agg(F.count("*").alias("n"))
+        trusted = trusted.unionByName(elsewhere).groupBy("pattern", "identifier").agg(F.max("n").alias("n")).checkpoint()
 
 
 def _entities(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -324,7 +367,7 @@ def _entities(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         "contexts array<struct<pattern: long, identifier: long>>",
         keep=("doc_id", "text_hash"),
     ).checkpoint()
-    known = entities.select(F.inline("contexts")).distinct().checkpoint()
+    known = entities.select(F.inline("contexts")).groupBy("pattern", "identifier").agg(F.count("*").alias("n")).checkpoint()
     found = (
         found_by_context(documents, known).groupBy("doc_id", "text_hash")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found"))

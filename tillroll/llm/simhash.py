@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.texts import annotate
+from tillroll.session import scratch_path
 
 SHINGLE_WORDS = 3
 MOST_DIFFERING_BITS = 2
@@ -118,8 +119,27 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
 
     It is the one with the smallest id, and of several with that id the one
     whose text has the smallest hash; rows without an id come last.
+
+    Ids and hashes of the rows to drop are few beside the texts.  They are written
+    first, so that Spark knows their size and sends them to the texts if they are
+    small; only rows that repeat an id and a text are compared with each other.
     """
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
-    kept = _grouped(documents).groupBy("root").agg(first).select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
-    rows = documents.join(kept, F.expr("doc_id <=> kept_id and xxhash64(text) = kept_hash"), "left_semi")
-    return rows.dropDuplicates(["doc_id", "text"])
+    spark = documents.sparkSession
+    rows = _grouped(documents).groupBy("root", "doc_id", "text_hash").agg(F.count("*").alias("copies")).checkpoint()
+    first = rows.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first"))
+    first = first.select(F.col("root").alias("group"), "first.*")
+    kept = F.expr("root = group and rows.doc_id <=> first.doc_id and rows.text_hash = first.text_hash")
+    texts = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+
+    def keys(chosen: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(spark, name)
+        chosen.select(F.col("doc_id").alias("key_id"), F.col("text_hash").alias("key_hash")).write.parquet(path)
+        return spark.read.parquet(path)
+
+    same = F.expr("id <=> key_id and hash = key_hash")
+    texts = texts.join(keys(rows.alias("rows").join(first.alias("first"), kept, "left_anti"), "near-duplicates"), same, "left_anti")
+    repeated = keys(rows.where("copies > 1"), "repeated-documents")
+    if not repeated.isEmpty():
+        once = texts.join(repeated, same, "left_semi").select("row", "id", F.col("row.text").alias("text")).dropDuplicates(["id", "text"])
+        texts = texts.join(repeated, same, "left_anti").select("row").unionByName(once.select("row"))
+    return texts.select("row.*")
