@@ -28,6 +28,18 @@ def test_token_ids_match_the_tokenizer():
         assert found == reference.encode(text, add_special_tokens=False).ids, text
 
 
+def test_token_ids_of_long_white_space():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    ids = packing.TokenIds(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    for space in (" " * 1_000_000, "\n" * 1_000_000, "\r\n \t" * 5_000, "\n" * 10_001 + "\u3000"):
+        for text in (f"one{space}two two", space, f"{space}<|endoftext|>{space}!", f"a b{space}"):
+            found = np.frombuffer(ids.of(text), "<u4").tolist()
+            assert found == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_is_gapless_and_tight(spark, monkeypatch):
     monkeypatch.setattr(packing, "ITEMS_PER_TASK", 20)
     rng = random.Random(2)

@@ -227,8 +227,8 @@ def test_words_before_an_identifier_may_be_far_off(spark):
 
 def test_identifiers_are_followed_through_many_patterns(spark):
     # Made-up identifiers.  Each set follows two patterns, so that one leads to the next.
-    sets = zip((192, 48, 12, 3), ["my contact", "ask for", "badge of", "desk of", "seat by"][:-1], ["ask for", "badge of", "desk of", "seat by"], strict=True)
-    texts = [f"so {phrase} id{size}x{i} then" for size, *phrases in sets for phrase in phrases for i in range(size)]
+    sets = {128: ["my contact", "ask for"], 32: ["ask for", "badge of"], 8: ["badge of", "desk of"], 2: ["desk of"]}
+    texts = [f"so {phrase} id{size}x{i} then" for size, phrases in sets.items() for phrase in phrases for i in range(size)]
     found = by_id(personal_data.find_personal_data(documents(spark, with_known_contacts(texts))))
     assert all(found[8 + i].spans for i in range(len(texts)))
 

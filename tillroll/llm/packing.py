@@ -3,13 +3,14 @@
 Each partition packs its own documents by best fit and emits the sequences
 that are nearly full.  The underfull ones go on as single items: rounds of
 fewer, larger groups pack them again, until one group is left or a round
-gains nothing.  Only descriptions of pieces move between tasks, never ids.
+saves no sequence.  Only descriptions of pieces move between tasks, never ids.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from struct import pack
@@ -23,17 +24,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillroll.llm.texts import stored
+
 SEQUENCE_TOKENS = 2048
 # A sequence with at most this many free places is done.
 NEARLY_FULL = 8
 # Underfull sequences that one task packs in a later round.
 ITEMS_PER_TASK = 20_000
-# A round that removes a smaller share of the open sequences is the last.
-LEAST_GAIN = 0.01
 
 # Separates words, numbers, punctuation and white space before merging pairs.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _END = "<|endoftext|>"
+# White space runs this long are taken out before the pattern sees them, as it
+# cannot match a run of several hundred thousand characters.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 _CACHED_CHUNKS = 200_000
 
 
@@ -53,12 +57,20 @@ class TokenIds(dict):
         )
 
     def _encoded(self, text: str) -> bytes:
-        if _END in text:
-            ids = self._encoding.encode(text, allowed_special={_END})
-        else:
-            ids = self._encoding.encode_ordinary(text)
+        ids, position = [], 0
+        for run in _LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+            # The last space belongs to the word that follows.
+            end = run.end() - (run.end() < len(text) and not text.startswith(_END, run.end()))
+            ids += self._short(text[position : run.start()])
+            ids += self._encoding._encode_single_piece(text[run.start() : end])
+            position = end
+        ids += self._short(text[position:])
         return pack(f"<{len(ids)}I", *ids)
 
+    def _short(self, text: str) -> list[int]:
+        """Ids of a text without very long white space."""
+        return self._encoding.encode(text, allowed_special={_END}) if _END in text else self._encoding.encode_ordinary(text)
+
     def __missing__(self, chunk: str) -> bytes | None:
         if not chunk or chunk[0].isspace() or chunk[-1].isspace():
             return None
@@ -176,18 +188,18 @@ def pack_documents(
         return merge
 
     full = F.col("filled") >= capacity - NEARLY_FULL
-    packed = source.mapInArrow(first, schema).checkpoint()
+    packed = stored(source.mapInArrow(first, schema), "packed-0")
     done, turn = [packed.where(full)], 0
     underfull = packed.where(~full)
     count = underfull.count()
     while count:
         turn += 1
         tasks = -(-count // ITEMS_PER_TASK)
-        packed = underfull.repartition(tasks).mapInArrow(again(turn), schema).checkpoint()
+        packed = stored(underfull.repartition(tasks).mapInArrow(again(turn), schema), f"packed-{turn}")
         done.append(packed.where(full))
         underfull = packed.where(~full)
         before, count = count, underfull.count()
-        if tasks == 1 or count > (1 - LEAST_GAIN) * before:
+        if tasks == 1 or count == before:
             done.append(underfull)
             break
     sequences = done[0]

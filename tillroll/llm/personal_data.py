@@ -27,8 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.membership import Membership
-from tillroll.llm.texts import annotate, merged
-from tillroll.session import scratch_path
+from tillroll.llm.texts import annotate, merged, stored
 
 KINDS = ("email", "ip", "card", "phone")
 # A pattern comes into question from so many distinct identifiers, if they follow it
@@ -256,10 +255,7 @@ def _places(documents: DataFrame, numbers: DataFrame, column: str) -> DataFrame:
         documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), make,
         "places array<struct<start: long, end: long, pattern: long, identifier: long, numbered: boolean>>", keep=("doc_id", "text_hash"),
     )
-    # Written once, as the joins and checkpoints that follow could read the texts twice.
-    path = scratch_path(documents.sparkSession, "places")
-    places.select("doc_id", "text_hash", F.inline("places")).write.parquet(path)
-    return documents.sparkSession.read.parquet(path).join(numbers, column, "left_semi")
+    return stored(places.select("doc_id", "text_hash", F.inline("places")), "places").join(numbers, column, "left_semi")
 
 
 def _frequencies(documents: DataFrame, identifiers: DataFrame) -> DataFrame:
@@ -331,7 +327,7 @@ def found_by_context(documents: DataFrame, known: DataFrame) -> DataFrame:
         enough = trusted.groupBy("pattern").agg(F.count("*").alias("ids"), F.sum("n").alias("held")).where(F.col("ids") >= LEAST_TRUSTED).checkpoint()
         unknown = enough.select("pattern").join(totals, "pattern", "left_anti").checkpoint()
         if not unknown.isEmpty():
-            totals = totals.unionByName(_pattern_counts(documents, unknown)).checkpoint()
+            totals = totals.unionByName(stored(_pattern_counts(documents, unknown), "pattern-counts"))
         new = (
             enough.join(totals, "pattern").where(F.col("held") >= LEAST_INTRODUCED * F.col("total"))
             .select("pattern").join(introducing, "pattern", "left_anti").checkpoint()
@@ -345,8 +341,8 @@ def found_by_context(documents: DataFrame, known: DataFrame) -> DataFrame:
         places = more if places is None else places.unionByName(more)
         uncounted = more.select("identifier").distinct().join(counted, "identifier", "left_anti").checkpoint()
         counted = counted.unionByName(uncounted)
-        counts = _frequencies(documents, uncounted)
-        frequencies = (counts if frequencies is None else frequencies.unionByName(counts)).checkpoint()
+        counts = stored(_frequencies(documents, uncounted), "token-counts")
+        frequencies = counts if frequencies is None else frequencies.unionByName(counts)
         found = _scored(pairs, trusted.select("pattern", "identifier"), places, frequencies).checkpoint()
         fresh = found.select("identifier").distinct()
         fresh = (fresh if identifiers is None else fresh.join(identifiers, "identifier", "left_anti")).checkpoint()
@@ -366,7 +362,8 @@ def _entities(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         "n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, base string, "
         "contexts array<struct<pattern: long, identifier: long>>",
         keep=("doc_id", "text_hash"),
-    ).checkpoint()
+    )
+    entities = stored(entities, "personal-data")
     known = entities.select(F.inline("contexts")).groupBy("pattern", "identifier").agg(F.count("*").alias("n")).checkpoint()
     found = (
         found_by_context(documents, known).groupBy("doc_id", "text_hash")
@@ -414,9 +411,7 @@ def redact_personal_data(documents: DataFrame) -> DataFrame:
     small, instead of shuffling the texts.
     """
     _, found = _entities(documents)
-    path = scratch_path(documents.sparkSession, "personal-data")
-    found.write.parquet(path)
-    found = documents.sparkSession.read.parquet(path)
+    found = stored(found, "found-personal-data")
     rows = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
     joined = rows.join(found, F.expr(_SAME_TEXT), "left").select("row", "found")
     names, at = documents.columns, documents.columns.index("text")

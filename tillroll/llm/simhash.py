@@ -17,8 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.texts import annotate
-from tillroll.session import scratch_path
+from tillroll.llm.texts import annotate, stored
 
 SHINGLE_WORDS = 3
 MOST_DIFFERING_BITS = 2
@@ -92,7 +91,8 @@ def _grouped(documents: DataFrame) -> DataFrame:
     fingerprint and the smallest id of its group."""
     marked = annotate(
         documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), _fingerprints, "bits long", keep=("doc_id", "text_hash")
-    ).checkpoint()
+    )
+    marked = stored(marked, "fingerprints")
     prints = marked.groupBy("bits").agg(F.min("doc_id").alias("least_id"))
     roots = connected(close_fingerprints(prints.select("bits"))).select(F.col("a").alias("bits"), F.col("b").alias("root"))
     rooted = prints.join(roots, "bits", "left").select("bits", "least_id", F.coalesce("root", "bits").alias("root"))
@@ -124,7 +124,6 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     first, so that Spark knows their size and sends them to the texts if they are
     small; only rows that repeat an id and a text are compared with each other.
     """
-    spark = documents.sparkSession
     rows = _grouped(documents).groupBy("root", "doc_id", "text_hash").agg(F.count("*").alias("copies")).checkpoint()
     first = rows.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first"))
     first = first.select(F.col("root").alias("group"), "first.*")
@@ -132,9 +131,7 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
 
     def keys(chosen: DataFrame, name: str) -> DataFrame:
-        path = scratch_path(spark, name)
-        chosen.select(F.col("doc_id").alias("key_id"), F.col("text_hash").alias("key_hash")).write.parquet(path)
-        return spark.read.parquet(path)
+        return stored(chosen.select(F.col("doc_id").alias("key_id"), F.col("text_hash").alias("key_hash")), name)
 
     same = F.expr("id <=> key_id and hash = key_hash")
     texts = texts.join(keys(rows.alias("rows").join(first.alias("first"), kept, "left_anti"), "near-duplicates"), same, "left_anti")
