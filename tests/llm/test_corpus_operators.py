@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from zlib import crc32
 
 import numpy as np
@@ -179,6 +180,35 @@ def test_main_text_of_pages(spark, data_root):
     assert found[1].n_chars == len(found[1].text) and found[2].text == found[3].text == ""
 
 
+# Made-up pages in layouts that training pages do not have.  Article text is marked by a plus sign.
+LAYOUTS = [
+    """<div class="topbar"><ul><li><a href=x>Home</a></li><li><a href=y>News</a></li></ul></div><article class="{name}"><h1>+The river in spring</h1>
+    <p>+The river rises when the snow melts in the hills above the town.</p><h2>+What to bring</h2><ul><li>+Warm boots</li><li>+A map of the valley</li></ul>
+    <table><tr><th>+Month</th><th>+Level</th></tr><tr><td>+March</td><td>+2.4 metres</td></tr></table><blockquote><p>+Nobody remembers so much water.</p>
+    </blockquote><pre>+level = rain + snow</pre><figure><img src=a><figcaption>+The bridge in March</figcaption></figure></article>
+    <div id="disqus_thread"><p>Great article, thanks for sharing!</p></div><footer><p>Copyright 2024 The Valley Post</p></footer>""",
+    """<header><a href=/>Valley</a></header><main id="{name}"><h1>+How to bake rye bread</h1><ol><li>+Mix flour and water</li><li>+Wait for a day</li></ol>
+    <h3>+Notes</h3><dl><dt>+Rye</dt><dd>+A dark grain that likes poor soil.</dd></dl><p>+The crust should sound hollow.</p></main>
+    <aside><h3>Popular</h3><ul><li><a href=z>Ten soups</a></li></ul></aside><div class="newsletter {name}"><p>Sign up for our letter.</p></div>""",
+]
+
+
+def test_articles_keep_their_lists_tables_and_quotes(spark, data_root):
+    labeller = html_blocks.train_labeller(read_table(spark, os.path.join(data_root, "sf0.1"), "pages"))
+    pages = [html_blocks.blocks_of(layout.format(name=name)) for layout in LAYOUTS for name in ("post", "x12", "story-body", "Qzt_main", "c-4f")]
+    judged = [(block.text[0] == "+", chance >= 0.5) for page, chances in zip(pages, labeller.chances(pages), strict=True) for block, chance in zip(page, chances, strict=True)]
+    right = sum(truth and chosen for truth, chosen in judged)
+    assert right >= 0.95 * sum(truth for truth, _ in judged) and right >= 0.95 * sum(chosen for _, chosen in judged)
+
+
+def test_broken_markup_is_read_in_one_pass():
+    assert [block.text for block in html_blocks.blocks_of("<p>One</p>two <a three<!-- four")] == ["One", "two <a three"]
+    for page in ("<a " * 300_000, "<i>x" * 50_000, "<i><p>x" * 50_000, "<!-- x" * 100_000):
+        start = time.process_time()
+        html_blocks.blocks_of(page)
+        assert time.process_time() - start < 20
+
+
 def test_hidden_elements_without_closing_tags_end():
     def texts(page):
         return [block.text for block in html_blocks.blocks_of(page)]

@@ -21,14 +21,21 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.texts import annotate
 
+# The labeller is fitted on so many pages, of those below this many characters.
 TRAINING_PAGES = 300
+TRAINING_PAGE_CHARACTERS = 50_000
+_TRAINING_BLOCKS = 200
 PAGES_AT_ONCE = 256
+# As in browsers, elements nested deeper than this are not told apart.
+_DEEPEST = 512
 _SLOTS, _TAG_VECTOR, _WORD_VECTOR, _HIDDEN = 4096, 64, 8, 16
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|[^<]+|<",
     re.S,
 )
+# Where no tag ends any more, only comments are markup.
+_UNENDED = re.compile(r"<!--.*|(?:[^<]|<(?!!--))+", re.S)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _NAME = re.compile(r"[a-z]+")
 # Elements whose content is never shown as text of the page.
@@ -51,11 +58,18 @@ _ARTICLE_PATHS = (
     "article", "main", "main article", "div content", "div post body", "div entry content", "section story",
     "div article text", "div main", "td", "div", "",
 )
+# What stands in an article beside its paragraphs, and which of it is short.
+_CONTENT_PATHS = (
+    "ul li", "ol li", "ul li p", "dl dt", "dl dd", "table tbody tr td", "table tr th", "table tr td", "blockquote", "blockquote p",
+    "pre", "pre code", "div highlight pre", "figure figcaption", "figure image caption", "h2", "h3", "h4", "section h2", "section p", "div p", "div", "p",
+)
+_SHORT = frozenset("li dt th td figcaption caption h2 h3 h4 pre code".split())
 _OTHER_PATHS = (
     "nav ul li a", "div menu ul li a", "header", "header div banner", "footer", "footer p", "div footer", "aside", "aside p",
     "div sidebar p", "div sidebar ul li a", "form", "form label", "form p", "div ad", "div ads p", "div advert",
     "div advertisement", "div sponsor", "div promo", "div notice", "div cookie notice", "div cookie consent p",
-    "div comments p", "div comment p", "section comments div comment body", "ol comments li", "div reply", "div share",
+    "div comments p", "div comment p", "section comments div comment body", "ol comments li",
+    "div disqus thread", "div disqus thread p", "section discussion div", "div responses ul li p", "div feedback p", "div comment list article p", "div reply", "div share",
     "div social a", "div related ul li a", "div newsletter signup", "div subscribe", "div breadcrumb a",
     "div pagination a", "div login", "div search", "div widget", "div popup", "div modal", "div copyright",
 )
@@ -84,12 +98,12 @@ def blocks_of(page: str) -> list[Block]:
                 found.append(Block(path, text, min(linked / len(text), 1.0)))
             parts, linked = [], 0
 
-    position = 0
-    while match := _MARKUP.match(page, position):
+    position, last_end = 0, page.rfind(">")
+    while match := _MARKUP.match(page, position) if position <= last_end else _UNENDED.match(page, position):
         position = match.end()
-        tag = (match[2] or match[5] or "").lower()
+        tag = (match[2] or match[5] or "").lower() if match.re is _MARKUP else ""
         if not tag:
-            if page[match.start()] != "<" or match.end() == match.start() + 1:
+            if page[match.start()] != "<" or match.end() == match.start() + 1 or match.re is _UNENDED and not match[0].startswith("<!--"):
                 piece = html.unescape(match[0])
                 if not parts:
                     path = tuple(dict.fromkeys(name for _, names in stack for name in names))
@@ -130,7 +144,7 @@ def blocks_of(page: str) -> list[Block]:
                 depth += 1
             del stack[depth:]
         attributes = match[3] or match[6] or ""
-        if tag not in _VOID and not attributes.endswith("/"):
+        if tag not in _VOID and not attributes.endswith("/") and len(stack) < _DEEPEST:
             named = [name for groups in _NAMES.findall(attributes) for name in _NAME.findall("".join(groups).lower())] if attributes else []
             stack.append((tag, (tag, *named)))
     finish()
@@ -172,6 +186,8 @@ class BlockLabeller:
         size = _TAG_VECTOR + _WORD_VECTOR + 3
         self.tags = rng.normal(0, 1, (_SLOTS, _TAG_VECTOR)).astype(np.float32)
         self.words = rng.normal(0, 1, (_SLOTS, _WORD_VECTOR)).astype(np.float32)
+        # Names that training has not seen say nothing.
+        self.names = _INLINE | {name for path in (*_ARTICLE_PATHS, *_OTHER_PATHS, *_CONTENT_PATHS) for name in path.split()}
         self.weights = {
             **{f"in{d}": rng.normal(0, size**-0.5, (size, 4 * _HIDDEN)) for d in (0, 1)},
             **{f"state{d}": rng.normal(0, _HIDDEN**-0.5, (_HIDDEN, 4 * _HIDDEN)) for d in (0, 1)},
@@ -185,7 +201,7 @@ class BlockLabeller:
         flat = [block for page in pages for block in page]
         words = [block.text.split() for block in flat]
         features = np.hstack([
-            _means(self.tags, [block.path for block in flat]) * 2,
+            _means(self.tags, [[name for name in block.path if name in self.names] for block in flat]) * 2,
             _means(self.words, words),
             np.array([[np.log1p(len(w)) / 4, block.linked, block.text[-1:] in ".!?…"] for w, block in zip(words, flat, strict=True)]),
         ])
@@ -253,14 +269,15 @@ class BlockLabeller:
             grads[f"bias{d}"] = d_gates.sum(axis=(0, 1))
         return float(loss), grads
 
-    def fit(self, pages: list[tuple[list[Block], np.ndarray]], seed: int = 0, turns: int = 8, batch: int = 32) -> None:
+    def fit(self, pages: list[tuple[list[Block], np.ndarray]], seed: int = 0, turns: int = 14, batch: int = 32) -> None:
         """Adam over varied copies of the labelled pages; word and tag vectors
         stay at random, as fixed codes of their names."""
         rng = Random(seed)
         texts = [block.text for page, _ in pages for block in page]
+        self.names |= {name for page, _ in pages for block in page for name in block.path}
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        step = 0
+        step, steps = 0, turns * -(-len(pages) // batch)
         for _ in range(turns):
             rng.shuffle(pages)
             for start in range(0, len(pages), batch):
@@ -270,7 +287,7 @@ class BlockLabeller:
                 for name, grad in grads.items():
                     mean[name] += 0.1 * (grad - mean[name])
                     square[name] += 0.01 * (grad**2 - square[name])
-                    rate = 0.02 * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+                    rate = 0.02 * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
                     self.weights[name] -= rate * mean[name] / (square[name] ** 0.5 + 1e-8)
 
 
@@ -283,7 +300,8 @@ def labelled(page: list[Block]) -> np.ndarray | None:
 
 
 def _varied(page: list[Block], label: np.ndarray, texts: list[str], rng: Random) -> tuple[list[Block], np.ndarray]:
-    """The page with its article under another path and foreign blocks added."""
+    """The page with its article under another path, and with lists, tables, quotes
+    and the like added to it and foreign blocks to the page."""
     article = tuple(rng.choice(_ARTICLE_PATHS).split())
     blocks, truth = [], []
 
@@ -295,6 +313,14 @@ def _varied(page: list[Block], label: np.ndarray, texts: list[str], rng: Random)
             blocks.append(Block(tuple(dict.fromkeys(full)), " ".join(words), float(path[-1] == "a")))
             truth.append(0.0)
 
+    def content(text: str, path: tuple[str, ...]) -> None:
+        words = text.split()
+        if _SHORT & {*path}:
+            start = rng.randrange(len(words))
+            words = words[start : start + rng.choice((1, 2, 4, 8, 20))]
+        blocks.append(Block(tuple(dict.fromkeys(("html", "body", *article, *path))), " ".join(words), float(rng.random() < 0.05)))
+        truth.append(1.0)
+
     for block, is_article in zip(page, label, strict=True):
         if rng.random() < 0.15:
             foreign(bool(is_article))
@@ -303,20 +329,29 @@ def _varied(page: list[Block], label: np.ndarray, texts: list[str], rng: Random)
             block = Block(tuple(dict.fromkeys(("html", "body", *article, *tail))), block.text, block.linked)
         blocks.append(block)
         truth.append(is_article)
+        if is_article and rng.random() < 0.2:
+            path = tuple(rng.choice(_CONTENT_PATHS).split())
+            for _ in range(rng.choice((1, 2, 4, 8))):
+                content(rng.choice(texts), path)
     if rng.random() < 0.5:
         foreign(False)
     return blocks, np.array(truth)
 
 
 def train_labeller(pages: DataFrame, limit: int = TRAINING_PAGES) -> BlockLabeller:
-    """A labeller fitted on about ``limit`` pages, and at most twice as many,
-    chosen by the hash of their address, that name an article in their markup;
-    without any it learns from a plain one."""
+    """A labeller fitted on about ``limit`` pages of less than 50,000 characters, and
+    at most twice as many, chosen by the hash of their address, that name an article
+    in their markup; without any it learns from a plain one."""
     chosen = pages.where(F.pmod(F.xxhash64("page_id", "url"), F.lit(max(pages.count(), 1))) < limit)
-    rows = chosen.where("html rlike '(?i)<(article|main)' and length(html) < 50000").select("html").limit(2 * limit).collect()
+    named = chosen.where(F.expr(f"html rlike '(?i)<(article|main)' and length(html) < {TRAINING_PAGE_CHARACTERS}"))
+    rows = named.select("html").limit(2 * limit).collect()
     rows.sort(key=lambda row: crc32(row.html.encode("utf-8")))
-    parsed = [blocks_of(row.html)[:200] for row in rows] or [[Block(("article", "p"), "Some words of text.", 0.0)] * 5]
-    examples = [(page, label) for page in parsed if page and (label := labelled(page)) is not None]
+    parsed = [blocks_of(row.html) for row in rows] or [[Block(("article", "p"), "Some words of text.", 0.0)] * 5]
+    whole = [(page, label) for page in parsed if page and (label := labelled(page)) is not None]
+    # Long pages are learned in sections.
+    examples = [
+        (page[i : i + _TRAINING_BLOCKS], label[i : i + _TRAINING_BLOCKS]) for page, label in whole for i in range(0, len(page), _TRAINING_BLOCKS)
+    ]
     labeller = BlockLabeller()
     labeller.fit(examples)
     return labeller
