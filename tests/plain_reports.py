@@ -5,8 +5,10 @@ rows as a sorted list.  Money is kept in exact decimals.
 """
 
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import pairwise
+from statistics import median
 
 CENT = Decimal("0.01")
 
@@ -128,3 +130,112 @@ class Export:
             groups[code][1] += units * price
         best = sorted(groups.items(), key=lambda x: (-x[1][1], x[0]))[:10]
         return sorted((code, names[code], *sums) for code, sums in best)
+
+    def _merchandise(self):
+        """Valid lines without administrative items."""
+        items, names = {"POSTAGE", "Manual", "DOTCOM POSTAGE"}, dict(self.build_products())
+        return [line for line in self.lines if line[1] not in items and names[line[1]] not in items]
+
+    def _ratio(self, part, whole):
+        return (Decimal(part) / Decimal(whole)).quantize(CENT, ROUND_HALF_UP)
+
+    def product_abc_classes(self):
+        revenue = Counter()
+        for _, code, units, price in self._merchandise():
+            revenue[code] += units * price
+        rows, before, total = [], Decimal(0), sum(revenue.values())
+        for rank, (code, amount) in enumerate(sorted(revenue.items(), key=lambda x: (-x[1], x[0])), start=1):
+            label = "A" if before * 100 < total * 80 else "B" if before * 100 < total * 95 else "C"
+            before += amount
+            rows.append((code, amount, rank, self._ratio(100 * before, total), label))
+        return sorted(rows)
+
+    def products_bought_together(self):
+        baskets = defaultdict(set)
+        for invoice, code, _, _ in self._merchandise():
+            baskets[invoice].add(code)
+        single = Counter(code for basket in baskets.values() for code in basket)
+        pairs = Counter((a, b) for basket in baskets.values() for a in basket for b in basket if a < b)
+        return sorted(
+            (a, b, n, n / single[a], n / single[b], n * len(baskets) / (single[a] * single[b]))
+            for (a, b), n in pairs.items()
+            if 1000 * n >= len(baskets)
+        )
+
+    def customer_return_curve(self):
+        days = defaultdict(set)
+        for when, owner in self.headers.values():
+            days[owner].add(date.fromisoformat(when[:10]))
+        latest, waits = max(day for x in days.values() for day in x), []
+        for x in days.values():
+            first, *more = sorted(x)
+            waits.append((((more[0] if more else latest) - first).days, bool(more)))
+        rows, still_away = [], 1.0
+        for wait in sorted({wait for wait, came in waits if came}):
+            at_risk, came = sum(w >= wait for w, _ in waits), sum(w == wait and c for w, c in waits)
+            still_away *= 1 - came / at_risk
+            rows.append((wait, at_risk, came, 1 - still_away))
+        return rows
+
+    def customer_reorder_cycles(self):
+        today = date.fromisoformat(max(when for when, _ in self.headers.values())[:10]) + timedelta(1)
+        groups = defaultdict(set)
+        for invoice, code, _, _ in self._merchandise():
+            when, owner = self.headers[invoice]
+            groups[owner, code].add(date.fromisoformat(when[:10]))
+        rows = []
+        for key, x in groups.items():
+            days = sorted(x)
+            if len(days) >= 3:
+                gap = float(median((b - a).days for a, b in pairwise(days)))
+                rows.append((*key, len(days), gap, days[-1], (today - days[-1]).days - gap))
+        return sorted(rows)
+
+    def rfm_segmented_recent_best(self):
+        rows = []
+        metrics = {row[0]: row for row in self.rfm_metrics()}
+        size, larger = divmod(len(metrics), 5)
+        tiles = [t for t in range(1, 6) for _ in range(size + (t <= larger))]
+        by_recency = sorted(metrics, key=lambda c: (-metrics[c][4], c))
+        recency = dict(zip(by_recency, tiles, strict=True))
+        for customer, spent, _, frequency, money in self.rfm_scores():
+            rows.append((customer, spent, recency[customer], frequency, money, self._segment(recency[customer] + frequency + money)))
+        return sorted(rows)
+
+    def _segment(self, total):
+        mean = Decimal(total) / 3
+        names = ((Decimal("4.5"), "Top"), (Decimal("3.5"), "High Value"), (Decimal("2.5"), "Medium Value"), (Decimal("1.5"), "Low Value"))
+        return next((name for least, name in names if mean >= least), "Lost") + " Customers"
+
+    def _segments(self):
+        return {row[0]: self._segment(sum(row[2:])) for row in self.rfm_scores()}
+
+    def segment_country_mix(self):
+        country, groups = dict(self.build_customers()), defaultdict(list)
+        for row in self.rfm_scores():
+            groups[country[row[0]], self._segment(sum(row[2:]))].append(row[1])
+        return sorted((*key, len(x), sum(x)) for key, x in groups.items())
+
+    def monthly_revenue_by_segment(self):
+        segments, groups = self._segments(), defaultdict(lambda: [Decimal(0), set()])
+        for invoice, _, units, price in self.lines:
+            owner = self.headers[invoice][1]
+            groups[self.month(invoice), segments[owner]][0] += units * price
+            groups[self.month(invoice), segments[owner]][1].add(owner)
+        return sorted((*key, revenue, len(owners)) for key, (revenue, owners) in groups.items())
+
+    def top_products_by_segment(self):
+        segments, names, groups = self._segments(), dict(self.build_products()), defaultdict(lambda: defaultdict(lambda: [0, Decimal(0)]))
+        for invoice, code, units, price in self.lines:
+            sums = groups[segments[self.headers[invoice][1]]][code]
+            sums[0] += units
+            sums[1] += units * price
+        return sorted(
+            (segment, rank, code, names[code], *sums)
+            for segment, codes in groups.items()
+            for rank, (code, sums) in enumerate(sorted(codes.items(), key=lambda x: (-x[1][1], x[0]))[:5], start=1)
+        )
+
+    def customer_profile(self):
+        first, metrics, segments = self.first_months(), {row[0]: row[1:] for row in self.rfm_metrics()}, self._segments()
+        return sorted((c, country, first.get(c), *metrics.get(c, (None,) * 4), segments.get(c)) for c, country in self.build_customers())

@@ -50,15 +50,20 @@ def test_profiles_on_skewed_input(spark, folder, name):
     assert_same(getattr(jobs, name)(spark, folder), con, getattr(oracles, name.upper() + "_SQL"))
 
 
+def rounded(rows):
+    """Rows as tuples, floating-point values to twelve places."""
+    return [tuple(round(value, 12) if isinstance(value, float) else value for value in row) for row in rows]
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_on_skewed_input(spark, folder, name):
-    assert sorted(map(tuple, getattr(jobs, name)(spark, folder).collect())) == getattr(Export(skewed_rows()), name)()
+    assert sorted(rounded(getattr(jobs, name)(spark, folder).collect())) == rounded(getattr(Export(skewed_rows()), name)())
 
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_on_small_export(spark, tmp_path, name):
     golden(spark).write.parquet(str(tmp_path / "raw_transactions.parquet"))
-    assert sorted(map(tuple, getattr(jobs, name)(spark, str(tmp_path)).collect())) == getattr(Export(GOLDEN_ROWS), name)()
+    assert sorted(rounded(getattr(jobs, name)(spark, str(tmp_path)).collect())) == rounded(getattr(Export(GOLDEN_ROWS), name)())
 
 
 def test_line_ids_on_skewed_input(spark, folder):

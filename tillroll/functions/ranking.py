@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tillroll.session import checkpoint_root
 
+# Running totals are summed in about so many runs of at least so many rows.
+_RUNS, _LEAST_RUN = 2_000, 10_000
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -105,6 +107,29 @@ def global_positions(
     return out.drop("_mid", "_pid", "_grp", "_offset", "_total")
 
 
+def running_totals(
+    df: DataFrame, order: Sequence[Column], value: str, position_col: str, running_col: str, total_col: str
+) -> DataFrame:
+    """Attach the 0-based position of each row in ``order``, the exact sum of
+    ``value`` up to and with the row, and the sum over all rows.
+
+    Rows are sorted and numbered by ``global_positions``, cut into runs of
+    consecutive positions, and summed within their runs; the sums of earlier
+    runs, a table of at most a few thousand rows, are added to them.
+    """
+    ranked = global_positions(df, order, position_col, count_col="_rows")
+    run = _div(F.col(position_col), F.greatest(_div(F.col("_rows"), F.lit(_RUNS)), F.lit(_LEAST_RUN)))
+    ranked = ranked.withColumn("_run", run).drop("_rows")
+    sums = ranked.groupBy("_run").agg(F.sum(value).alias("_sum"))
+    earlier = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(
+        "_run", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_earlier"), F.sum("_sum").over(Window.partitionBy()).alias(total_col)
+    )
+    within = Window.partitionBy("_run").orderBy(position_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = ranked.withColumn("_within", F.sum(value).over(within)).join(F.broadcast(sums), "_run")
+    return out.withColumn(running_col, F.col("_earlier") + F.col("_within")).drop("_run", "_earlier", "_within")
+
+
 def tile_of(position, total, tiles: int = 5) -> Column:
     """Equal-count tile (1-based) of a 0-based position among ``total`` rows.
 
@@ -165,15 +190,14 @@ def approximate_tiles(
 
     Every row feeds mergeable quantile summaries: one of the values, which
     gives the value at each tile start, and one of the ids that share that
-    value, which splits the tie.  Ids count by their digits, read as a decimal
-    fraction.  A row can be off by one tile only where its exact position is
-    within ``1 / accuracy`` of the table from a tile start.
+    value, which splits the tie in the ids' text order.  A row can be off by one
+    tile only where its exact position is within about ``1 / accuracy`` of the
+    table from a tile start.
     """
     total = df.count()
     size, larger = divmod(total, tiles)
     starts = [t * size + min(t, larger) for t in range(1, tiles)]
     starts = [start for start in starts if start < total]
-    digits = F.rpad(F.regexp_replace(id_col, "[^0-9]", ""), 15, "0").cast("long")
     if not starts:
         return df.select("*", *[F.lit(1).alias(name) for name, _ in specs])
     shares = [(start + 0.5) / total for start in starts]
@@ -184,14 +208,48 @@ def approximate_tiles(
         *[F.count_if(values[name] < cut).alias(f"below{i}") for i, (name, _, cut) in enumerate(cuts)],
         *[F.count_if(values[name] == cut).alias(f"equal{i}") for i, (name, _, cut) in enumerate(cuts)],
     ).first()
-    splits = []
+    ties = []
     for i, (name, start, cut) in enumerate(cuts):
         equal = counts[f"equal{i}"]
-        place = min(max(start - counts[f"below{i}"], 0), equal - 1)
-        splits.append(F.percentile_approx(F.when(values[name] == cut, digits), (place + 0.5) / equal, accuracy).alias(f"id{i}"))
-    ids = df.agg(*splits).first()
+        ties.append((values[name] == cut, min(max(start - counts[f"below{i}"], 0), equal - 1), equal))
+    first_ids = _ids_at(df, id_col, ties, max(total // accuracy, 1), accuracy)
     tile = {name: F.lit(1) for name in values}
-    for i, (name, _, cut) in enumerate(cuts):
-        reached = (values[name] > cut) | ((values[name] == cut) & (digits >= ids[f"id{i}"]))
+    for (name, _, cut), first_id in zip(cuts, first_ids):
+        reached = (values[name] > cut) | ((values[name] == cut) & (F.col(id_col).cast("string").cast("binary") >= F.lit(first_id)))
         tile[name] = tile[name] + reached.cast("int")
     return df.select("*", *[column.alias(name) for name, column in tile.items()])
+
+
+_SLICE = 7  # bytes of an id that fit into one number
+
+
+def _ids_at(df: DataFrame, id_col: str, ties: Sequence[tuple[Column, int, int]], tolerance: int, accuracy: int) -> list[bytes]:
+    """For each (condition, place, count) about the ``place``-th id, in byte
+    order, of the ``count`` rows that meet the condition.
+
+    Ids are compared a slice at a time: a summary finds the slice at the place,
+    and only rows that share it go on to the next, until few enough are left.
+    """
+    found = [b"" for _ in ties]
+    left = dict(enumerate(ties))
+    position = 1
+    while left:
+        part_of_id = F.substring(F.col(id_col).cast("string").cast("binary"), position, _SLICE)
+        number = F.conv(F.rpad(F.hex(part_of_id), 2 * _SLICE, "0"), 16, 10).cast("long")
+        slices = df.agg(
+            *[F.percentile_approx(F.when(rows, number), (place + 0.5) / count, accuracy).alias(f"s{i}") for i, (rows, place, count) in left.items()]
+        ).first()
+        counted = df.agg(
+            *[F.count_if(rows & (number < slices[f"s{i}"])).alias(f"below{i}") for i, (rows, _, _) in left.items()],
+            *[F.count_if(rows & (number == slices[f"s{i}"])).alias(f"equal{i}") for i, (rows, _, _) in left.items()],
+        ).first()
+        for i, (rows, place, _) in list(left.items()):
+            part = int(slices[f"s{i}"]).to_bytes(_SLICE, "big")
+            found[i] += part.rstrip(b"\0")
+            equal = counted[f"equal{i}"]
+            if equal <= tolerance or part.endswith(b"\0"):
+                del left[i]
+            else:
+                left[i] = (rows & (number == slices[f"s{i}"]), min(max(place - counted[f"below{i}"], 0), equal - 1), equal)
+        position += _SLICE
+    return found

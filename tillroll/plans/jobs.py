@@ -22,9 +22,12 @@ from tillroll.operators import (
     normalize,
     products,
     profile,
+    purchases,
     quality,
+    returns,
     rfm,
     segments,
+    similarity,
     trends,
 )
 from tillroll.operators.cleaning import non_cancelled_orders as _non_cancelled
@@ -158,6 +161,35 @@ def merchandise_performance(spark, data_dir):
     return products.merchandise_performance(clean_model(spark, data_dir))
 
 
+def product_abc_classes(spark, data_dir):
+    return products.product_abc_classes(clean_model(spark, data_dir))
+
+
+def products_bought_together(spark, data_dir):
+    return products.products_bought_together(clean_model(spark, data_dir))
+
+
+def similar_descriptions(spark, data_dir):
+    return similarity.similar_descriptions(clean_model(spark, data_dir).products)
+
+
+def customer_return_curve(spark, data_dir):
+    return purchases.customer_return_curve(clean_model(spark, data_dir).invoices)
+
+
+def customer_reorder_cycles(spark, data_dir):
+    return purchases.customer_reorder_cycles(clean_model(spark, data_dir))
+
+
+def product_demand_forecast(spark, data_dir):
+    return purchases.product_demand_forecast(clean_model(spark, data_dir), MODEL_CUTOFF)
+
+
+def net_invoice_revenue(spark, data_dir):
+    raw = _raw(spark, data_dir)
+    return returns.net_invoice_revenue(raw, normalize.build_model(raw))
+
+
 def rfm_metrics(spark, data_dir):
     return rfm.rfm_metrics(clean_model(spark, data_dir))
 
@@ -379,6 +411,13 @@ def refresh_tables(spark, data_dir, store=None):
     return pipelines.refresh_tables(spark, _raw(spark, data_dir), store or scratch_path(spark, "warehouse"))
 
 
+def stored_model_reports(spark, data_dir, store=None):
+    """Store the clean tables, then write the reports from them alone."""
+    store = store or scratch_path(spark, "warehouse")
+    pipelines.refresh_tables(spark, _raw(spark, data_dir), store)
+    return pipelines.stored_model_reports(spark, store)
+
+
 def migrate_clean_model(spark, data_dir, store=None):
     store = store or scratch_path(spark, "warehouse")
     counts, _published = pipelines.migrate_clean_model(spark, _raw(spark, data_dir), store)
@@ -416,7 +455,7 @@ def incremental_model_merge(spark, data_dir, store=None):
     if state.version() is None:
         state.initialize(_raw(spark, data_dir))
     ingest.ingest_exports(spark, export_files(spark, data_dir), f"{store}/exports")
-    new_rows = ingest.staging_history(spark, f"{store}/exports", with_digest=True).where(exports.record_failure().isNull())
+    new_rows = ingest.staging_history(spark, f"{store}/exports", with_digest=True).where(~exports.loses_value())
     state.merge(new_rows)
     return state.row_counts()
 

@@ -9,11 +9,13 @@ given; publication is all-or-nothing per version (see
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cohorts, normalize, quality, rfm
+from tillroll.functions.money import MONEY_TYPE
+from tillroll.operators import cohorts, normalize, products, quality, rfm, trends
 from tillroll.operators.cleaning import non_cancelled_orders
 from tillroll.operators.upsert import upsert_customers, upsert_products
 from tillroll.sources.storage import TableStore
@@ -91,6 +93,41 @@ def stored_model(spark: SparkSession, root: str, version: int | None = None) ->
     )
 
 
+def report_frames(model: normalize.CleanModel) -> dict[str, tuple[DataFrame, Column]]:
+    """The standing reports with the text that names each of their rows."""
+    retention = cohorts.cohort_retention(cohorts.cohort_activity(model.invoices))
+    return {
+        "revenue_trend": (trends.revenue_trend(trends.monthly_revenue(model)), F.col("month")),
+        "rfm_summary": (rfm.rfm_summary(rfm.rfm_segmented(model)), F.col("category")),
+        "cohort_retention": (retention, F.concat("cohort", F.lit("/"), "month_number")),
+        "top_products": (products.top_products(model), F.col("stock_code")),
+        "merchandise_performance": (products.merchandise_performance(model), F.col("stock_code")),
+    }
+
+
+_NOT_MEASURES = {"month", "category", "cohort", "month_number", "stock_code", "description"}
+
+
+def stored_model_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the standing reports from the stored clean tables and returns them as
+    one row for each report row and measure.
+
+    Each report is a dataset of its own below ``reports``, replaced as a whole, so
+    readers see either the earlier or the new one.
+    """
+    measures = []
+    for name, (frame, item) in report_frames(stored_model(spark, root)).items():
+        store = TableStore(spark, f"{root}/reports/{name}")
+        store.publish({name: frame.withColumn("item", item)})
+        stored = store.read(name)
+        values = [c for c in stored.columns if c not in _NOT_MEASURES and c != "item"]
+        measures.append(
+            stored.select("item", *[F.col(c).cast(MONEY_TYPE).alias(c) for c in values])
+            .unpivot("item", values, "measure", "value").select(F.lit(name).alias("report"), "item", "measure", "value")
+        )
+    return reduce(DataFrame.unionByName, measures)
+
+
 def migrate_clean_model(spark: SparkSession, raw: DataFrame, root: str) -> tuple[DataFrame, bool]:
     """Build, number, audit and publish the four clean tables.
 

@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import QUANTITY_PATTERN, parse_price, parse_quantity, parse_timestamp
+from tillroll.functions.parsing import PRICE_PATTERN, QUANTITY_PATTERN, parse_price, parse_quantity, parse_timestamp
 from tillroll.session import ship_by_value
 from tillroll.sources.staging import STAGING_COLUMNS
 
@@ -262,20 +262,25 @@ def staged_workbook(records: DataFrame) -> DataFrame:
     return records.where(F.col("workbook_ok")).select("file_id", "record_no", *STAGING_COLUMNS)
 
 
-def _unparsed(column: str, parsed: F.Column) -> F.Column:
-    return F.col(column).isNotNull() & parsed.isNull()
-
-
 def record_failure() -> F.Column:
-    """The first failing check of a staged record, NULL when it types cleanly."""
-    bad = _unparsed
+    """The first failing check of a staged record, NULL when it has the right
+    form.  Numbers too large to store have it: see ``loses_value``."""
+    bad_date = F.col("invoice_date").isNotNull() & parse_timestamp("invoice_date").isNull()
     return (
         F.when(~F.col("quantity").rlike(QUANTITY_PATTERN), F.lit(REASON_QUANTITY))
-        .when(bad("unit_price", parse_price("unit_price")), F.lit(REASON_PRICE))
-        .when(bad("invoice_date", parse_timestamp("invoice_date")), F.lit(REASON_DATE))
+        .when(~F.col("unit_price").rlike(PRICE_PATTERN), F.lit(REASON_PRICE))
+        .when(bad_date, F.lit(REASON_DATE))
     )
 
 
+def loses_value() -> F.Column:
+    """Whether typing a staged record turns a value into NULL, because of its
+    form or because it is too large."""
+    parsed = {"quantity": parse_quantity, "unit_price": parse_price, "invoice_date": parse_timestamp}
+    lost = [F.col(name).isNotNull() & parse(name).isNull() for name, parse in parsed.items()]
+    return lost[0] | lost[1] | lost[2]
+
+
 def quarantine(csv_recs: DataFrame, workbook_recs: DataFrame) -> DataFrame:
     """Every record that cannot be staged or typed, with its first reason."""
     from_csv = csv_recs.select(
@@ -301,7 +306,7 @@ def parse_staging_lenient(staged: DataFrame) -> DataFrame:
             "quantity": parse_quantity("quantity"),
             "invoice_date": parse_timestamp("invoice_date"),
             "unit_price": parse_price("unit_price"),
-            "_ok": record_failure().isNull(),
+            "_ok": ~loses_value(),
         }
     )
     return typed.select(
