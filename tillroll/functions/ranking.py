@@ -220,7 +220,7 @@ def approximate_tiles(
     return df.select("*", *[column.alias(name) for name, column in tile.items()])
 
 
-_SLICE = 7  # bytes of an id that fit into one number
+_SLICE = 6  # bytes of an id that a summary keeps exactly, as it stores doubles
 
 
 def _ids_at(df: DataFrame, id_col: str, ties: Sequence[tuple[Column, int, int]], tolerance: int, accuracy: int) -> list[bytes]:

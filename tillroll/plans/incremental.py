@@ -22,6 +22,8 @@ never published.  The result equals a full rebuild over old and new rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,8 +112,32 @@ class ModelState:
         """The clean tables of the newest version that passed the audit."""
         return self.model(self.published.latest_version())
 
-    def row_counts(self) -> DataFrame:
-        return normalize.table_row_counts(self.model())
+    def row_counts(self, version: int | None = None) -> DataFrame:
+        return normalize.table_row_counts(self.model(version))
+
+    def first_version(self) -> int:
+        """The version that the latest initialisation made."""
+        return self.store.read("first_merge").first()[0]
+
+    def changes(self, since: int) -> DataFrame:
+        """Per clean table how many keys the merges after version ``since``
+        inserted and updated; of lines, the rows they added.  Only keys that
+        those merges touched are looked at."""
+        version = self.version()
+        parts = []
+        for table, name, key in (("products", "products", "stock_code"), ("customers", "customers", "customer_id"), ("invoices", "headers", "invoice_no")):
+            rows = self._added(name, version)
+            values = F.struct(*[c for c in rows.columns if c not in (key, "merge")])
+            touched = rows.join(rows.where(F.col("merge") > since).select(key).distinct(), key, "left_semi")
+            before = F.max_by(F.when(F.col("merge") <= since, values), F.when(F.col("merge") <= since, F.col("merge")))
+            states = touched.groupBy(key).agg(F.min("merge").alias("first"), before.alias("before"), F.max_by(values, "merge").alias("after"))
+            inserted = F.col("first") > since
+            parts.append(states.agg(
+                F.count_if(inserted).alias("inserted"), F.count_if(~inserted & ~F.col("before").eqNullSafe(F.col("after"))).alias("updated")
+            ).select(F.lit(table).alias("table_name"), "inserted", "updated"))
+        lines = self._added("lines", version).where(F.col("merge") > since)
+        parts.append(lines.agg(F.count(F.lit(1)).alias("inserted")).select(F.lit("invoice_lines").alias("table_name"), "inserted", F.lit(0).cast("long").alias("updated")))
+        return reduce(DataFrame.unionByName, parts)
 
     # -- writing -------------------------------------------------------------
 

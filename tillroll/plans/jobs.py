@@ -31,7 +31,7 @@ from tillroll.operators import (
     trends,
 )
 from tillroll.operators.cleaning import non_cancelled_orders as _non_cancelled
-from tillroll.plans import incremental, pipelines
+from tillroll.plans import incremental, pipelines, weekly
 from tillroll.session import checkpointed, scratch_path
 from tillroll.sources import exports, ingest
 from tillroll.sources.staging import conform_staging as conform
@@ -460,6 +460,13 @@ def incremental_model_merge(spark, data_dir, store=None):
     return state.row_counts()
 
 
+def weekly_delta_loads(spark, data_dir, store=None):
+    """Load the export files week by week into the store's clean tables and
+    report what each week changed; weeks loaded before stay as they are."""
+    store = store or scratch_path(spark, "weekly-loads")
+    return weekly.weekly_loads(spark, _raw(spark, data_dir), export_files(spark, data_dir), store)
+
+
 # ---- customer models -------------------------------------------------------
 
 # Scoring cutoff of the customer models: history before it, outcome after.
