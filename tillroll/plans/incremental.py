@@ -12,6 +12,10 @@ Every merge adds one partition to each of these tables and rewrites none:
 * ``merged_files``: the (file_name, digest) pairs merged, so merging the same
   files again changes nothing.
 
+Taking files back is a version of its own.  It adds negative counts and, for what
+the files touched, the state that remains without them; ``voided`` (table_name,
+key) lists the keys whose rows of earlier versions no longer hold.
+
 So what a merge writes follows the new rows, and stored lines are never read
 again.  Committing a version makes its partitions part of the working state.
 The version is then audited and published (recorded in a second commit log
@@ -45,6 +49,11 @@ TABLES = {
     "line_violations": "violations long",
     "merged_files": "file_name string, digest string",
 }
+VOIDED_SCHEMA = "table_name string, key string, merge int"
+# The column by which rows of a table are voided.
+VOIDED_BY = {
+    "products": "stock_code", "customers": "customer_id", "headers": "invoice_no", "lines": "invoice_no", "merged_files": "digest",
+}
 # Each dimension with the counts behind it, its key and the value counted.
 DIMENSIONS = (
     ("products", "description_counts", "stock_code", "description"),
@@ -90,7 +99,13 @@ class ModelState:
         # A new initialisation starts anew.
         first = self.store.read("first_merge", version).first()[0]
         rows = read_or_empty(self.spark, f"{self.root}/{name}", TABLES[name] + ", merge int")
-        return rows.where(F.col("merge").between(first, version))
+        rows = rows.where(F.col("merge").between(first, version))
+        if name not in VOIDED_BY:
+            return rows
+        voided = read_or_empty(self.spark, f"{self.root}/voided", VOIDED_SCHEMA)
+        voided = voided.where((F.col("table_name") == name) & F.col("merge").between(first, version))
+        latest = voided.groupBy("key").agg(F.max("merge").alias("voided_at"))
+        return rows.join(latest, (F.col(VOIDED_BY[name]) == F.col("key")) & (F.col("merge") < F.col("voided_at")), "left_anti")
 
     def _newest(self, name: str, key: str, version: int) -> DataFrame:
         rows = self._added(name, version)
@@ -147,18 +162,23 @@ class ModelState:
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(TABLES[name]).parquet(path)
 
-    def _commit(self, tables: dict[str, DataFrame], first_merge: int, version: int) -> bool:
-        """Adds the tables' new rows as a version; returns whether it is published."""
+    def _commit(self, tables: dict[str, DataFrame], first_merge: int, version: int, all_lines: bool = False) -> bool:
+        """Adds the tables' new rows as a version; returns whether it is published.
+        With ``all_lines`` the lines of earlier versions are audited again."""
         for name, rows in tables.items():
             self._write(name, rows, version)
         self.store.write({"first_merge": self.spark.createDataFrame([(first_merge,)], "first long")}, version)
         model = self.model(version)
-        # Parents never go, so what earlier merges found in their lines stands.
-        new_lines = self._added("lines", version).where(F.col("merge") == version)
+        # A parent goes only with its lines, so what earlier merges found in theirs stands.
+        new_lines = self._added("lines", version)
+        if not all_lines:
+            new_lines = new_lines.where(F.col("merge") == version)
         found = quality.constraint_violations(
             model.products, model.customers, model.invoices, new_lines, with_line_ids=False
         ).groupBy((F.col("table_name") == "invoice_lines").alias("in_lines")).agg(F.sum("violations").alias("n"))
         counts = {row.in_lines: row.n for row in found.collect()}
+        if all_lines:
+            counts[True] -= self._added("line_violations", version - 1).agg(F.sum("violations")).first()[0]
         self._write("line_violations", self.spark.createDataFrame([(counts[True],)], TABLES["line_violations"]), version)
         self.store.commit(["first_merge", *TABLES], version)
         if counts[False] or self._added("line_violations", version).agg(F.sum("violations")).first()[0]:
@@ -202,7 +222,72 @@ class ModelState:
         for name, counts, key, value in DIMENSIONS:
             new = self._write(counts, _value_counts(kept, key, value), version)
             earlier = self._added(counts).drop("merge").join(new, key, "left_semi")
-            total = earlier.unionByName(new).groupBy(key, value).agg(F.sum("n").alias("n"))
+            total = earlier.unionByName(new).groupBy(key, value).agg(F.sum("n").alias("n")).where("n > 0")
             tables[name] = _winners(total, key, value)
         first_merge = self.store.read("first_merge").first()[0]
         return self._commit(tables, first_merge, version)
+
+    def withdraw(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        """Take merged rows out again, as if they had never arrived.
+
+        ``rows`` are all rows of the withdrawn files, as given to ``merge``;
+        ``others`` all other staged rows behind the tables, the first ones included.
+        Of these only the invoices that the files touched are looked at.  Returns
+        what the withdrawal removed and changed in each clean table; withdrawing
+        rows that are not merged changes nothing.
+        """
+        merged = self._added("merged_files").drop("merge")
+        gone = checkpointed(rows.join(merged, ["file_name", "digest"], "left_semi"))
+        before = self.version()
+        kept = non_cancelled_orders(gone.select(*STAGING_COLUMNS))
+        touched = {
+            "products": kept.select(F.col("stock_code").alias("key")),
+            "customers": kept.select(F.col("customer_id").alias("key")),
+            "invoices": kept.select(F.col("invoice_no").alias("key")),
+        }
+        touched = {name: keys.where("key is not null").distinct() for name, keys in touched.items()}
+        if not gone.isEmpty():
+            self._write_withdrawal(gone, kept, touched, others)
+        return self._difference(before, self.version(), touched)
+
+    def _write_withdrawal(self, gone: DataFrame, kept: DataFrame, touched: dict[str, DataFrame], others: DataFrame) -> None:
+        version = self.store.next_version()
+        invoices = touched["invoices"]
+        remaining = checkpointed(non_cancelled_orders(others).join(invoices, F.col("invoice_no") == F.col("key"), "left_semi"))
+        tables = {
+            "headers": _headers(remaining),
+            "lines": normalize.build_invoice_lines(remaining),
+            "merged_files": self.spark.createDataFrame([], TABLES["merged_files"]),
+        }
+        for name, counts, key, value in DIMENSIONS:
+            less = self._write(counts, _value_counts(kept, key, value).withColumn("n", -F.col("n")), version)
+            earlier = self._added(counts).drop("merge").join(less, key, "left_semi")
+            total = earlier.unionByName(less).groupBy(key, value).agg(F.sum("n").alias("n")).where("n > 0")
+            tables[name] = _winners(total, key, value)
+        voided = {
+            "products": touched["products"], "customers": touched["customers"], "headers": invoices, "lines": invoices,
+            "merged_files": gone.select(F.col("digest").alias("key")).distinct(),
+        }
+        keys = reduce(DataFrame.unionByName, [rows.select(F.lit(name).alias("table_name"), "key") for name, rows in voided.items()])
+        keys.write.mode("overwrite").parquet(f"{self.root}/voided/merge={version}")
+        self._commit(tables, self.store.read("first_merge").first()[0], version, all_lines=True)
+
+    def _difference(self, before: int, after: int, touched: dict[str, DataFrame]) -> DataFrame:
+        """Keys of each clean table that went or changed between two versions, of
+        lines how many went, and the rows of the later version."""
+        old, new = self.model(before), self.model(after)
+        counts = self.row_counts(after)
+        parts = []
+        for name, keys in touched.items():
+            states = []
+            for model, state in ((old, "before"), (new, "after")):
+                key, *values = getattr(model, name).columns
+                states.append(getattr(model, name).select(F.col(key).alias("key"), F.struct(*values).alias(state)))
+            both = keys.join(states[0], "key").join(states[1], "key", "left")
+            went = F.col("after").isNull()
+            parts.append(both.agg(
+                F.count_if(went).alias("removed"), F.count_if(~went & ~F.col("before").eqNullSafe(F.col("after"))).alias("updated")
+            ).select(F.lit(name).alias("table_name"), "removed", "updated"))
+        lines = old.lines.agg(F.count(F.lit(1)).alias("n")).crossJoin(new.lines.agg(F.count(F.lit(1)).alias("m")))
+        parts.append(lines.select(F.lit("invoice_lines").alias("table_name"), (F.col("n") - F.col("m")).alias("removed"), F.lit(0).cast("long").alias("updated")))
+        return reduce(DataFrame.unionByName, parts).join(counts, "table_name").select("table_name", "removed", "updated", "row_count")

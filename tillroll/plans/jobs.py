@@ -24,6 +24,8 @@ from tillroll.operators import (
     profile,
     purchases,
     quality,
+    recommendations,
+    reconciliation,
     returns,
     rfm,
     segments,
@@ -31,7 +33,7 @@ from tillroll.operators import (
     trends,
 )
 from tillroll.operators.cleaning import non_cancelled_orders as _non_cancelled
-from tillroll.plans import incremental, pipelines, weekly
+from tillroll.plans import incremental, pipelines, weekly, withdrawals
 from tillroll.session import checkpointed, scratch_path
 from tillroll.sources import exports, ingest
 from tillroll.sources.staging import conform_staging as conform
@@ -460,6 +462,41 @@ def incremental_model_merge(spark, data_dir, store=None):
     return state.row_counts()
 
 
+def _merged_exports(spark, data_dir, store):
+    """The model state over the raw export and all export files, merged as in
+    ``incremental_model_merge``."""
+    incremental_model_merge(spark, data_dir, store)
+    return incremental.ModelState(spark, f"{store}/model")
+
+
+def load_reconciliation(spark, data_dir):
+    """What became of every exported record, by source and outcome."""
+    files = _distinct_files(spark, data_dir)
+    judged = exports.judged_records(exports.csv_records(files), exports.workbook_records(files))
+    return reconciliation.load_reconciliation(_raw(spark, data_dir), judged)
+
+
+def repair_export_rows(spark, data_dir, store=None):
+    """Repair quarantined export records whose meaning is plain, merge them into
+    the clean tables and return them; running again loads none twice."""
+    store = store or scratch_path(spark, "model-state")
+    state = _merged_exports(spark, data_dir, store)
+    ingest.repair_records(spark, f"{store}/exports")
+    state.merge(ingest.staging_history(spark, f"{store}/exports", with_digest=True).where(~exports.loses_value()))
+    return ingest.repaired_history(spark, f"{store}/exports").drop("file_name", "digest")
+
+
+def withdraw_export_file(spark, data_dir, store=None, file_id=None):
+    """Take an export file (the first by default) and its copies back out of the
+    clean tables and report what that removed and changed."""
+    store = store or scratch_path(spark, "model-state")
+    state = _merged_exports(spark, data_dir, store)
+    files = export_files(spark, data_dir)
+    wanted = files if file_id is None else files.where(F.col("file_id") == file_id)
+    first = wanted.agg(F.min_by(F.struct("file_name", F.sha2("payload", 256).alias("digest")), "file_id").alias("file")).first().file
+    return withdrawals.withdraw_file(spark, state, _raw(spark, data_dir), f"{store}/exports", first.file_name, first.digest)
+
+
 def weekly_delta_loads(spark, data_dir, store=None):
     """Load the export files week by week into the store's clean tables and
     report what each week changed; weeks loaded before stay as they are."""
@@ -481,6 +518,11 @@ def customer_spend_forecast(spark, data_dir):
     return learning.customer_spend_forecast(_raw(spark, data_dir), MODEL_CUTOFF, months=3)
 
 
+def product_recommendations(spark, data_dir):
+    """Ten products for each customer that it had not bought before the cutoff."""
+    return recommendations.product_recommendations(clean_model(spark, data_dir), MODEL_CUTOFF)
+
+
 def rfm_kmeans_clusters(spark, data_dir):
     return learning.rfm_kmeans_clusters(rfm.rfm_metrics(clean_model(spark, data_dir)))
 

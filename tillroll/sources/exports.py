@@ -281,21 +281,20 @@ def loses_value() -> F.Column:
     return lost[0] | lost[1] | lost[2]
 
 
+def judged_records(csv_recs: DataFrame, workbook_recs: DataFrame) -> DataFrame:
+    """Every record with the first ``reason`` why it cannot be staged or typed,
+    NULL if it can.  A workbook rejected whole is one record."""
+    from_csv = F.when(F.col("field_count") != FIELD_COUNT, F.lit(REASON_FIELD_COUNT)).otherwise(record_failure())
+    from_books = F.when(~F.col("workbook_ok"), F.lit(REASON_WORKBOOK)).otherwise(record_failure())
+    return csv_recs.select("file_id", "record_no", *STAGING_COLUMNS, from_csv.alias("reason")).unionByName(
+        workbook_recs.select("file_id", "record_no", *STAGING_COLUMNS, from_books.alias("reason"))
+    )
+
+
 def quarantine(csv_recs: DataFrame, workbook_recs: DataFrame) -> DataFrame:
     """Every record that cannot be staged or typed, with its first reason."""
-    from_csv = csv_recs.select(
-        "file_id",
-        "record_no",
-        F.when(F.col("field_count") != FIELD_COUNT, F.lit(REASON_FIELD_COUNT))
-        .otherwise(record_failure())
-        .alias("reason"),
-    )
-    from_books = workbook_recs.select(
-        "file_id",
-        "record_no",
-        F.when(~F.col("workbook_ok"), F.lit(REASON_WORKBOOK)).otherwise(record_failure()).alias("reason"),
-    )
-    return from_csv.unionByName(from_books).where(F.col("reason").isNotNull())
+    judged = judged_records(csv_recs, workbook_recs).where(F.col("reason").isNotNull())
+    return judged.select("file_id", "record_no", "reason")
 
 
 def parse_staging_lenient(staged: DataFrame) -> DataFrame:

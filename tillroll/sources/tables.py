@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet table at ``path``, empty if nothing was written there yet.
-    Any other failure to read it is raised."""
+    Any other failure to read it is raised.  The optimizer sees that the empty
+    table is empty and drops the joins with it."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).where("false")
 
 
 def table_path(data_dir: str, name: str) -> str:
