@@ -121,6 +121,43 @@ def test_template_regions():
         licenses.TokenAutomaton("{3} a").first_words()
 
 
+MIT = """Copyright (c) 2020 Made-up Holder
+
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the “Software”), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+
+def test_altered_licenses_are_refused(spark):
+    """The altered terms are made up for the test."""
+    texts = [
+        MIT, "Words before. " + MIT.replace("THE AUTHORS OR\nCOPYRIGHT HOLDERS", "MADE-UP HOLDER") + " Words after.",
+        MIT.replace("without restriction,", "without restriction, except that commercial use is forbidden,"),
+        MIT.replace("to use, copy, modify", "to use, copy"), MIT[:400],
+        "Copyright of the song lies with its writer. " + "It is an ordinary sentence. " * 300 + "All rights reserved.",
+    ]
+    found = by_id(licenses.license_notices(documents(spark, texts)))
+    assert [found[i].labels for i in range(6)] == ["mit", "mit", "", "", "", "reserved"]
+
+
+def test_whole_templates_accept_their_own_wording():
+    """Each template, its optional and replaceable regions left out."""
+    scan = licenses._scanner(licenses.NOTICES)
+    for label, markup in licenses.NOTICES:
+        while "[" in markup:
+            markup = re.sub(r"\[[^\[\]]*\]", " ", markup)
+        assert label in next(iter(scan(iter([re.sub(r"\{[^}]*\}", " ", markup)]))))[5].split(",")
+
+
 def test_copyright_holders_of_any_length(spark):
     header = "Copyright (c) 1992, 1993 The Regents of the University of California. All rights reserved."
     texts = [header, header + " More text. All rights reserved.", "copyright of one and copyright 2 all rights reserved", "copyright only"]

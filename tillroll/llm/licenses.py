@@ -2,9 +2,11 @@
 
 A template is the wording of a notice.  ``[...]`` encloses words that may be
 left out and ``{n}`` stands for up to ``n`` arbitrary words, such as a name or
-a year; ``{-word}`` stands for all words up to the wording that follows it, but
-never passes ``word``.  Templates compile to automata over words; a notice is found where the
-automaton accepts, that is, where all mandatory wording stands exactly.
+a year; ``{-word|word}`` stands for all words up to the wording that follows it,
+but never passes one of those named.  Templates compile to automata over words; a
+notice is found where the automaton accepts, that is, where all mandatory wording
+stands exactly.  The permissive licenses are held whole, so a text that alters
+their terms anywhere is not taken for them.
 """
 
 from __future__ import annotations
@@ -28,18 +30,44 @@ NOTICES = (
     (
         "mit",
         "permission is hereby granted free of charge to any person obtaining a copy of this software "
-        "and associated documentation files [the software] to deal in the software without restriction",
+        "and associated documentation files {2} to deal in the software without restriction including "
+        "without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
+        "copies of the software and to permit persons to whom the software is furnished to do so subject to "
+        "the following conditions the above copyright notice and this permission notice [including the next "
+        "paragraph] shall be included in all copies or substantial portions of the software the software is "
+        "provided {2} without warranty of any kind express or implied including but not limited to the "
+        "warranties of merchantability fitness for a particular purpose and noninfringement in no event shall "
+        "{12} be liable for any claim damages or other liability whether in an action of contract tort or "
+        "otherwise arising from out of or in connection with the software or the use or other dealings in the "
+        "software",
     ),
     ("mit", "[released] [licensed] under the [terms of the] mit license"),
     (
         "bsd",
         "redistribution and use in source and binary forms with or without modification are permitted "
-        "provided that the following conditions are met",
+        "provided that the following conditions are met [1] redistributions of source code must retain the "
+        "above copyright notice this list of conditions and the following disclaimer [2] redistributions in "
+        "binary form must reproduce the above copyright notice this list of conditions and the following "
+        "disclaimer in the documentation and or other materials provided with the distribution [[3] neither "
+        "the name of {12} nor the names of its contributors may be used to endorse or promote products derived "
+        "from this software without specific prior written permission] this software is provided by {14} and "
+        "any express or implied warranties including but not limited to the implied warranties of "
+        "merchantability and fitness for a particular purpose are disclaimed in no event shall {12} be liable "
+        "for any direct indirect incidental special exemplary or consequential damages including but not "
+        "limited to procurement of substitute goods or services loss of use data or profits or business "
+        "interruption however caused and on any theory of liability whether in contract strict liability or "
+        "tort including negligence or otherwise arising in any way out of the use of this software even if "
+        "advised of the possibility of such damage",
     ),
     (
         "isc",
-        "permission to use copy modify and or distribute this software for any purpose with or without fee "
-        "is hereby granted",
+        "permission to use copy modify and [or] distribute this software for any purpose with or without fee "
+        "is hereby granted provided that the above copyright notice and this permission notice appear in all "
+        "copies the software is provided {2} and {12} disclaims all warranties with regard to this software "
+        "including all implied warranties of merchantability and fitness in no event shall {12} be liable for "
+        "any special direct indirect or consequential damages or any damages whatsoever resulting from loss of "
+        "use data or profits whether in an action of contract negligence or other tortious action arising out "
+        "of or in connection with the use or performance of this software",
     ),
     (
         "gpl-notice",
@@ -53,7 +81,8 @@ NOTICES = (
         "licensed under [a] [the] creative commons {6} [4 0] [3 0] [international] license",
     ),
     ("creative-commons", "licensed under cc by [nc] [nd] [sa] [4 0] [3 0]"),
-    ("copyright", "copyright [c] {-copyright} all rights reserved"),
+    # Names of holders are long at times, but hold none of these words.
+    ("copyright", "copyright [c] {-copyright|is|are|was|were|has|have|it|this|that|to} all rights reserved"),
 )
 
 
@@ -65,10 +94,10 @@ class TokenAutomaton:
         self._free: list[list[int]] = [[]]
         self._by_word: list[dict[bytes, int]] = [{}]
         self._by_any: list[int | None] = [None]
-        self._barred: dict[int, bytes] = {}
+        self._barred: dict[int, set[bytes]] = {}
         optional: list[int] = []
         state = 0
-        for piece in re.findall(r"\[|\]|\{\d+\}|\{-\w+\}|[^\s\[\]{}]+", markup):
+        for piece in re.findall(r"\[|\]|\{\d+\}|\{-[\w|]+\}|[^\s\[\]{}]+", markup):
             if piece == "[":
                 optional.append(state)
             elif piece == "]":
@@ -77,7 +106,7 @@ class TokenAutomaton:
                 region = self._add()
                 self._free[state].append(region)
                 self._by_any[region] = state = region
-                self._barred[region] = piece[2:-1].encode("utf-8")
+                self._barred[region] = set(piece[2:-1].encode("utf-8").split(b"|"))
             elif piece[0] == "{":
                 skipped = []
                 for _ in range(int(piece[1:-1])):
@@ -119,7 +148,7 @@ class TokenAutomaton:
         for position in range(start, len(words)):
             word = words[position]
             following = {self._by_word[s][word] for s in states if word in self._by_word[s]}
-            following |= {self._by_any[s] for s in states if self._by_any[s] is not None and self._barred.get(s) != word}
+            following |= {self._by_any[s] for s in states if self._by_any[s] is not None and word not in self._barred.get(s, ())}
             if not following:
                 break
             states = self._closed(following)
