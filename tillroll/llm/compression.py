@@ -21,14 +21,19 @@ CHUNK_BYTES = 4096
 SHORTEST_CHUNK = 1024
 # Share of chunks outside their band from which a document is rejected.
 BAD_CHUNK_SHARE = 1 / 3
-# (bytes from, lowest ratio, highest ratio) of compressed to plain size; the
-# frame header dominates short texts, so their band is wider.
+# (bytes from, lowest ratio, highest ratio) of compressed to plain size.  Below 4 KB the
+# lowest lie about a twentieth under the ratios measured on texts labelled as good, which
+# fall with length; from there on they leave room for prose with a small vocabulary.
 BANDS = (
     (0, 0.0, float("inf")),
-    (128, 0.27, 1.10),
-    (512, 0.23, 0.90),
-    (2048, 0.20, 0.80),
-    (16384, 0.15, 0.75),
+    (128, 0.50, 1.10),
+    (512, 0.48, 0.90),
+    (1024, 0.45, 0.85),
+    (2048, 0.43, 0.80),
+    (4096, 0.34, 0.75),
+    (16384, 0.30, 0.75),
+    (65536, 0.25, 0.75),
+    (1048576, 0.15, 0.75),
 )
 
 _SYMBOLS = str.maketrans("", "", "#*$%&|<>")
