@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from fixture_rows import GOLDEN_ROWS, frame
-from tillroll.operators import normalize
+from tillroll.operators import normalize, quality
 from tillroll.plans.incremental import ModelState
 from tillroll.sources.staging import STAGING_COLUMNS
 
@@ -71,3 +71,41 @@ def test_merge_rewrites_nothing_and_remembers_violations(spark, tmp_path):
     assert state.published.latest_version() is None
     assert state.initialize(frame(spark, GOLDEN_ROWS))
     assert same(state.published_model().lines, normalize.build_model(frame(spark, GOLDEN_ROWS)).lines)
+
+
+def test_audit_of_touched_keys_equals_audit_of_everything(spark, tmp_path):
+    """Merges that add, keep and mend violations, in made-up rows."""
+
+    def line(invoice, code, customer, country, date="2011-07-01 10:00:00"):
+        return (invoice, code, "FEE", "1", date, "1.00", customer, country)
+
+    long_code, long_customer = "X" * 21, "9" * 11
+    state = ModelState(spark, str(tmp_path / "state"))
+    # A customer without a country, and a code too long on two lines.
+    first = [*GOLDEN_ROWS, line("100050", "A", "30", None), line("100051", long_code, "11", "UK"), line("100051", long_code, "11", "UK")]
+    merges = [
+        [line("100052", "B", "30", "Spain"), line("100053", "B", "30", "Spain")],  # the customer gets a country
+        [line("100054", "B", long_customer, "UK"), line("100050", "A", "31", "UK")],  # an id too long; an invoice changes hands
+        [line("100055", long_code, "12", "UK"), line("100055", None, "12", "UK")],
+        [line("100056", "A", "12", "UK")],
+    ]
+    rows, totals = first, []
+    assert not state.initialize(frame(spark, first))
+    for number, new in enumerate([None, *merges]):
+        if new:
+            assert not state.merge(staged(spark, new, f"{number}.csv"))
+            rows = rows + new
+        full = normalize.build_model(frame(spark, rows))
+        audit = quality.constraint_violations(full.products, full.customers, full.invoices, full.lines, with_line_ids=False)
+        totals.append(audit.agg(F.sum("violations")).first()[0])
+        assert state.violations() == totals[-1]
+    assert totals[1] == totals[0] - 1 and totals[1] < totals[2] < totals[3] == totals[4]
+
+
+def test_a_merge_that_mends_the_last_violation_is_published(spark, tmp_path):
+    state = ModelState(spark, str(tmp_path / "state"))
+    # Made-up customer without a country, who gets one later.
+    nowhere = ("100050", "A", "MUG", "1", "2011-07-01 10:00:00", "1.00", "30", None)
+    assert not state.initialize(frame(spark, [*GOLDEN_ROWS, nowhere]))
+    assert state.merge(staged(spark, [("100051", *nowhere[1:7], "Spain")] * 2, "later.csv"))
+    assert state.published.latest_version() == 1

@@ -7,8 +7,8 @@ Every merge adds one partition to each of these tables and rewrites none:
 * ``products``, ``customers`` and ``headers`` (invoice_no, first_text,
   customer_id): the new state of the keys that occur in the new rows; the
   newest row of a key holds;
-* ``lines``: the new lines, and ``line_violations``: how many of their values
-  break a constraint;
+* ``lines``: the new lines;
+* ``violations``: by how many violated constraints the audit's total changed;
 * ``merged_files``: the (file_name, digest) pairs merged, so merging the same
   files again changes nothing.
 
@@ -17,7 +17,8 @@ the files touched, the state that remains without them; ``voided`` (table_name,
 key) lists the keys whose rows of earlier versions no longer hold.
 
 So what a merge writes follows the new rows, and stored lines are never read
-again.  Committing a version makes its partitions part of the working state.
+again.  Its audit looks only at the keys that it touched, before and after, and at
+the new lines; what earlier merges found in all others stands.  Committing a version makes its partitions part of the working state.
 The version is then audited and published (recorded in a second commit log
 that readers of the published model follow) only when no constraint is
 violated; a refused version stays the working state for later merges but is
@@ -46,7 +47,7 @@ TABLES = {
     "customers": "customer_id string, country string",
     "headers": "invoice_no string, first_text string, customer_id string",
     "lines": "invoice_no string, stock_code string, quantity int, unit_price decimal(10,2)",
-    "line_violations": "violations long",
+    "violations": "violations long",
     "merged_files": "file_name string, digest string",
 }
 VOIDED_SCHEMA = "table_name string, key string, merge int"
@@ -80,6 +81,11 @@ def _headers(kept: DataFrame) -> DataFrame:
     )
 
 
+def _violations(model: normalize.CleanModel, lines: DataFrame) -> int:
+    found = quality.constraint_violations(model.products, model.customers, model.invoices, lines, with_line_ids=False)
+    return found.agg(F.sum("violations")).first()[0]
+
+
 class ModelState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -107,18 +113,23 @@ class ModelState:
         latest = voided.groupBy("key").agg(F.max("merge").alias("voided_at"))
         return rows.join(latest, (F.col(VOIDED_BY[name]) == F.col("key")) & (F.col("merge") < F.col("voided_at")), "left_anti")
 
-    def _newest(self, name: str, key: str, version: int) -> DataFrame:
+    def _newest(self, name: str, key: str, version: int, among: DataFrame | None = None) -> DataFrame:
+        """The state of each key of a table, or only of the keys ``among`` those given."""
         rows = self._added(name, version)
+        if among is not None:
+            rows = rows.join(among, key, "left_semi")
         values = [c for c in rows.columns if c not in (key, "merge")]
         return rows.groupBy(key).agg(F.max_by(F.struct(*values), "merge").alias("_v")).select(key, "_v.*")
 
-    def model(self, version: int | None = None) -> normalize.CleanModel:
-        """The clean tables of a state version (the newest by default)."""
+    def model(self, version: int | None = None, among: dict[str, DataFrame] | None = None) -> normalize.CleanModel:
+        """The clean tables of a state version (the newest by default), or of
+        products, customers and headers only the keys ``among`` those given."""
         version = self.version() if version is None else version
-        headers = self._newest("headers", "invoice_no", version)
+        among = among or {}
+        headers = self._newest("headers", "invoice_no", version, among.get("headers"))
         return normalize.CleanModel(
-            products=self._newest("products", "stock_code", version),
-            customers=self._newest("customers", "customer_id", version),
+            products=self._newest("products", "stock_code", version, among.get("products")),
+            customers=self._newest("customers", "customer_id", version, among.get("customers")),
             invoices=headers.select("invoice_no", strict_timestamp("first_text").alias("invoice_date"), "customer_id"),
             lines=self._added("lines", version).drop("merge"),
         )
@@ -162,26 +173,47 @@ class ModelState:
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(TABLES[name]).parquet(path)
 
-    def _commit(self, tables: dict[str, DataFrame], first_merge: int, version: int, all_lines: bool = False) -> bool:
+    def _touched(self, version: int) -> dict[str, DataFrame]:
+        """The keys that a merge gave a new state, and the customers that its
+        headers name or named before."""
+        products, customers, headers = (
+            self._added(name, version).where(F.col("merge") == version) for name in ("products", "customers", "headers")
+        )
+        invoices = headers.select("invoice_no")
+        named = self._added("headers", version).join(invoices, "invoice_no", "left_semi").select("customer_id")
+        return {
+            "products": products.select("stock_code"),
+            "customers": checkpointed(customers.select("customer_id").unionByName(named).distinct()),
+            "headers": invoices,
+        }
+
+    def _change_in_violations(self, version: int, earlier: int) -> int:
+        """What a merge changed in the number of violations, ``earlier`` until then."""
+        touched, new = self._touched(version), F.col("merge") == version
+        after = self.model(version, touched)
+        found = _violations(after, self._added("lines", version).where(new))
+        # Where nothing was violated, the touched keys were not either.
+        return found - _violations(self.model(version - 1, touched), after.lines.limit(0)) if earlier else found
+
+    def violations(self, version: int | None = None) -> int:
+        """Violated constraints of a state version (the newest by default)."""
+        return self._added("violations", version).agg(F.sum("violations")).first()[0]
+
+    def _commit(self, tables: dict[str, DataFrame], first_merge: int, version: int, whole: bool = False) -> bool:
         """Adds the tables' new rows as a version; returns whether it is published.
-        With ``all_lines`` the lines of earlier versions are audited again."""
+        The audit is of the ``whole`` model, or of what the new rows touched."""
         for name, rows in tables.items():
             self._write(name, rows, version)
         self.store.write({"first_merge": self.spark.createDataFrame([(first_merge,)], "first long")}, version)
-        model = self.model(version)
-        # A parent goes only with its lines, so what earlier merges found in theirs stands.
-        new_lines = self._added("lines", version)
-        if not all_lines:
-            new_lines = new_lines.where(F.col("merge") == version)
-        found = quality.constraint_violations(
-            model.products, model.customers, model.invoices, new_lines, with_line_ids=False
-        ).groupBy((F.col("table_name") == "invoice_lines").alias("in_lines")).agg(F.sum("violations").alias("n"))
-        counts = {row.in_lines: row.n for row in found.collect()}
-        if all_lines:
-            counts[True] -= self._added("line_violations", version - 1).agg(F.sum("violations")).first()[0]
-        self._write("line_violations", self.spark.createDataFrame([(counts[True],)], TABLES["line_violations"]), version)
+        earlier = self.violations(version - 1) if version > first_merge else 0
+        if whole:
+            model = self.model(version)
+            change = _violations(model, model.lines) - earlier
+        else:
+            change = self._change_in_violations(version, earlier)
+        self._write("violations", self.spark.createDataFrame([(change,)], TABLES["violations"]), version)
         self.store.commit(["first_merge", *TABLES], version)
-        if counts[False] or self._added("line_violations", version).agg(F.sum("violations")).first()[0]:
+        if earlier + change:
             return False
         self.published.commit(["state"], version)
         return True
@@ -198,7 +230,7 @@ class ModelState:
         }
         for name, counts, key, value in DIMENSIONS:
             tables[name] = _winners(self._write(counts, _value_counts(kept, key, value), version), key, value)
-        return self._commit(tables, version, version)
+        return self._commit(tables, version, version, whole=True)
 
     def merge(self, new_rows: DataFrame) -> bool:
         """Merge staged rows (eight text columns plus file_name and digest);
@@ -270,7 +302,7 @@ class ModelState:
         }
         keys = reduce(DataFrame.unionByName, [rows.select(F.lit(name).alias("table_name"), "key") for name, rows in voided.items()])
         keys.write.mode("overwrite").parquet(f"{self.root}/voided/merge={version}")
-        self._commit(tables, self.store.read("first_merge").first()[0], version, all_lines=True)
+        self._commit(tables, self.store.read("first_merge").first()[0], version, whole=True)
 
     def _difference(self, before: int, after: int, touched: dict[str, DataFrame]) -> DataFrame:
         """Keys of each clean table that went or changed between two versions, of
