@@ -12,7 +12,7 @@ REPORTS = sorted(n[: -len("_SQL")].lower() for n in dir(oracles) if n.endswith("
 
 ORDERED = {
     "top_stock_codes", "duplicate_keys", "top_products", "merchandise_performance", "country_breakdown",
-    "country_breakdown_geographic", "monthly_profile", "rfm_summary", "cohort_retention",
+    "country_breakdown_geographic", "rfm_summary", "cohort_retention",
     "cohort_retention_exact", "revenue_trend", "monthly_revenue", "assign_line_ids",
 }
 

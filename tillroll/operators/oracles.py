@@ -50,15 +50,6 @@ WITH {KEPT_CTE}
 SELECT stock_code, count(*) AS number_of_successful_sales FROM kept
 GROUP BY stock_code ORDER BY number_of_successful_sales DESC, stock_code ASC NULLS LAST LIMIT 10"""
 
-CUSTOMER_COMPLETENESS_SQL = f"""
-WITH {KEPT_CTE}
-SELECT count(*) AS total_number_of_rows,
-       CAST(sum(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS number_of_missing_customer_id,
-       CAST(sum(CASE WHEN customer_id IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) AS number_of_filled_customer_id,
-       count(DISTINCT customer_id) AS number_of_unique_customers,
-       (SELECT count(DISTINCT customer_id) FROM kept) AS number_of_unique_customers_successful_sales
-FROM raw_transactions"""
-
 CANCEL_ONLY_CUSTOMERS_SQL = f"""
 WITH {KEPT_CTE}
 SELECT count(DISTINCT r.customer_id) AS number_of_unique_customers_not_successful_sales
@@ -104,19 +95,6 @@ COUNTRY_BREAKDOWN_GEOGRAPHIC_SQL = _COUNTRY_BREAKDOWN.format(
     extra="AND country != 'Unspecified'",
 )
 
-MONTHLY_PROFILE_SQL = f"""
-WITH {TYPED_KEPT_CTE}
-SELECT strftime(m, '%Y') AS year, rpad(strftime(m, '%B'), 9, ' ') AS month,
-       monthly_revenue, average_unit_price, quantity
-FROM (
-  SELECT CAST(date_trunc('month', ts) AS DATE) AS m,
-         {_money('sum(qty * price)')} AS monthly_revenue,
-         {_ratio2('sum(price)', 'count(*)', 6)} AS average_unit_price,
-         CAST(sum(qty) AS BIGINT) AS quantity
-  FROM tk WHERE customer_id IS NOT NULL AND price > 0 AND qty > 0 AND country != 'Unspecified'
-  GROUP BY 1)
-ORDER BY m"""
-
 DUPLICATE_KEYS_SQL = f"""
 WITH {KEPT_CTE}
 SELECT invoice_no, stock_code, count(*) AS count FROM kept
