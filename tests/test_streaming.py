@@ -79,3 +79,18 @@ def test_compacted_changelog_reads_the_same(spark, tmp_path):
     monitors.run_monitor(spark, "monthly_revenue", stream(), root)
     got = {str(r.month): r.lines for r in monitors.read_monitor(spark, "monthly_revenue", root).collect()}
     assert got["2010-12-01"] == 7 and got["2011-03-01"] == 1
+
+
+def test_state_is_kept_on_disk_whatever_the_session_says(spark, arrivals, tmp_path):
+    stream = spark.readStream.schema(monitors.STAGING_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{arrivals}/src")
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(setting, in_memory)
+    try:
+        query = monitors.run_monitor(spark, "row_copies", stream, str(tmp_path))
+        assert spark.conf.get(setting) == in_memory
+    finally:
+        spark.conf.set(setting, before)
+    states = [state for progress in query.recentProgress for state in progress["stateOperators"]]
+    assert states and all("rocksdbPutCount" in state["customMetrics"] for state in states)
