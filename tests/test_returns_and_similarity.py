@@ -2,6 +2,7 @@
 similar descriptions, and reports from stored tables.  All rows are made up."""
 
 import datetime
+import itertools
 import random
 from collections import defaultdict
 from decimal import Decimal as D
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fixture_rows import frame, golden
 from tillroll.functions import ranking
-from tillroll.operators import returns
+from tillroll.operators import returns, similarity
 from tillroll.operators.similarity import similar_descriptions
 from tillroll.plans import jobs
 from tillroll.sources import exports
@@ -101,6 +102,28 @@ def test_similar_descriptions_match_all_pairs(spark):
     assert len(found) == len(expected) and {tuple(row) for row in found} == expected
 
 
+def test_long_and_short_descriptions_meet(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(60):
+        words = rng.sample(range(60), rng.randrange(11, 24))
+        rows += [(f"{i}-{less}", " ".join(map(str, words[less:]))) for less in range(5)]
+    sets = {code: set(text.split()) for code, text in rows}
+    frame = spark.createDataFrame(rows, "stock_code string, description string")
+    for percent in (50, 80, 100):
+        expected = {(a, b) for a, x in sets.items() for b, y in sets.items() if a < b and 100 * len(x & y) >= percent * len(x | y)}
+        found = similar_descriptions(frame, percent).collect()
+        assert len(found) == len(expected) and {(row.stock_code_a, row.stock_code_b) for row in found} == expected
+
+
+def test_descriptions_of_common_words_meet_few_others(spark):
+    # All 4,368 choices of 5 from 16 words: each word is in 1,365 of them.
+    sets = list(itertools.combinations("ABCDEFGHIJKLMNOP", 5))
+    ranked = spark.createDataFrame([([(1365, word) for word in words], list(words)) for words in sets], "ranked array<struct<n int, word string>>, words array<string>")
+    met = similarity.meeting_keys(ranked, similarity.words_in_common(80), 80).groupBy("key").count()
+    assert met.agg(F.max("count")).first()[0] == 12
+
+
 def test_stored_reports_equal_their_sources(spark, tmp_path):
     golden(spark).write.parquet(str(tmp_path / "raw_transactions.parquet"))
     store, folder = str(tmp_path / "store"), str(tmp_path)
