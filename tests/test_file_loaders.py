@@ -1,7 +1,12 @@
 """Loading staging rows from CSV files and workbook files in a folder.
 The rows are made up for the tests."""
 
+import tracemalloc
+
+import pyarrow as pa
+
 from fixture_rows import GOLDEN_ROWS, frame
+from tillroll.sources import exports
 from tillroll.sources.exports import load_workbooks
 from tillroll.sources.staging import load_csv
 from workbook_builder import HEADER, workbook
@@ -50,3 +55,20 @@ def test_stream_location_handles_files_and_folders(spark, tmp_path):
     folder = tmp_path / "folder"
     frame(spark, GOLDEN_ROWS).repartition(3).write.parquet(str(folder / "raw_transactions.parquet"))
     assert stream_location(spark, str(folder), "raw_transactions") == (str(folder / "raw_transactions.parquet"), "*.parquet")
+
+
+def _parsed_with_peak(parse, payloads):
+    """How many records the payloads of one batch have, and the most bytes of
+    Python objects held while parsing them."""
+    batch = pa.RecordBatch.from_pydict({"file_id": list(range(len(payloads))), "payload": payloads})
+    tracemalloc.start()
+    try:
+        return sum(out.num_rows for out in parse(iter([batch]))), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_csv_payloads_leave_their_batch_one_at_a_time():
+    payload = b'7800001,300001,"' + b"x" * 1_000_000 + b'",1,2024-12-14 07:23:00,1.50,,UK\n'
+    records, peak = _parsed_with_peak(exports._parse_csv_batches, [payload] * 60)
+    assert records == 60 and peak < 30_000_000
