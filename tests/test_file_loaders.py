@@ -72,3 +72,10 @@ def test_csv_payloads_leave_their_batch_one_at_a_time():
     payload = b'7800001,300001,"' + b"x" * 1_000_000 + b'",1,2024-12-14 07:23:00,1.50,,UK\n'
     records, peak = _parsed_with_peak(exports._parse_csv_batches, [payload] * 60)
     assert records == 60 and peak < 30_000_000
+
+
+def test_workbook_payloads_leave_their_batch_one_at_a_time():
+    payload = workbook([(1, HEADER), (2, {"A": ("inline", "7800001"), "H": ("inline", "UK")})])
+    # Bytes before the archive are allowed, and make the file large.
+    records, peak = _parsed_with_peak(exports._parse_workbook_batches, [bytes(1_000_000) + payload] * 60)
+    assert records == 60 and peak < 30_000_000
