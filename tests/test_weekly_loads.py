@@ -3,11 +3,12 @@
 import csv
 import datetime
 import io
+import os
 
 from fixture_rows import GOLDEN_ROWS, frame
 from test_incremental_merge import NEW_ROWS
 from tillroll.operators import normalize
-from tillroll.plans.weekly import weekly_loads
+from tillroll.plans.weekly import files_by_week, weekly_loads
 
 FILES = "file_id long, file_name string, file_format string, exported_at timestamp, payload binary"
 
@@ -45,3 +46,16 @@ def test_each_week_equals_a_rebuild(spark, tmp_path):
         before, lines = after, more
     assert found == sorted(expected)
     assert sorted(map(tuple, weekly_loads(spark, frame(spark, GOLDEN_ROWS), received, store).collect())) == found
+
+
+def test_payloads_stay_in_place_when_files_are_sorted_into_weeks(spark, tmp_path):
+    # Made-up payloads, together larger than what Spark sends to every task here.
+    files = [(i, f"{i}.csv", "csv", datetime.datetime(2025, 1, 6), os.urandom(50_000)) for i in range(4)]
+    spark.createDataFrame(files, FILES).write.parquet(str(tmp_path / "files"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        plan = files_by_week(spark.read.parquet(str(tmp_path / "files")))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

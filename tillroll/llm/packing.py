@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillroll.llm.texts import stored
+from tillroll.session import stored
 
 SEQUENCE_TOKENS = 2048
 # A sequence with at most this many free places is done.

@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.membership import Membership
-from tillroll.llm.texts import annotate, merged, stored
+from tillroll.llm.texts import annotate, merged
+from tillroll.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
 # A pattern comes into question from so many distinct identifiers, if they follow it

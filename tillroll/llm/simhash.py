@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.texts import annotate, stored
+from tillroll.llm.texts import annotate
+from tillroll.session import stored
 
 SHINGLE_WORDS = 3
 MOST_DIFFERING_BITS = 2

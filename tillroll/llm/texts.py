@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillroll.session import scratch_path
-
 TextFunction = Callable[[Iterator[str]], Iterable]
 
 # Separators become spaces and A-Z become a-z; digits, letters and every byte
@@ -43,14 +41,6 @@ def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return joined
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """The rows, written to the shared folder and read back.  Unlike a checkpoint
-    this computes them once, and Spark knows their size afterwards."""
-    path = scratch_path(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
-
-
 def _texts(column: pa.Array) -> Iterator[str]:
     return (value.as_py() or "" for value in column)
 
