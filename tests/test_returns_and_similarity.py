@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fixture_rows import frame, golden
 from tillroll.functions import ranking
-from tillroll.operators import returns, similarity
+from tillroll.operators import normalize, returns, similarity
 from tillroll.operators.similarity import similar_descriptions
 from tillroll.plans import jobs
 from tillroll.sources import exports
@@ -62,6 +62,17 @@ def test_sales_without_a_time_and_cancellations_without_a_sale(spark):
     assert returns.reversed_sales(sales, cancelled).count() == 0
 
 
+def test_only_sales_of_returned_products_are_put_in_order(spark, monkeypatch):
+    when, asked, reversed_sales = "2023-01-01 09:00:00", [], returns.reversed_sales
+    raw = frame(spark, [
+        ("1", "A", "X", "2", when, "1.5", "7", "UK"), ("2", "B", "X", "2", when, "1.5", "7", "UK"), ("C3", "A", "X", "-1", when, "1.5", "7", "UK"),
+    ])
+    monkeypatch.setattr(returns, "reversed_sales", lambda sales, cancelled: asked.append(sales) or reversed_sales(sales, cancelled))
+    found = returns.net_invoice_revenue(raw, normalize.build_model(raw)).select("invoice_no", "reversed_units").collect()
+    assert sorted(map(tuple, found)) == [("1", 1), ("2", 0)]
+    assert [row.stock_code for row in asked[0].collect()] == ["A"]
+
+
 def test_running_totals_over_many_runs(spark, monkeypatch):
     monkeypatch.setattr(ranking, "_LEAST_RUN", 7)
     values = [random.Random(9).randrange(-3, 20) for _ in range(500)]
