@@ -6,10 +6,11 @@ The credentials, addresses and numbers in these texts are made up for the tests.
 import hashlib
 import random
 import re
+import time
 
 import pytest
 
-from tillroll.llm import compression, decontamination, licenses, personal_data, secret_scan
+from tillroll.llm import compression, decontamination, licenses, personal_data, secret_scan, stretches
 from tillroll.llm.texts import plain_words
 
 PLAIN_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -249,6 +250,33 @@ def test_personal_data_forms_match_their_patterns():
         assert personal_data.base_spans(text) == plain_personal_data(text), text
 
 
+def test_stretches_have_one_number_wherever_they_stand():
+    rng = random.Random(8)
+    texts = [joined(rng, ["a", "B", "b", "é", "É", "ß", "_", "7", " ", "-", "\n", "日本"], 30) for _ in range(500)] + ["", "Ab " * 200_000, "x" * 600_000 + " ab"]
+    found = stretches.Stretches(texts)
+    for kind, pattern in ((stretches.LETTER, r"[^\W\d_]+"), (stretches.VISIBLE, r"\S+")):
+        starts, ends = found.runs(kind)
+        words = [(i, word.lower()) for i, text in enumerate(texts) for word in re.findall(pattern, text)]
+        numbers = found.numbers(starts, ends).tolist()
+        assert found.texts_at(starts).tolist() == [i for i, _ in words]
+        assert len({*numbers}) == len({word for _, word in words}) == len({*zip(numbers, (word for _, word in words), strict=True)})
+
+
+def test_numbering_word_pairs_takes_less_time_than_listing_the_words():
+    rng = random.Random(9)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(500)) for _ in range(200)]
+
+    def seconds(work):
+        times = []
+        for _ in range(5):
+            start = time.process_time()
+            work()
+            times.append(time.process_time() - start)
+        return min(times)
+
+    assert seconds(lambda: personal_data.PairsOfWords(stretches.Stretches(texts))) < seconds(lambda: [re.findall(r"[^\W\d_]+", text) for text in texts])
+
+
 def test_addresses_with_endless_numbers_are_read(spark):
     # Made-up texts; Python turns no more than 4,300 digits into a number.
     texts = ["0" * 5000 + "1.2.3.4", "9" * 5000 + ".1.1.1", "1.1.1." + "0" * 5000]

@@ -15,18 +15,17 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left, bisect_right
-from collections import Counter
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.membership import Membership
+from tillroll.llm.stretches import ALPHANUMERIC, LETTER, VISIBLE, Stretches
 from tillroll.llm.texts import annotate, merged
 from tillroll.session import stored
 
@@ -53,8 +52,6 @@ _TOKEN = re.compile(r"[(]?[0-9][0-9()./-]*+(?: [(]?[0-9][0-9()./-]*+)+(?!\w)|\S+
 _SINGLE = re.compile(r"\S+")
 _GROUPED = re.compile(r"[0-9()./-] [(]?[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_WORD = re.compile(r"[^\W\d_]+")
-_COUNTS_AT_ONCE = 200_000
 _TEXTS_AT_ONCE = 200
 
 
@@ -68,11 +65,18 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def _has_digits(text: str) -> bool:
+    # Ten searches for one character take less time than one for any of ten.
+    return any(map(text.__contains__, "0123456789"))
+
+
 def base_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind number, start, end) of the data that shows by its form."""
     found = []
     if "@" in text:
         found += [(0, *m.span()) for m in _EMAIL.finditer(text) if m[1]]
+    if not _has_digits(text):
+        return found
     found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p) < 4 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for match in _CARD.finditer(text):
         if match.end() - match.start() >= 13:
@@ -83,45 +87,22 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _signed(number: int) -> int:
-    return number - 2**64 if number >= 2**63 else number
-
-
-def _number(text: str) -> int:
-    return _signed(xxhash.xxh64_intdigest(text.lower().encode("utf-8")))
-
-
-def _pattern(first: str, last: str) -> int:
-    """The number of two words in a row."""
-    one, other = (xxhash.xxh64_intdigest(word.lower().encode("utf-8")) for word in (first, last))
-    return _signed(one << 13 & 2**64 - 1 ^ other)
-
+class PairsOfWords:
+    """The numbers of all pairs of words in a row, where the second word of each
+    ends and which text each is from."""
 
-class _Words:
-    """The words of a text, to find the two before a place, however far off."""
+    def __init__(self, stretches: Stretches) -> None:
+        starts, ends = stretches.runs(LETTER)
+        words, text = stretches.numbers(starts, ends), stretches.texts_at(starts)
+        together = text[1:] == text[:-1]
+        self.numbers = (words[:-1] << np.uint64(13) ^ words[1:])[together]
+        self.ends, self.text = ends[1:][together], text[1:][together]
 
-    def __init__(self, text: str) -> None:
-        found = [(match.end(), match[0]) for match in _WORD.finditer(text)]
-        self.ends, self.words = [end for end, _ in found], [word for _, word in found]
-
-    def pattern(self, start: int) -> int | None:
-        before = bisect_right(self.ends, start)
-        return _pattern(*self.words[before - 2 : before]) if before > 1 else None
-
-
-def _patterns_in(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all pairs of words in a row, and which text each is from."""
-    words: list[str] = []
-    sizes = []
-    for text in texts:
-        before = len(words)
-        words += _WORD.findall(text)
-        sizes.append(len(words) - before)
-    coded = pa.array(words, pa.string()).dictionary_encode()
-    known = np.array([xxhash.xxh64_intdigest(word.lower().encode("utf-8")) for word in coded.dictionary.to_pylist()], np.uint64)
-    hashes, text = known[coded.indices.to_numpy()], np.repeat(np.arange(len(texts)), sizes)
-    together = text[1:] == text[:-1]
-    return (hashes[:-1] << np.uint64(13) ^ hashes[1:])[together], text[1:][together]
+    def before(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """In a single text, the pair before each place, however far off, and
+        whether there is one."""
+        place = np.searchsorted(self.ends, starts, "right")
+        return np.concatenate([np.zeros(1, np.uint64), self.numbers])[place], place > 0
 
 
 def _tokens(text: str) -> Iterator[tuple[int, int, bool, bool]]:
@@ -170,48 +151,72 @@ def _extract() -> Callable[[Iterator[str]], Iterable[tuple]]:
         spans = base_spans(text)
         base = ",".join(f"{KINDS[kind]}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(kind == k for kind, _, _ in spans) for k in range(len(KINDS))]
-        words = _Words(text) if spans else None
-        contexts = [{"pattern": words.pattern(start), "identifier": _number(text[start:end])} for _, start, end in spans]
-        return (*counts, hashlib.sha256(base.encode()).hexdigest(), base, [x for x in contexts if x["pattern"] is not None])
+        contexts = []
+        if spans:
+            stretches = Stretches([text])
+            places = sorted((start, end) for _, start, end in spans)
+            starts, ends = (stretches.first[0] + np.array([place[i] for place in places]) for i in (0, 1))
+            patterns, there = PairsOfWords(stretches).before(starts)
+            numbers = stretches.numbers(starts, ends)
+            contexts = [{"pattern": p, "identifier": n} for p, n in zip(patterns[there].view(np.int64).tolist(), numbers[there].view(np.int64).tolist(), strict=True)]
+        return (*counts, hashlib.sha256(base.encode()).hexdigest(), base, contexts)
 
     return lambda texts: map(one, texts)
 
 
-def _plain_tokens(text: str) -> list[str]:
-    """The same tokens, with the punctuation around them, where places do not matter."""
+def _without_base_spans(text: str) -> str:
     parts, position = [], 0
     for start, end in merged((start, end) for _, start, end in base_spans(text)):
         parts.append(text[position:start])
         position = end
-    text = " ".join([*parts, text[position:]])
-    return _TOKEN.findall(text) if _GROUPED.search(text) else text.split()
-
-
-def _bare(token: str) -> str:
-    start, end = 0, len(token)
-    while start < end and not token[start].isalnum():
-        start += 1
-    while end > start and not token[end - 1].isalnum():
-        end -= 1
-    return token[start:end]
-
-
-def _pattern_counts(documents: DataFrame, patterns: DataFrame) -> DataFrame:
-    """How often each of the patterns stands in the texts, whatever follows."""
-    chosen = Membership(patterns)
+    return " ".join([*parts, text[position:]])
+
+
+def _tokens_in(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the same tokens, where places do not matter, and which text
+    each is from."""
+    plain, grouped, owners = [], [], []
+    for i, text in enumerate(texts):
+        if "@" in text or _has_digits(text):
+            text = _without_base_spans(text)
+            if _GROUPED.search(text):
+                tokens = _TOKEN.findall(text)
+                grouped += tokens
+                owners += [i] * len(tokens)
+                text = ""
+        plain.append(text)
+    stretches = Stretches(plain)
+    starts, ends = stretches.trimmed(*stretches.runs(VISIBLE), ALPHANUMERIC)
+    numbers, text = [stretches.numbers(starts, ends)], [stretches.texts_at(starts)]
+    if grouped:
+        stretches = Stretches(grouped)
+        starts, ends = stretches.trimmed(stretches.first[:-1], stretches.first[1:] - 1, ALPHANUMERIC)
+        numbers.append(stretches.numbers(starts, ends))
+        text.append(np.array(owners)[stretches.texts_at(starts)])
+    return np.concatenate(numbers), np.concatenate(text)
+
+
+def _counts(documents: DataFrame, chosen: DataFrame, total: str, numbers_in: Callable[[list[str]], np.ndarray]) -> DataFrame:
+    """How often each of the chosen numbers is among those in the texts."""
+    column, members = chosen.columns[0], Membership(chosen)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, numbers, counts = chosen.table(), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        table, numbers, counts = members.table(), np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                found, _ = _patterns_in([value or "" for value in batch.column(0)[start : start + _TEXTS_AT_ONCE].to_pylist()])
-                found = found[chosen.among(table, found)]
+                found = numbers_in([value or "" for value in batch.column(0)[start : start + _TEXTS_AT_ONCE].to_pylist()])
+                found = found[members.among(table, found)]
                 numbers, place = np.unique(np.concatenate([numbers, found]), return_inverse=True)
                 counts = np.bincount(place, np.concatenate([counts, np.ones(len(found), np.int64)]), len(numbers)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(numbers.view(np.int64)), pa.array(counts)], names=["pattern", "total"])
+        yield pa.RecordBatch.from_arrays([pa.array(numbers.view(np.int64)), pa.array(counts)], names=[column, total])
 
-    counted = documents.select("text").mapInArrow(count, "pattern long, total long").groupBy("pattern").agg(F.sum("total").alias("total"))
-    return counted.join(patterns, "pattern", "left_semi")
+    counted = documents.select("text").mapInArrow(count, f"{column} long, {total} long").groupBy(column).agg(F.sum(total).alias(total))
+    return counted.join(chosen, column, "left_semi")
+
+
+def _pattern_counts(documents: DataFrame, patterns: DataFrame) -> DataFrame:
+    """How often each of the patterns stands in the texts, whatever follows."""
+    return _counts(documents, patterns, "total", lambda texts: PairsOfWords(Stretches(texts)).numbers)
 
 
 def _places(documents: DataFrame, numbers: DataFrame, column: str) -> DataFrame:
@@ -219,35 +224,32 @@ def _places(documents: DataFrame, numbers: DataFrame, column: str) -> DataFrame:
     chosen = Membership(numbers)
 
     def make() -> Callable[[Iterator[str]], Iterable[tuple]]:
-        table, has = chosen.table(), chosen.test()
-        known: dict[str, bool] = {}
-
-        def asked(token: str) -> bool:
-            verdict = known.get(token)
-            if verdict is None:
-                verdict = known[token] = has(_number(_bare(token)))
-            return verdict
+        table = chosen.table()
 
         def one(text: str) -> tuple:
-            words, found = _Words(text), []
-            for start, end, numbered, follows in _tokens(text):
-                if not follows or column == "identifier" and not asked(text[start:end]):
-                    continue
-                pattern = words.pattern(start)
-                if pattern is not None and (column == "identifier" or has(pattern)):
-                    found.append({"start": start, "end": end, "pattern": pattern, "identifier": _number(text[start:end]), "numbered": numbered})
-            return (found,)
+            tokens = [(start, end, numbered) for start, end, numbered, follows in _tokens(text) if follows]
+            if not tokens:
+                return ([],)
+            stretches = Stretches([text])
+            starts, ends = (stretches.first[0] + np.array([token[i] for token in tokens]) for i in (0, 1))
+            patterns, there = PairsOfWords(stretches).before(starts)
+            identifiers = stretches.numbers(starts, ends)
+            there &= chosen.among(table, patterns if column == "pattern" else identifiers)
+            patterns, identifiers = patterns.view(np.int64), identifiers.view(np.int64)
+            return ([
+                {"start": tokens[i][0], "end": tokens[i][1], "pattern": int(patterns[i]), "identifier": int(identifiers[i]), "numbered": tokens[i][2]}
+                for i in np.flatnonzero(there).tolist()
+            ],)
 
         def compute(texts: Iterator[str]) -> Iterator[tuple]:
             # Few texts hold what is asked for, and a quick look finds them.
             while group := list(islice(texts, _TEXTS_AT_ONCE)):
                 if column == "pattern":
-                    patterns, text = _patterns_in(group)
-                    hit = {*text[chosen.among(table, patterns)].tolist()}
+                    found = PairsOfWords(Stretches(group))
+                    numbers, text = found.numbers, found.text
                 else:
-                    if len(known) > _COUNTS_AT_ONCE:
-                        known.clear()
-                    hit = {i for i, text in enumerate(group) if any(map(asked, set(_plain_tokens(text))))}
+                    numbers, text = _tokens_in(group)
+                hit = {*text[chosen.among(table, numbers)].tolist()}
                 yield from (one(text) if i in hit else ([],) for i, text in enumerate(group))
 
         return compute
@@ -261,24 +263,7 @@ def _places(documents: DataFrame, numbers: DataFrame, column: str) -> DataFrame:
 
 def _frequencies(documents: DataFrame, identifiers: DataFrame) -> DataFrame:
     """How often each of the identifiers stands in the texts, wherever it is."""
-    chosen = Membership(identifiers)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        has, counts = chosen.test(), Counter()
-
-        def batch_of() -> pa.RecordBatch:
-            kept = [(n, c) for n, c in ((_number(_bare(token)), c) for token, c in counts.items()) if has(n)]
-            counts.clear()
-            return pa.RecordBatch.from_arrays([pa.array([x[i] for x in kept], pa.int64()) for i in (0, 1)], names=["identifier", "places"])
-
-        for batch in batches:
-            for value in batch.column(0):
-                counts.update(_plain_tokens(value.as_py() or ""))
-                if len(counts) >= _COUNTS_AT_ONCE:
-                    yield batch_of()
-        yield batch_of()
-
-    return documents.select("text").mapInArrow(count, "identifier long, places long").groupBy("identifier").agg(F.sum("places").alias("places"))
+    return _counts(documents, identifiers, "places", lambda texts: _tokens_in(texts)[0])
 
 
 def _scored(known: DataFrame, trusted: DataFrame, places: DataFrame, frequencies: DataFrame) -> DataFrame:
