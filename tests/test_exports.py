@@ -2,9 +2,11 @@
 quarantine and lenient typing.  All payloads are made up for the tests."""
 
 import datetime
+import random
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.sources import exports
 from workbook_builder import HEADER, workbook
@@ -101,3 +103,12 @@ def test_lenient_typing(spark, files):
     assert typed[1].quantity == 6 and typed[1].unit_price == D("2.100000") and typed[1].parse_ok
     assert typed[7].quantity is None and typed[7].unit_price is None and not typed[7].parse_ok
     assert typed[9].invoice_date is None and typed[9].unit_price == D("1.500000") and not typed[9].parse_ok
+
+
+def test_files_stored_together_are_parsed_by_several_tasks(spark):
+    # Made-up files of random digits, which hardly compress, read by one task.
+    rng = random.Random(4)
+    rows = [(i, "csv", b"a,b\r\n1," + rng.randbytes(1_000_000).hex().encode()) for i in range(8)]
+    files = spark.createDataFrame(rows, "file_id long, file_format string, payload binary").coalesce(1)
+    tasks = exports.csv_records(files).groupBy(F.spark_partition_id()).agg(F.count_distinct("file_id").alias("files")).collect()
+    assert len(tasks) > 1 and sum(task.files for task in tasks) == 8
